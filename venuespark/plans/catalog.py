@@ -13,6 +13,7 @@ from venuespark.sources import csv as csv_io
 from venuespark.sources import json as json_io
 from venuespark.sources import xml as xml_io
 from venuespark.sources.tables import read_table
+from venuespark.plans import sql_fragments as Q
 
 CATALOG_SCHEMA = ("venue_id string, status_code string, status string, phone string, site_area string, "
                   "address string, road_address string, name string, modified_at string, category string, "
@@ -97,3 +98,38 @@ def export_liked_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "liked_venues_json")
     json_io.export_json(liked_venues(spark, tables_dir), out)
     return json_io.read_json(spark, out, LIKED_VENUES_SCHEMA)
+
+
+# Reference SQL (DuckDB, stored tables as views) for the jobs above.
+
+_ALL = ", ".join(S.REGISTRY_COLUMNS)
+
+OPEN_COFFEE_SHOPS_SQL = (f"SELECT {_ALL} FROM registry "
+                         f"WHERE category = '{S.COFFEE_SHOP}' AND status = '{S.OPEN_STATUS}'")
+
+PROVINCE_RECORDS_SQL = (f"SELECT venue_id, address, {Q.first_token('address')} AS region FROM registry "
+                        f"WHERE {Q.first_token('address')} IN ({', '.join(repr(p) for p in S.DEFAULT_PROVINCES)})")
+
+CLEANED_REGISTRY_SQL = "SELECT " + ", ".join(f"{Q.clean(c)} AS {c}" for c in S.REGISTRY_COLUMNS) + " FROM registry"
+
+LOCATED_REGISTRY_SQL = (f"SELECT venue_id, name, x, y, {Q.parse_decimal('x')} AS x_m, {Q.parse_decimal('y')} AS y_m "
+                        f"FROM registry WHERE {Q.parse_decimal('x')} IS NOT NULL AND {Q.parse_decimal('y')} IS NOT NULL")
+
+WANTED_COLUMNS_SQL = "SELECT " + ", ".join(c for c in S.REGISTRY_COLUMNS if c in WANTED_COLUMNS) + " FROM registry"
+
+VENUE_CATALOG_SQL = Q.CATALOG_QUERY
+
+_INGEST_SRC = (f"SELECT *, CASE WHEN {Q.parse_decimal('x')} IS NOT NULL AND {Q.parse_decimal('y')} IS NOT NULL "
+               f"THEN {Q.parse_decimal('x')} END AS xm, "
+               f"CASE WHEN {Q.parse_decimal('x')} IS NOT NULL AND {Q.parse_decimal('y')} IS NOT NULL "
+               f"THEN {Q.parse_decimal('y')} END AS ym FROM ({CLEANED_REGISTRY_SQL})")
+INGESTED_REGISTRY_SQL = (f"SELECT {', '.join(S.INGESTED_COLUMNS)} FROM "
+                         f"({Q.grid_to_wgs84(_INGEST_SRC, 'xm', 'ym', Q.G.TM, 'lat', 'lon')})")
+
+REGISTRY_WITHOUT_LABEL_ROWS_SQL = (
+    "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in S.REGISTRY_COLUMNS) + " FROM registry WHERE NOT ("
+    + " AND ".join(f"coalesce({c} = '{lab}', false)" for c, lab in zip(S.REGISTRY_COLUMNS, S.REGISTRY_LABELS)) + ")")
+
+LIKED_VENUES_SQL = (f"SELECT w.request_id, c.venue_id, c.name, c.address, c.phone, c.lat, c.lon "
+                    f"FROM (SELECT DISTINCT request_id, venue_id FROM ({Q.REQUEST_LIKES_QUERY})) w "
+                    f"JOIN ({Q.CATALOG_QUERY}) c ON w.venue_id = c.venue_id")

@@ -9,6 +9,7 @@ from venuespark.operators import matching, prices
 from venuespark.plans.catalog import catalog
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
+from venuespark.plans import sql_fragments as Q
 
 
 def parsed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +55,28 @@ def new_price_rows(spark: SparkSession, tables_dir: str, table_path: str | None
         spark, catalog(spark, tables_dir), read_table(spark, tables_dir, "price_rows"),
         read_table(spark, tables_dir, "chains"), read_table(spark, tables_dir, "listings"),
         read_table(spark, tables_dir, "menu_pages"), table_path or work_path(spark, "price_table"))
+
+
+# Reference SQL (DuckDB, stored tables as views) for the jobs above.
+
+_BARE = f"regexp_replace(regexp_replace(price_text, '[,\"원]', '', 'g'), '^[{Q.WS}]+|[{Q.WS}]+$', '', 'g')"
+PARSED_PRICES_SQL = (f"SELECT venue_id, menu_name, price_text, "
+                     f"CASE WHEN regexp_full_match({_BARE}, '[0-9]+') THEN TRY_CAST({_BARE} AS BIGINT) END AS price "
+                     f"FROM price_rows")
+
+INDEPENDENT_VENUES_SQL = (f"SELECT venue_id, name FROM ({Q.CATALOG_QUERY}) c "
+                          f"WHERE NOT EXISTS (SELECT 1 FROM chains b WHERE contains(c.name, b.brand))")
+
+VENUE_KEYWORDS_SQL = (f"SELECT venue_id, name, {Q.tokens('address')}[3] || ' ' || name AS keyword "
+                      f"FROM ({Q.CATALOG_QUERY}) WHERE {Q.tokens('address')}[3] IS NOT NULL AND name IS NOT NULL")
+
+UNPRICED_VENUES_SQL = (f"SELECT DISTINCT venue_id FROM ({Q.CATALOG_QUERY}) "
+                       f"WHERE venue_id NOT IN (SELECT venue_id FROM price_rows)")
+
+CATALOG_PRICES_SQL = (f"SELECT venue_id, menu_name, price_text FROM ("
+                      f"SELECT p.*, row_number() OVER (PARTITION BY venue_id ORDER BY menu_name NULLS FIRST, "
+                      f"price_text NULLS FIRST) AS n FROM price_rows p "
+                      f"WHERE venue_id IN (SELECT venue_id FROM ({Q.CATALOG_QUERY}))) WHERE n <= 100")
+
+PRICE_ROWS_TWICE_SQL = ("SELECT venue_id, menu_name, price_text FROM price_rows "
+                        "UNION ALL SELECT venue_id, menu_name, price_text FROM price_rows")

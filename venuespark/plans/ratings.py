@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venuespark.operators import ratings as R
 from venuespark.operators.matching import fits
+from venuespark.plans import sql_fragments as Q
 from venuespark.plans.catalog import catalog
 from venuespark.sources.tables import read_table
 
@@ -150,3 +151,75 @@ def supported_candidates(spark: SparkSession, tables_dir: str, min_count: int =
     cands = unrated_for_recent_senders(spark, tables_dir)
     return cands.join(stats, "item").where(F.col("n_ratings") >= min_count).select(
         "external_id", "user_id", "item", "n_ratings")
+
+
+# Reference SQL (DuckDB, stored tables as views) for the jobs above.
+PARSED_RATINGS_SQL = Q.PARSED_RATINGS_QUERY
+
+LIKED_VENUE_KEYS_SQL = "SELECT DISTINCT venue_id, replace(venue_id, '-', '') AS venue_key FROM ratings"
+
+USER_AND_VENUE_KEYS_SQL = (
+    "SELECT DISTINCT 'user' AS kind, CAST(user_id AS VARCHAR) AS key FROM ratings WHERE user_id IS NOT NULL "
+    f"UNION ALL SELECT DISTINCT 'venue' AS kind, replace(venue_id, '-', '') AS key FROM ({Q.CATALOG_QUERY}) "
+    "WHERE venue_id IS NOT NULL")
+
+KEY_DICTIONARIES_SQL = (
+    f"SELECT 'item' AS kind, venue_key AS key, CAST(item AS BIGINT) AS idx FROM ({Q.ITEMS_QUERY}) "
+    "UNION ALL SELECT 'user' AS kind, CAST(user_id AS VARCHAR) AS key, "
+    "CAST(row_number() OVER (ORDER BY user_id) - 1 AS BIGINT) AS idx "
+    "FROM (SELECT DISTINCT CAST(user_id AS BIGINT) AS user_id FROM ratings WHERE user_id IS NOT NULL)")
+
+ENCODED_RATINGS_SQL = Q.ENCODED_QUERY
+
+ITEM_NAMES_SQL = (
+    f"SELECT i.item, i.venue_key, v.venue_id, v.name FROM ({Q.ITEMS_QUERY}) i JOIN ("
+    "SELECT venue_key, min(venue_id) AS venue_id, min(name) FILTER (WHERE is_first) AS name FROM ("
+    "SELECT replace(venue_id, '-', '') AS venue_key, venue_id, name, "
+    "venue_id = min(venue_id) OVER (PARTITION BY replace(venue_id, '-', '')) AS is_first "
+    f"FROM ({Q.CATALOG_QUERY})) GROUP BY venue_key) v ON i.venue_key = v.venue_key")
+
+_STATS = f"SELECT item, count(*) AS n_ratings, avg(rating) AS mean_rating FROM ({Q.ENCODED_QUERY}) GROUP BY item"
+
+ITEM_STATS_SQL = (f"SELECT s.item, i.venue_key, s.n_ratings, s.mean_rating FROM ({_STATS}) s "
+                  f"JOIN ({Q.ITEMS_QUERY}) i ON s.item = i.item")
+
+TABLE_SIZES_SQL = (f"SELECT 'catalogue' AS \"table\", count(*) AS n FROM ({Q.CATALOG_QUERY}) "
+                   f"UNION ALL SELECT 'encoded_ratings' AS \"table\", count(*) AS n FROM ({Q.ENCODED_QUERY})")
+
+MOST_LIKED_SQL = (f"SELECT CAST(rank AS INTEGER) AS rank, venue_key, n_ratings FROM ("
+                  f"SELECT venue_key, n_ratings, row_number() OVER (ORDER BY n_ratings DESC, venue_key) AS rank "
+                  f"FROM ({ITEM_STATS_SQL})) WHERE rank <= 25")
+
+MEAN_RATING_RMSE_SQL = (f"SELECT count(*) AS n, sqrt(avg(pow(e.rating - s.mean_rating, 2))) AS rmse "
+                        f"FROM ({Q.ENCODED_QUERY}) e JOIN ({_STATS}) s ON e.item = s.item")
+
+USERS_SQL = """
+WITH known AS (SELECT external_id, CAST(min(user_id) AS BIGINT) AS user_id FROM user_registry GROUP BY external_id),
+base AS (SELECT greatest(1000, coalesce(max(u) + 1, 1000)) AS b
+         FROM (SELECT CAST(user_id AS BIGINT) AS u FROM user_registry
+               UNION ALL SELECT CAST(user_id AS BIGINT) FROM ratings)),
+fresh AS (SELECT external_id, min(received_at) AS first_seen FROM like_requests
+          WHERE external_id NOT IN (SELECT external_id FROM known) GROUP BY external_id)
+SELECT external_id, user_id, false AS is_new FROM known
+UNION ALL
+SELECT external_id, CAST((SELECT b FROM base) + row_number() OVER (ORDER BY first_seen, external_id) - 1 AS BIGINT),
+       true FROM fresh
+"""
+
+REQUEST_LIKES_SQL = Q.REQUEST_LIKES_QUERY
+
+ALL_LIKES_SQL = (f"SELECT user_id, venue_key, rating FROM ({Q.PARSED_RATINGS_QUERY}) UNION ALL "
+                 f"SELECT u.user_id, replace(l.venue_id, '-', '') AS venue_key, CAST(10 AS DOUBLE) AS rating "
+                 f"FROM ({Q.REQUEST_LIKES_QUERY}) l JOIN ({USERS_SQL}) u ON l.external_id = u.external_id")
+
+_TARGETS = ("SELECT DISTINCT external_id FROM like_requests "
+            "WHERE received_at >= (SELECT max(received_at) FROM like_requests) - INTERVAL 1 HOUR")
+
+UNRATED_FOR_RECENT_SENDERS_SQL = (
+    f"SELECT t.external_id, u.user_id, r.item FROM ({_TARGETS}) t JOIN ({USERS_SQL}) u "
+    f"ON t.external_id = u.external_id CROSS JOIN (SELECT DISTINCT item FROM ({Q.ENCODED_QUERY})) r "
+    f"WHERE NOT EXISTS (SELECT 1 FROM ({Q.ENCODED_QUERY}) e WHERE e.user_id = u.user_id AND e.item = r.item)")
+
+SUPPORTED_CANDIDATES_SQL = (f"SELECT c.external_id, c.user_id, c.item, s.n_ratings "
+                            f"FROM ({UNRATED_FOR_RECENT_SENDERS_SQL}) c JOIN ({_STATS}) s ON c.item = s.item "
+                            f"WHERE s.n_ratings >= 25")

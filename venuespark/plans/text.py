@@ -9,6 +9,7 @@ from venuespark.operators import matching
 from venuespark.operators.text import word_count
 from venuespark.plans.catalog import catalog
 from venuespark.sources.tables import read_table
+from venuespark.plans import sql_fragments as Q
 
 
 def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +26,9 @@ def capped_name_search(spark: SparkSession, tables_dir: str, cap: int = 100_000)
     """The name-search result in a fixed order, cut at its first ``cap`` rows."""
     order = [F.col("query_id").asc(), F.col("venue_id").asc(), F.col("score").desc(), F.col("name").asc()]
     return name_search(spark, tables_dir).orderBy(*order).limit(cap)
+
+
+# Reference SQL (DuckDB, stored tables as views) for the word counts.
+
+WORD_COUNTS_SQL = (f"SELECT word, count(*) AS n FROM (SELECT unnest({Q.tokens('text')}) AS word FROM documents) "
+                   f"GROUP BY word")

@@ -16,7 +16,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 _WRITE = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_READ = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
+# Quoted empty fields read as this marker first, so that they stay distinct
+# from unquoted empty fields (nulls) and can be turned back into ''.
+_EMPTY_MARK = "\ue000<empty>\ue000"
+
+_READ = {"header": "true", "emptyValue": _EMPTY_MARK, "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
 
@@ -35,9 +39,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
-    if empty_as_null:
-        df = df.select([F.when(F.col(f"`{c}`") == "", None).otherwise(F.col(f"`{c}`")).alias(c)
-                        if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
+    empty = F.lit(None).cast("string") if empty_as_null else F.lit("")
+
+    def restore(c: str):
+        col = F.col(f"`{c}`")
+        blank = (col == _EMPTY_MARK) | (col == "") if empty_as_null else (col == _EMPTY_MARK)
+        return F.when(blank, empty).otherwise(col).alias(c)
+
+    df = df.select([restore(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
     if drop_repeated_headers:
         text_cols = [c for c, t in df.dtypes if t == "string"]
         if text_cols and len(text_cols) == len(df.columns):
