@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuespark.operators import ratings as R
@@ -60,12 +60,17 @@ def factors(model: ALSModel) -> DataFrame:
 
 
 def score(model: ALSModel, pairs: DataFrame, out: str = "score") -> DataFrame:
-    """Pairs ``(user_id, item, ...)`` with the model's prediction; unknown users or items drop out."""
-    cols = pairs.columns
-    keyed = pairs.withColumns({"_u": F.col("user_id").cast("int"), "_i": F.col("item").cast("int")})
-    scored = model.setUserCol("_u").setItemCol("_i").setPredictionCol("_pred").transform(keyed)
-    model.setUserCol("user_id").setItemCol("item").setPredictionCol("prediction")
-    return scored.select(*cols, F.col("_pred").alias(out))
+    """Pairs ``(user_id, item, ...)`` with the model's prediction; unknown users or items drop out.
+
+    The model is used as fitted (columns ``user_id``, ``item``, ``prediction``)
+    and is not modified, so it can be shared by concurrent jobs.
+    """
+    types = dict(pairs.dtypes)
+    keyed = pairs.withColumns({"user_id": F.col("user_id").cast("int"), "item": F.col("item").cast("int")})
+    scored = model.transform(keyed)
+    scored = scored.withColumns({"user_id": F.col("user_id").cast(types["user_id"]),
+                                 "item": F.col("item").cast(types["item"])})
+    return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
 
 
 def select_rank(train_set: DataFrame, validation: DataFrame, ranks: Sequence[int],
@@ -160,6 +165,3 @@ def supported_items(stats: DataFrame, items: DataFrame, min_count: int = 25) ->
     return (stats.where(F.col("n_ratings") >= min_count)
             .join(items, "item").select("item", "venue_key", "n_ratings"))
 
-
-def rank_window(*order) -> Window:
-    return Window.orderBy(*order)
