@@ -57,10 +57,30 @@ def _order(t: tuple) -> tuple:
     return tuple((x is None, str(x)) for x in t)
 
 
-def same_rows(spark_df, expected: pd.DataFrame, digits: int = 7) -> None:
+def same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-7) -> None:
+    """Equal as multisets of rows; doubles equal within a relative (or tiny absolute) tolerance."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns)
-    assert rows(got, digits) == rows(expected, digits)
+    assert len(got) == len(expected)
+    floats = [c for c in got.columns if got[c].dtype.kind == "f" or expected[c].dtype.kind == "f"]
+    a, b = _sorted(got, floats), _sorted(expected, floats)
+    for ra, rb in zip(a, b):
+        for c, x, y in zip(got.columns, ra, rb):
+            if c in floats and x is not None and y is not None:
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (c, ra, rb)
+            else:
+                assert x == y, (c, ra, rb)
+
+
+def _sorted(df: pd.DataFrame, floats: list[str]) -> list[tuple]:
+    out = df.astype(object).where(pd.notnull(df), None)
+    cols = list(df.columns)
+
+    def key(t):
+        return tuple((x is None, str(round(x, 4)) if c in floats and x is not None else str(x))
+                     for c, x in zip(cols, t))
+
+    return sorted((tuple(r) for r in out.itertuples(index=False)), key=key)
 
 
 def close(a: float | None, b: float | None, tol: float = 1e-9) -> bool:

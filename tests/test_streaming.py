@@ -43,6 +43,15 @@ def test_stream_equals_batch_after_restart_and_replay(spark, small_tables, tmp_p
     restarted.awaitTermination()
     assert sorted(tuple(r) for r in state.final_likes(spark, e.catalog).collect()) == first
 
+    users = R.register_users(read_table(spark, small_tables, "user_registry"),
+                             read_table(spark, small_tables, "ratings"), requests)
+    fresh = R.new_likes(requests, users, e.items, e.encoded)
+    batch_stats = R.item_rating_stats(e.encoded.unionByName(fresh.select("user_id", "item", "rating")))
+    got = {r.item: (r.n_ratings, r.mean_rating) for r in state.stats(spark).collect()}
+    want = {r.item: (r.n_ratings, r.mean_rating) for r in batch_stats.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[i][0] == want[i][0] and abs(got[i][1] - want[i][1]) < 1e-9 for i in want)
+
     last = spark.createDataFrame(chunks[-1], schema)
     stats_before = sorted(tuple(r) for r in state.stats(spark).drop("batch").collect())
     state.handle(last, 2)

@@ -8,8 +8,9 @@ inverse. Everything is built from Spark SQL math functions, so it runs inside
 whole-stage code generation with no Python on the executors.
 
 Each transform adds staged columns (``withColumns``) so that sub-terms are
-computed once per row; :func:`fence` ends a chain so that later filters are
-not substituted back through the stages.
+computed once per row; callers end a chain with
+:func:`venuespark.functions.plan.fence` so that later filters are not
+substituted back through the stages.
 """
 
 from __future__ import annotations
@@ -261,14 +262,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlon = (F.radians(lon2) - F.radians(lon1)) / 2
     h = F.sin(dlat) * F.sin(dlat) + F.cos(p1) * F.cos(p2) * F.sin(dlon) * F.sin(dlon)
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
-def fence(df: DataFrame) -> DataFrame:
-    """End a staged chain: later filters cannot be substituted back through it.
-
-    Without this, a filter on a computed coordinate is pushed below the
-    stages and rewritten in terms of the raw inputs, repeating every sub-term.
-    """
-    cols = df.columns
-    packed = F.explode(F.array(F.struct(*[_col(c) for c in cols]))).alias("_row")
-    return df.select(packed).select([F.col(f"_row.`{c}`").alias(c) for c in cols])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.functions import geo as G
+from venuespark.functions.plan import fence
 
 GEO = "GEO"
 
@@ -57,7 +58,7 @@ def reproject(df: DataFrame, src: str, dst: str, x: str, y: str,
         df = G.change_datum(df, lat_w, lon_w, height, False, (lat_b2, lon_b2, h_b2))
         df = G.geodetic_to_grid(df, lat_b2, lon_b2, _grid(dst), out_x, out_y)
     df = df.drop(*[c for c in temps if c in df.columns])
-    return G.fence(df) if fenced else df
+    return fence(df) if fenced else df
 
 
 def reproject_pairs(pairs: DataFrame, src: str, dst: str,
@@ -65,7 +66,7 @@ def reproject_pairs(pairs: DataFrame, src: str, dst: str,
     """Reproject both ends (x1, y1) and (x2, y2) of a table of point pairs."""
     df = reproject(pairs, src, dst, "x1", "y1", names[0], names[1], fenced=False)
     df = reproject(df, src, dst, "x2", "y2", names[2], names[3], fenced=False)
-    return G.fence(df)
+    return fence(df)
 
 
 def shift_datum(points: DataFrame, lat: str = "lat", lon: str = "lon",
@@ -84,7 +85,7 @@ def shift_datum(points: DataFrame, lat: str = "lat", lon: str = "lon",
     o = (t + "ola", t + "olo", t + "oh")
     df = G.change_datum(df, la, lo, h, to_wgs84, o)
     df = df.withColumns({out[0]: F.degrees(o[0]), out[1]: F.degrees(o[1]), out[2]: F.col(o[2])})
-    return G.fence(df.drop(la, lo, *o))
+    return fence(df.drop(la, lo, *o))
 
 
 def pair_distances(pairs: DataFrame, radius_km: float = G.PAIR_EARTH_RADIUS_KM,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from venuespark import schema as S
 from venuespark.functions import text as T
 from venuespark.functions.indexing import dense_index
+from venuespark.functions.plan import fence
 
 
 def parse_ratings(ratings: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def likes_from_json(requests: DataFrame, rating: float = S.LIKE_RATING) -> DataF
     data = F.try_variant_get(v, "$.data", "variant")
     ids = F.try_variant_get(v, "$.data", "array<string>")
     typed = F.schema_of_variant(data) == "ARRAY<STRING>"
-    parsed = once.select("request_id", "external_id", F.when(typed, ids).alias("_ids"))
-    parsed = parsed.where(F.col("_ids").isNotNull() & ~F.exists("_ids", lambda x: x.isNull()))
+    strings = typed & ~F.exists(ids, lambda x: x.isNull())
+    parsed = fence(once.select("request_id", "external_id", F.when(strings, ids).alias("_ids")))
     return parsed.select("request_id", F.posexplode("_ids").alias("position", "venue_id"),
                          "external_id") \
         .select("request_id", F.col("position").cast("int"), "external_id", "venue_id",

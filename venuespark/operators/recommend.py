@@ -12,6 +12,9 @@ user with every item in a join.
 from __future__ import annotations
 
 import json
+
+import numpy as np
+import pandas as pd
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -92,6 +95,12 @@ def select_rank(train_set: DataFrame, validation: DataFrame, ranks: Sequence[int
     return results, best, models
 
 
+# Eligible item factors up to this many bytes are broadcast to score users in place.
+ITEM_MATRIX_LIMIT_BYTES = 256 << 20
+# Scores computed per block of users inside a task (users x items floats).
+SCORE_BLOCK_CELLS = 1 << 22
+
+
 def recommend_top_k(model: ALSModel, users: DataFrame, rated: DataFrame, eligible: DataFrame,
                     k: int = 25, fetch: int | None = None) -> DataFrame:
     """Per user, the ``k`` best-scored eligible items the user has not rated.
@@ -101,12 +110,87 @@ def recommend_top_k(model: ALSModel, users: DataFrame, rated: DataFrame, eligibl
     Output: user columns, ``rank``, ``item``, ``score`` and the eligible
     columns, ties broken by ``venue_key``.
 
+    When the eligible items' factors fit the broadcast bound they are sent to
+    every task, which scores its users with one matrix product per block and
+    takes the exact top k; otherwise :func:`recommend_top_k_fetched` is used.
+    """
+    n_eligible = eligible.count()
+    if n_eligible * model.rank * 4 <= ITEM_MATRIX_LIMIT_BYTES:
+        return recommend_top_k_broadcast(model, users, rated, eligible, k)
+    return recommend_top_k_fetched(model, users, rated, eligible, k, fetch)
+
+
+def recommend_top_k_broadcast(model: ALSModel, users: DataFrame, rated: DataFrame, eligible: DataFrame,
+                              k: int = 25) -> DataFrame:
+    """Exact filtered top-k with the (size-checked) eligible item factors broadcast.
+
+    Each user's distinct rated items travel with the user's factors (at most
+    one entry per item), scores come from a float32 matrix product per block
+    of users, rated items are masked, and ties are broken by ``venue_key``.
+    """
+    spark = users.sparkSession
+    table = (eligible.select("item", "venue_key")
+             .join(model.itemFactors.select(F.col("id").alias("item"), "features"), "item")
+             .orderBy("venue_key").toPandas())
+    ids = table["item"].to_numpy(dtype=np.int64)
+    matrix = np.stack(table["features"].to_numpy()).astype(np.float32) if len(table) else \
+        np.zeros((0, model.rank), dtype=np.float32)
+    shared = spark.sparkContext.broadcast((ids, matrix))
+    wanted = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
+    vectors = model.userFactors.select(F.col("id").alias("user_id"), "features").join(wanted, "user_id")
+    seen = (rated.select(F.col("user_id").cast("int"), F.col("item").cast("int")).distinct()
+            .groupBy("user_id").agg(F.collect_list("item").alias("rated")))
+    block_rows = max(1, SCORE_BLOCK_CELLS // max(len(ids), 1))
+
+    def best(batches):
+        item_ids, mat = shared.value
+        index = pd.Index(item_ids)
+        for pdf in batches:
+            out_u, out_r, out_i, out_s = [], [], [], []
+            for lo in range(0, len(pdf), block_rows):
+                part = pdf.iloc[lo:lo + block_rows]
+                if not len(item_ids):
+                    break
+                scores = np.stack(part["features"].to_numpy()).astype(np.float32) @ mat.T
+                for row, (uid, done) in enumerate(zip(part["user_id"], part["rated"])):
+                    s = scores[row]
+                    if done is not None and len(done):
+                        pos = index.get_indexer(np.asarray(done, dtype=np.int64))
+                        s[pos[pos >= 0]] = -np.inf
+                    live = np.count_nonzero(s > -np.inf)
+                    kk = min(k, live)
+                    if kk == 0:
+                        continue
+                    floor = np.partition(s, len(s) - kk)[len(s) - kk]
+                    cand = np.flatnonzero((s >= floor) & (s > -np.inf))
+                    order = cand[np.lexsort((cand, -s[cand]))][:kk]
+                    out_u.extend([uid] * kk)
+                    out_r.extend(range(1, kk + 1))
+                    out_i.extend(item_ids[order].tolist())
+                    out_s.extend(s[order].tolist())
+            yield pd.DataFrame({"user_id": pd.Series(out_u, dtype="int32"), "rank": pd.Series(out_r, dtype="int32"),
+                                "item": pd.Series(out_i, dtype="int32"), "score": pd.Series(out_s, dtype="float32")})
+
+    ranked = vectors.join(seen, "user_id", "left").mapInPandas(
+        best, "user_id int, rank int, item int, score float")
+    carried = F.broadcast(eligible)
+    return ranked.join(carried, "item").join(users.withColumn("user_id", F.col("user_id").cast("int")), "user_id")
+
+
+def recommend_top_k_fetched(model: ALSModel, users: DataFrame, rated: DataFrame, eligible: DataFrame,
+                            k: int = 25, fetch: int | None = None) -> DataFrame:
+    """Per user, the ``k`` best-scored eligible items the user has not rated, by over-fetching.
+
+    ``users`` has ``user_id``; ``rated`` has ``(user_id, item)``; ``eligible``
+    has ``item`` and ``venue_key`` (and any columns to carry, such as counts).
+    Output: user columns, ``rank``, ``item``, ``score`` and the eligible
+    columns, ties broken by ``venue_key``.
+
     ALS's own top-k is fetched with a margin. A user is settled when at least
     ``k`` eligible unrated items score strictly above the lowest fetched score,
     or when the fetch returned every item; unsettled users are fetched again
     with a wider margin, up to the whole catalogue, so the result is exact.
     """
-    spark: SparkSession = users.sparkSession
     n_items = model.itemFactors.count()
     width = min(max(fetch or 4 * k, k), max(n_items, 1))
     user_ids = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
@@ -119,7 +203,7 @@ def recommend_top_k(model: ALSModel, users: DataFrame, rated: DataFrame, eligibl
                            F.element_at("recommendations", -1)["rating"].alias("_floor"),
                            F.explode("recommendations").alias("_r")) \
             .select("user_id", "_got", "_floor", F.col("_r.item").alias("item"),
-                    F.col("_r.rating").alias("score"))
+                    F.col("_r.rating").alias("score")).checkpoint(eager=True)
         cands = (flat.join(eligible, "item")
                  .join(rated_pairs, ["user_id", "item"], "left_anti"))
         complete = F.col("_got") < width

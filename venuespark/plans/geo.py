@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuespark.functions import geo as G
 from venuespark.operators import geo
+from venuespark.plans import sql_fragments as Q
 from venuespark.plans.catalog import catalog
 from venuespark.sources.tables import read_table
 
@@ -70,3 +72,86 @@ def nearby_walking_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearby venues of each query point with walking seconds and minutes."""
     return geo.walking_times(nearby_venues(spark, tables_dir)).select(
         "point_id", "venue_id", "distance_km", "seconds", "minutes")
+
+
+# Reference SQL (DuckDB, stored tables as views) for the jobs above.
+def _valid_lat(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}) AND {c} BETWEEN -90 AND 90)"
+
+
+def _valid_lon(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}) AND isfinite({c}))"
+
+
+def _grid_pairs_to_wgs84(grid: str) -> str:
+    g = G.GRIDS[grid]
+    q = Q.grid_to_wgs84(f"SELECT * FROM point_pairs WHERE crs = '{grid}'", "x1", "y1", g, "lat1", "lon1", "e1")
+    return Q.grid_to_wgs84(q, "x2", "y2", g, "lat2", "lon2", "e2")
+
+
+PAIRS_TO_WGS84_SQL = " UNION ALL ".join(
+    f"SELECT pair_id, crs, lon1, lat1, lon2, lat2 FROM ({_grid_pairs_to_wgs84(g)})" for g in GRID_NAMES)
+
+
+def _from_wgs84(source: str, grid: str, names: tuple[str, str, str, str]) -> str:
+    q = source
+    for end, (xo, yo) in (("1", names[:2]), ("2", names[2:])):
+        ok = f"{_valid_lat('y' + end)} AND {_valid_lon('x' + end)}"
+        q = Q._stage(q, {f"w{end}_la": f"CASE WHEN {ok} THEN radians(y{end}) END",
+                         f"w{end}_lo": f"CASE WHEN {ok} THEN radians(x{end}) END"})
+        q = Q.change_datum(q, f"w{end}_la", f"w{end}_lo", None, False,
+                           (f"w{end}_lab", f"w{end}_lob", f"w{end}_hb"), f"w{end}d_")
+        q = Q.grid_forward(q, f"w{end}_lab", f"w{end}_lob", G.GRIDS[grid], xo, yo, f"w{end}f_")
+    return q
+
+
+PAIRS_FROM_WGS84_SQL = (
+    "SELECT pair_id, x1_tm, y1_tm, x2_tm, y2_tm FROM "
+    f"({_from_wgs84('SELECT * FROM point_pairs WHERE crs = ' + repr(geo.GEO), 'TM', ('x1_tm', 'y1_tm', 'x2_tm', 'y2_tm'))})")
+
+
+def _between(src: str, dst: str) -> str:
+    q = f"SELECT * FROM point_pairs WHERE crs = '{src}'"
+    for end in ("1", "2"):
+        q = Q.grid_inverse(q, f"x{end}", f"y{end}", G.GRIDS[src], f"b{end}_la", f"b{end}_lo", f"b{end}i_")
+        q = Q.change_datum(q, f"b{end}_la", f"b{end}_lo", None, True,
+                           (f"b{end}_law", f"b{end}_low", f"b{end}_hw"), f"b{end}w_")
+        q = Q.change_datum(q, f"b{end}_law", f"b{end}_low", f"b{end}_hw", False,
+                           (f"b{end}_lab", f"b{end}_lob", f"b{end}_hb"), f"b{end}b_")
+        q = Q.grid_forward(q, f"b{end}_lab", f"b{end}_lob", G.GRIDS[dst], f"x{end}_out", f"y{end}_out", f"b{end}f_")
+    return f"SELECT pair_id, '{dst}' AS crs_out, x1_out, y1_out, x2_out, y2_out FROM ({q})"
+
+
+PAIRS_BETWEEN_GRIDS_SQL = f"{_between('TM', 'KATEC')} UNION ALL {_between('KATEC', 'TM')}"
+
+_POINTS = (f"SELECT *, CASE WHEN {_valid_lat('lat')} AND {_valid_lon('lon')} THEN radians(lat) END AS p_la, "
+           f"CASE WHEN {_valid_lat('lat')} AND {_valid_lon('lon')} THEN radians(lon) END AS p_lo FROM query_points")
+POINTS_TO_BESSEL_SQL = (
+    "SELECT point_id, degrees(p_lab) AS lat_bessel, degrees(p_lob) AS lon_bessel, p_hb AS height_m FROM "
+    f"({Q.change_datum(_POINTS, 'p_la', 'p_lo', None, False, ('p_lab', 'p_lob', 'p_hb'), 'pd_')})")
+
+_GEO_ENDS = "SELECT pair_id, x1 AS lon1, y1 AS lat1, x2 AS lon2, y2 AS lat2 FROM point_pairs WHERE crs = 'GEO'"
+_ALL_ENDS = (f"{_GEO_ENDS} UNION ALL SELECT pair_id, lon1, lat1, lon2, lat2 FROM ({PAIRS_TO_WGS84_SQL}) "
+             "UNION ALL SELECT pair_id, NULL, NULL, NULL, NULL FROM point_pairs "
+             "WHERE crs IS NULL OR crs NOT IN ('GEO', 'TM', 'KATEC')")
+MEASURED_PAIRS_SQL = (
+    f"SELECT pair_id, CASE WHEN {_valid_lat('lat1')} AND {_valid_lat('lat2')} AND {_valid_lon('lon1')} "
+    f"AND {_valid_lon('lon2')} THEN {Q.haversine('lat1', 'lon1', 'lat2', 'lon2', G.PAIR_EARTH_RADIUS_KM)} END "
+    f"AS distance_km FROM ({_ALL_ENDS})")
+
+
+def _walking(source: str, cols: str) -> str:
+    return (f"SELECT {cols}, CAST(round(distance_km * 900.0) AS BIGINT) AS seconds, "
+            f"CAST(ceil(CAST(round(distance_km * 900.0) AS BIGINT) / 60.0) AS BIGINT) AS minutes FROM ({source})")
+
+
+PAIR_WALKING_TIMES_SQL = _walking(MEASURED_PAIRS_SQL, "pair_id, distance_km")
+
+NEARBY_VENUES_SQL = (
+    f"SELECT point_id, venue_id, name, distance_km FROM (SELECT p.point_id, c.venue_id, c.name, "
+    f"{Q.haversine('p.lat', 'p.lon', 'c.lat', 'c.lon', G.MEAN_EARTH_RADIUS_KM)} AS distance_km "
+    f"FROM query_points p CROSS JOIN ({Q.CATALOG_QUERY}) c "
+    f"WHERE {_valid_lat('p.lat')} AND {_valid_lon('p.lon')} AND {_valid_lat('c.lat')} AND {_valid_lon('c.lon')}) "
+    "WHERE distance_km < 2.0")
+
+NEARBY_WALKING_TIMES_SQL = _walking(NEARBY_VENUES_SQL, "point_id, venue_id, distance_km")

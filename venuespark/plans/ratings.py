@@ -127,13 +127,13 @@ def all_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.append_ratings(parsed_ratings(spark, tables_dir), requests, users(spark, tables_dir))
 
 
-def unrated_for_recent_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unrated_for_recent_senders(spark: SparkSession, tables_dir: str, e: Encoded | None = None) -> DataFrame:
     """For senders of the last hour, every rated item they have not rated themselves.
 
     The result is by definition the senders paired with the rated items, minus
     their own ratings; the (bounded) sender list is broadcast to the items.
     """
-    e = encoded_likes(spark, tables_dir)
+    e = e or encoded_likes(spark, tables_dir)
     requests = read_table(spark, tables_dir, "like_requests")
     targets = R.recent_senders(requests).join(users(spark, tables_dir), "external_id").select(
         "external_id", "user_id")
@@ -144,11 +144,12 @@ def unrated_for_recent_senders(spark: SparkSession, tables_dir: str) -> DataFram
     return pairs.join(own, ["user_id", "item"], "left_anti").select("external_id", "user_id", "item")
 
 
-def supported_candidates(spark: SparkSession, tables_dir: str, min_count: int = 25) -> DataFrame:
+def supported_candidates(spark: SparkSession, tables_dir: str, min_count: int = 25,
+                         e: Encoded | None = None) -> DataFrame:
     """Unrated candidates of recent senders whose item has at least ``min_count`` likes."""
-    e = encoded_likes(spark, tables_dir)
+    e = e or encoded_likes(spark, tables_dir)
     stats = R.item_rating_stats(e.encoded).select("item", "n_ratings")
-    cands = unrated_for_recent_senders(spark, tables_dir)
+    cands = unrated_for_recent_senders(spark, tables_dir, e)
     return cands.join(stats, "item").where(F.col("n_ratings") >= min_count).select(
         "external_id", "user_id", "item", "n_ratings")
 

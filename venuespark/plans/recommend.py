@@ -51,8 +51,9 @@ def als_implicit_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted ratings of recent senders' supported candidates."""
-    model = M.train(_stable(encoded_likes(spark, tables_dir).encoded), SERVED)
-    pairs = supported_candidates(spark, tables_dir)
+    e = encoded_likes(spark, tables_dir)
+    model = M.train(_stable(e.encoded), SERVED)
+    pairs = supported_candidates(spark, tables_dir, e=e)
     return M.score(model, pairs).select("external_id", "user_id", "item", "score")
 
 

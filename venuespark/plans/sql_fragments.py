@@ -44,8 +44,12 @@ def _stage(prev: str, cols: dict[str, str], keep: str = "*") -> str:
     return f"SELECT {keep}, {body} FROM ({prev})"
 
 
-def grid_to_wgs84(source: str, x: str, y: str, grid: G.Grid, lat: str, lon: str) -> str:
-    """A query adding WGS84 ``lat``/``lon`` degrees for grid metres ``x``/``y`` of ``source``."""
+def _prefixed(p: str, cols: dict[str, str]) -> dict[str, str]:
+    return {p + k: v.replace("$", p) for k, v in cols.items()}
+
+
+def grid_inverse(q: str, x: str, y: str, grid: G.Grid, lat: str, lon: str, p: str = "g_") -> str:
+    """Add Bessel ``lat``/``lon`` (radians) for grid metres ``x``/``y`` (inverse projection)."""
     ell = grid.ellipsoid
     e2, ep2, a, k0 = ell.e2, ell.ep2, ell.a, grid.k0
     m0 = G._meridian_arc_value(grid.lat0, ell)
@@ -53,44 +57,91 @@ def grid_to_wgs84(source: str, x: str, y: str, grid: G.Grid, lat: str, lon: str)
     mu_div = a * (1 - e2 / 4 - 3 * e4 / 64 - 5 * e6 / 256)
     s = math.sqrt(1 - e2)
     e1 = (1 - s) / (1 + s)
-    q = _stage(source, {"g_mu": f"({_lit(m0)} + ({y} - {_lit(grid.false_northing)}) / {_lit(k0)}) / {_lit(mu_div)}"})
-    q = _stage(q, {"g_phi1": f"g_mu + {_lit(3 * e1 / 2 - 27 * e1 ** 3 / 32)} * sin(g_mu * 2.0)"
-                             f" + {_lit(21 * e1 ** 2 / 16 - 55 * e1 ** 4 / 32)} * sin(g_mu * 4.0)"
-                             f" + {_lit(151 * e1 ** 3 / 96)} * sin(g_mu * 6.0)"
-                             f" + {_lit(1097 * e1 ** 4 / 512)} * sin(g_mu * 8.0)"})
-    q = _stage(q, {"g_s1": "sin(g_phi1)", "g_c1": "cos(g_phi1)", "g_t1": "tan(g_phi1)"})
-    w2 = f"(1.0 - {_lit(e2)} * g_s1 * g_s1)"
-    q = _stage(q, {"g_cc": f"{_lit(ep2)} * g_c1 * g_c1", "g_tt": "g_t1 * g_t1",
-                   "g_n1": f"{_lit(a)} / sqrt({w2})", "g_r1": f"{_lit(a * (1 - e2))} / pow({w2}, 1.5)"})
-    q = _stage(q, {"g_d": f"({x} - {_lit(grid.false_easting)}) / (g_n1 * {_lit(k0)})"})
-    d2 = "(g_d * g_d)"
-    latb = (f"g_phi1 - (g_n1 * g_t1 / g_r1) * ({d2} / 2.0"
-            f" - (5.0 + g_tt * 3.0 + g_cc * 10.0 - g_cc * g_cc * 4.0 - {_lit(9 * ep2)}) * {d2} * {d2} / 24.0"
-            f" + (61.0 + g_tt * 90.0 + g_cc * 298.0 + g_tt * g_tt * 45.0 - {_lit(252 * ep2)} - g_cc * g_cc * 3.0)"
+    q = _stage(q, _prefixed(p, {"mu": f"({_lit(m0)} + ({y} - {_lit(grid.false_northing)}) / {_lit(k0)}) / {_lit(mu_div)}"}))
+    q = _stage(q, _prefixed(p, {"phi1": f"$mu + {_lit(3 * e1 / 2 - 27 * e1 ** 3 / 32)} * sin($mu * 2.0)"
+                                        f" + {_lit(21 * e1 ** 2 / 16 - 55 * e1 ** 4 / 32)} * sin($mu * 4.0)"
+                                        f" + {_lit(151 * e1 ** 3 / 96)} * sin($mu * 6.0)"
+                                        f" + {_lit(1097 * e1 ** 4 / 512)} * sin($mu * 8.0)"}))
+    q = _stage(q, _prefixed(p, {"s1": "sin($phi1)", "c1": "cos($phi1)", "t1": "tan($phi1)"}))
+    w2 = f"(1.0 - {_lit(e2)} * $s1 * $s1)"
+    q = _stage(q, _prefixed(p, {"cc": f"{_lit(ep2)} * $c1 * $c1", "tt": "$t1 * $t1",
+                                "n1": f"{_lit(a)} / sqrt({w2})", "r1": f"{_lit(a * (1 - e2))} / pow({w2}, 1.5)"}))
+    q = _stage(q, _prefixed(p, {"d": f"({x} - {_lit(grid.false_easting)}) / ($n1 * {_lit(k0)})"}))
+    d2 = "($d * $d)"
+    latb = (f"$phi1 - ($n1 * $t1 / $r1) * ({d2} / 2.0"
+            f" - (5.0 + $tt * 3.0 + $cc * 10.0 - $cc * $cc * 4.0 - {_lit(9 * ep2)}) * {d2} * {d2} / 24.0"
+            f" + (61.0 + $tt * 90.0 + $cc * 298.0 + $tt * $tt * 45.0 - {_lit(252 * ep2)} - $cc * $cc * 3.0)"
             f" * {d2} * {d2} * {d2} / 720.0)")
-    lonb = (f"{_lit(grid.lon0)} + (g_d - (1.0 + g_tt * 2.0 + g_cc) * {d2} * g_d / 6.0"
-            f" + (5.0 - g_cc * 2.0 + g_tt * 28.0 - g_cc * g_cc * 3.0 + {_lit(8 * ep2)} + g_tt * g_tt * 24.0)"
-            f" * {d2} * {d2} * g_d / 120.0) / g_c1")
-    q = _stage(q, {"g_latb": latb, "g_lonb": lonb})
-    b = G.BESSEL
-    q = _stage(q, {"g_sb": "sin(g_latb)", "g_cb": "cos(g_latb)"})
-    q = _stage(q, {"g_nb": f"{_lit(b.a)} / sqrt(1.0 - {_lit(b.e2)} * g_sb * g_sb)"})
-    dx, dy, dz = G.BESSEL_TO_WGS84
-    q = _stage(q, {"g_x": f"g_nb * g_cb * cos(g_lonb) + {_lit(dx)}",
-                   "g_y": f"g_nb * g_cb * sin(g_lonb) + {_lit(dy)}",
-                   "g_z": f"g_nb * {_lit(1 - b.e2)} * g_sb + {_lit(dz)}"})
-    w = G.WGS84
-    q = _stage(q, {"g_p": "sqrt(g_x * g_x + g_y * g_y)"})
-    q = _stage(q, {"g_th": f"atan2(g_z * {_lit(w.a)}, g_p * {_lit(w.b)})"})
+    lonb = (f"{_lit(grid.lon0)} + ($d - (1.0 + $tt * 2.0 + $cc) * {d2} * $d / 6.0"
+            f" + (5.0 - $cc * 2.0 + $tt * 28.0 - $cc * $cc * 3.0 + {_lit(8 * ep2)} + $tt * $tt * 24.0)"
+            f" * {d2} * {d2} * $d / 120.0) / $c1")
+    return _stage(q, {lat: latb.replace("$", p), lon: lonb.replace("$", p)})
+
+
+def grid_forward(q: str, lat: str, lon: str, grid: G.Grid, x: str, y: str, p: str = "f_") -> str:
+    """Add grid ``x``/``y`` metres for Bessel ``lat``/``lon`` radians (forward projection)."""
+    ell = grid.ellipsoid
+    e2, ep2, a, k0 = ell.e2, ell.ep2, ell.a, grid.k0
+    m0 = G._meridian_arc_value(grid.lat0, ell)
+    e4, e6 = e2 * e2, e2 ** 3
+    c0 = 1 - e2 / 4 - 3 * e4 / 64 - 5 * e6 / 256
+    c2 = 3 * e2 / 8 + 3 * e4 / 32 + 45 * e6 / 1024
+    c4 = 15 * e4 / 256 + 45 * e6 / 1024
+    c6 = 35 * e6 / 3072
+    q = _stage(q, _prefixed(p, {"s": f"sin({lat})", "c": f"cos({lat})", "t": f"tan({lat})"}))
+    q = _stage(q, _prefixed(p, {
+        "n": f"{_lit(a)} / sqrt(1.0 - {_lit(e2)} * $s * $s)", "tt": "$t * $t", "cc": f"{_lit(ep2)} * $c * $c",
+        "a": f"({lon} - {_lit(grid.lon0)}) * $c",
+        "m": f"{_lit(a)} * ({_lit(c0)} * {lat} - {_lit(c2)} * sin({lat} * 2.0) + {_lit(c4)} * sin({lat} * 4.0)"
+             f" - {_lit(c6)} * sin({lat} * 6.0))"}))
+    a2 = "($a * $a)"
+    xv = (f"{_lit(grid.false_easting)} + {_lit(k0)} * $n * ($a + (1.0 - $tt + $cc) * {a2} * $a / 6.0"
+          f" + (5.0 - $tt * 18.0 + $tt * $tt + $cc * 72.0 - {_lit(58 * ep2)}) * {a2} * {a2} * $a / 120.0)")
+    yv = (f"{_lit(grid.false_northing)} + {_lit(k0)} * ($m - {_lit(m0)} + $n * $t * ({a2} / 2.0"
+          f" + (5.0 - $tt + $cc * 9.0 + $cc * $cc * 4.0) * {a2} * {a2} / 24.0"
+          f" + (61.0 - $tt * 58.0 + $tt * $tt + $cc * 600.0 - {_lit(330 * ep2)}) * {a2} * {a2} * {a2} / 720.0))")
+    return _stage(q, {x: xv.replace("$", p), y: yv.replace("$", p)})
+
+
+def change_datum(q: str, lat: str, lon: str, height: str | None, to_wgs84: bool,
+                 out: tuple[str, str, str], p: str = "d_") -> str:
+    """Add geodetic ``out`` (radians, radians, metres) after the geocentric shift between datums."""
+    src, dst = (G.BESSEL, G.WGS84) if to_wgs84 else (G.WGS84, G.BESSEL)
+    sign = 1.0 if to_wgs84 else -1.0
+    h = height or "0.0"
+    dx, dy, dz = (sign * v for v in G.BESSEL_TO_WGS84)
+    q = _stage(q, _prefixed(p, {"s": f"sin({lat})", "c": f"cos({lat})"}))
+    q = _stage(q, _prefixed(p, {"n": f"{_lit(src.a)} / sqrt(1.0 - {_lit(src.e2)} * $s * $s)"}))
+    q = _stage(q, _prefixed(p, {"x": f"($n + {h}) * $c * cos({lon}) + {_lit(dx)}",
+                                "y": f"($n + {h}) * $c * sin({lon}) + {_lit(dy)}",
+                                "z": f"($n * {_lit(1 - src.e2)} + {h}) * $s + {_lit(dz)}"}))
+    w = dst
+    q = _stage(q, _prefixed(p, {"p": "sqrt($x * $x + $y * $y)"}))
+    q = _stage(q, _prefixed(p, {"th": f"atan2($z * {_lit(w.a)}, $p * {_lit(w.b)})"}))
 
     def step(th: str) -> str:
-        return (f"atan2(g_z + {_lit(w.ep2 * w.b)} * sin({th}) * sin({th}) * sin({th}), "
-                f"g_p - {_lit(w.e2 * w.a)} * cos({th}) * cos({th}) * cos({th}))")
+        return (f"atan2($z + {_lit(w.ep2 * w.b)} * sin({th}) * sin({th}) * sin({th}), "
+                f"$p - {_lit(w.e2 * w.a)} * cos({th}) * cos({th}) * cos({th}))")
+
+    q = _stage(q, _prefixed(p, {"ph": step("$th")}))
+    q = _stage(q, _prefixed(p, {"th2": f"atan2({_lit(w.b)} * sin($ph), {_lit(w.a)} * cos($ph))"}))
+    q = _stage(q, _prefixed(p, {"ph2": step("$th2")}))
+    return _stage(q, {out[0]: f"{p}ph2", out[1]: f"atan2({p}y, {p}x)",
+                      out[2]: f"{p}p * cos({p}ph2) + {p}z * sin({p}ph2) - {_lit(w.a)} * "
+                              f"sqrt(1.0 - {_lit(w.e2)} * sin({p}ph2) * sin({p}ph2))"})
+
+
+def grid_to_wgs84(source: str, x: str, y: str, grid: G.Grid, lat: str, lon: str, p: str = "g") -> str:
+    """A query adding WGS84 ``lat``/``lon`` degrees for grid metres ``x``/``y`` of ``source``."""
+    q = grid_inverse(source, x, y, grid, f"{p}_latb", f"{p}_lonb", f"{p}i_")
+    q = change_datum(q, f"{p}_latb", f"{p}_lonb", None, True, (f"{p}_latw", f"{p}_lonw", f"{p}_hw"), f"{p}d_")
+    return _stage(q, {lat: f"degrees({p}_latw)", lon: f"degrees({p}_lonw)"})
+
 
-    q = _stage(q, {"g_ph": step("g_th")})
-    q = _stage(q, {"g_th2": f"atan2({_lit(w.b)} * sin(g_ph), {_lit(w.a)} * cos(g_ph))"})
-    q = _stage(q, {lat: f"degrees({step('g_th2')})", lon: "degrees(atan2(g_y, g_x))"})
-    return q
+def haversine(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float) -> str:
+    h = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2.0), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+         f" * pow(sin((radians({lon2}) - radians({lon1})) / 2.0), 2)")
+    return f"{_lit(2.0 * radius_km)} * asin(sqrt(least(1.0, {h})))"
 
 
 _CLEANED = ", ".join(f"{clean(c)} AS {c}" for c in S.REGISTRY_COLUMNS)

@@ -6,7 +6,8 @@ micro-batch is handled in ``foreachBatch``:
 1. requests already seen in an earlier batch (same ``request_id``) are dropped;
 2. senders not yet known get user ids after every id in use;
 3. likes of catalogue venues not stored before become new likes;
-4. per-venue counts and means are recomputed; optionally the model is refit.
+4. per-venue counts and means are updated from the stored likes' statistics
+   (computed once) and the pairs the stream has added; optionally the model is refit.
 
 Everything a batch writes lives under ``state_dir/<table>/batch=<id>`` and is
 derived only from the inputs and from *earlier* batches, and each batch folder
@@ -31,6 +32,7 @@ REQUEST_SCHEMA = "request_id bigint, external_id string, body string, received_a
 USERS_SCHEMA = "external_id string, user_id bigint, batch bigint"
 LIKES_SCHEMA = "external_id string, user_id bigint, venue_key string, item int, batch bigint"
 SEEN_SCHEMA = "request_id bigint, batch bigint"
+ADDED_SCHEMA = "user_id bigint, item int, batch bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -90,17 +92,37 @@ class LikesState:
                  .join(earlier_likes.select("external_id", "venue_key"), ["external_id", "venue_key"], "left_anti"))
         self._write(likes.withColumn("batch", F.lit(batch_id)), "likes", batch_id)
 
-        stream_likes = spark.read.schema(LIKES_SCHEMA).parquet(self.path("likes")).where(F.col("batch") <= batch_id)
-        added = (stream_likes.select("user_id", "item").distinct()
-                 .join(self.encoded.select("user_id", "item"), ["user_id", "item"], "left_anti")
-                 .withColumn("rating", F.lit(S.LIKE_RATING)))
-        combined = self.encoded.select("user_id", "item", "rating").unionByName(added)
-        stats = R.item_rating_stats(combined).join(self.items, "item")
+        # Pairs this batch adds to the ratings: new to the stored likes and to earlier batches.
+        # Stored likes are semi-joined with the (small) batch pairs, so they are scanned, not shuffled.
+        pairs = likes.select("user_id", "item").distinct().checkpoint(eager=True)
+        stored = self.encoded.select("user_id", "item").join(F.broadcast(pairs), ["user_id", "item"], "left_semi")
+        earlier_added = _earlier(spark, self.path("added"), ADDED_SCHEMA, batch_id)
+        added = (pairs.join(stored, ["user_id", "item"], "left_anti")
+                 .join(earlier_added.select("user_id", "item"), ["user_id", "item"], "left_anti"))
+        self._write(added.withColumn("batch", F.lit(batch_id)), "added", batch_id)
+
+        all_added = spark.read.schema(ADDED_SCHEMA).parquet(self.path("added")).where(F.col("batch") <= batch_id)
+        delta = all_added.groupBy("item").agg(F.count(F.lit(1)).alias("n"),
+                                              (F.count(F.lit(1)) * S.LIKE_RATING).alias("total"))
+        stats = (self.base_stats(spark).unionByName(delta).groupBy("item")
+                 .agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+                 .join(self.items, "item"))
         stats.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(self.path("stats"))
         if self.retrain:
-            model = M.train(combined.checkpoint(eager=True), self.params)
+            combined = self.encoded.select("user_id", "item", "rating").unionByName(
+                all_added.select("user_id", "item", F.lit(S.LIKE_RATING).alias("rating")))
+            model = M.train(combined, self.params)
             M.save_model(model, self.items, self.path("model"), self.params)
 
+    def base_stats(self, spark: SparkSession) -> DataFrame:
+        """Per-item count and rating total of the stored likes, written once and reused."""
+        path = self.path("base_stats")
+        if not _exists(spark, f"{path}/_SUCCESS"):
+            R.item_rating_stats(self.encoded).select(
+                "item", F.col("n_ratings").alias("n"), (F.col("mean_rating") * F.col("n_ratings")).alias("total")
+            ).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     def final_likes(self, spark: SparkSession, catalog: DataFrame) -> DataFrame:
         """``(external_id, venue_id, rating)``: every distinct stored stream like, hyphenated id."""
         likes = spark.read.schema(LIKES_SCHEMA).parquet(self.path("likes"))
