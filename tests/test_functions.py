@@ -127,3 +127,18 @@ def test_menu_column_in_spark(spark):
     df = spark.createDataFrame([(1, ITEM.format("a", "1")), (2, "<p>")], "id long, html string")
     out = df.select("id", F.explode(H.menu_items_column(F.col("html"))).alias("m")).collect()
     assert [(r.id, r.m.menu_name, r.m.price_text) for r in out] == [(1, "a", "1")]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet="ab하늘 ", max_size=8), st.text(alphabet="ab하늘 ", max_size=8)),
+                max_size=20), st.sampled_from([0.0, 40.0, 50.0, 100.0]), st.booleans())
+def test_passing_scores_equal_filtered_exact_scores(pairs, threshold, inclusive):
+    import pandas as pd
+
+    a = pd.Series([p[0] for p in pairs], dtype=object)
+    b = pd.Series([p[1] for p in pairs], dtype=object)
+    got = SIM.scores_passing(a, b, threshold, inclusive).tolist()
+    for (x, y), g in zip(pairs, got):
+        s = SIM.score(x, y)
+        ok = s >= threshold if inclusive else s > threshold
+        assert (g == s) if ok else (g != g or g is None)

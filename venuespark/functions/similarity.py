@@ -40,6 +40,46 @@ def _score_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 score_udf = _score_udf.asNondeterministic()
 
 
+def scores_passing(a: pd.Series, b: pd.Series, threshold: float, inclusive: bool) -> pd.Series:
+    """Exact scores of the pairs that reach the threshold; None for pairs that cannot.
+
+    One matcher is kept per distinct second text, since the matcher indexes
+    its second sequence once; the character-multiset bound (``quick_ratio``)
+    rules pairs out before the exact matching runs.
+    """
+    matchers: dict[str, SequenceMatcher] = {}
+    out = []
+    for x, y in zip(a, b):
+        if x is None or y is None:
+            out.append(None)
+            continue
+        if not x and not y:
+            value = 100.0
+        else:
+            sm = matchers.get(y)
+            if sm is None:
+                sm = matchers[y] = SequenceMatcher(None, "", y, autojunk=False)
+            sm.set_seq1(x)
+            bound = sm.quick_ratio() * 100.0
+            if bound < threshold or (bound == threshold and not inclusive):
+                out.append(None)
+                continue
+            value = sm.ratio() * 100.0
+        passed = value >= threshold if inclusive else value > threshold
+        out.append(value if passed else None)
+    return pd.Series(out, dtype="float64")
+
+
+def score_passing_udf(threshold: float, inclusive: bool):
+    """A pandas UDF of (stored, query) giving the exact score when it passes, else null."""
+
+    @F.pandas_udf(DoubleType())
+    def passing(a: pd.Series, b: pd.Series) -> pd.Series:
+        return scores_passing(a, b, threshold, inclusive)
+
+    return passing.asNondeterministic()
+
+
 def score_bound(a: Column, b: Column) -> Column:
     """An upper bound on the score from the lengths alone (native)."""
     la, lb = F.length(a), F.length(b)

@@ -30,9 +30,10 @@ def _scored_pairs(pairs: DataFrame, stored: str, query: str, threshold: float,
     keep = (bound >= threshold) if inclusive else (bound > threshold)
     distinct = pairs.select(stored, query).where(
         F.col(stored).isNotNull() & F.col(query).isNotNull() & keep).distinct()
-    scored = distinct.withColumn("score", SIM.score_udf(F.col(stored), F.col(query)))
-    passed = (F.col("score") >= threshold) if inclusive else (F.col("score") > threshold)
-    return scored.where(passed)
+    # Grouping equal queries together lets each batch reuse one matcher per query.
+    ordered = distinct.sortWithinPartitions(query)
+    passing = SIM.score_passing_udf(threshold, inclusive)
+    return ordered.withColumn("score", passing(F.col(stored), F.col(query))).where(F.col("score").isNotNull())
 
 
 def fuzzy_search(catalog: DataFrame, queries: DataFrame, threshold: float = 40.0) -> DataFrame:

@@ -75,12 +75,18 @@ def nearby_walking_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, stored tables as views) for the jobs above.
+# NaN and infinity are tested on the value's text: DuckDB folds isnan() and range tests
+# from Parquet min/max statistics, which leave NaN out.
+def _finite(c: str) -> str:
+    return f"(CAST({c} AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf'))"
+
+
 def _valid_lat(c: str) -> str:
-    return f"({c} IS NOT NULL AND NOT isnan({c}) AND {c} BETWEEN -90 AND 90)"
+    return f"({c} IS NOT NULL AND {_finite(c)} AND {c} BETWEEN -90 AND 90)"
 
 
 def _valid_lon(c: str) -> str:
-    return f"({c} IS NOT NULL AND NOT isnan({c}) AND isfinite({c}))"
+    return f"({c} IS NOT NULL AND {_finite(c)})"
 
 
 def _grid_pairs_to_wgs84(grid: str) -> str:
@@ -155,3 +161,23 @@ NEARBY_VENUES_SQL = (
     "WHERE distance_km < 2.0")
 
 NEARBY_WALKING_TIMES_SQL = _walking(NEARBY_VENUES_SQL, "point_id, venue_id, distance_km")
+
+
+def nearby_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per query point with usable coordinates, catalogue venues within 0.5, 1 and 2 km."""
+    points = read_table(spark, tables_dir, "query_points").select("point_id", "lat", "lon")
+    usable = points.where(G.valid_latitude(F.col("lat")) & G.valid_number(F.col("lon"))
+                          & (F.abs(F.col("lon")) < float("inf"))).select("point_id")
+    near = nearby_venues(spark, tables_dir)
+    counts = near.groupBy("point_id").agg(
+        F.count(F.when(F.col("distance_km") < 0.5, 1)).alias("within_500m"),
+        F.count(F.when(F.col("distance_km") < 1.0, 1)).alias("within_1km"),
+        F.count(F.lit(1)).alias("within_2km"))
+    return usable.join(counts, "point_id", "left").fillna(0, ["within_500m", "within_1km", "within_2km"])
+
+
+NEARBY_COUNTS_SQL = (
+    f"SELECT p.point_id, count(n.venue_id) FILTER (WHERE n.distance_km < 0.5) AS within_500m, "
+    f"count(n.venue_id) FILTER (WHERE n.distance_km < 1.0) AS within_1km, count(n.venue_id) AS within_2km "
+    f"FROM query_points p LEFT JOIN ({NEARBY_VENUES_SQL}) n ON p.point_id = n.point_id "
+    f"WHERE {_valid_lat('p.lat')} AND {_valid_lon('p.lon')} GROUP BY p.point_id")

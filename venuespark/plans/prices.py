@@ -80,3 +80,17 @@ CATALOG_PRICES_SQL = (f"SELECT venue_id, menu_name, price_text FROM ("
 
 PRICE_ROWS_TWICE_SQL = ("SELECT venue_id, menu_name, price_text FROM price_rows "
                         "UNION ALL SELECT venue_id, menu_name, price_text FROM price_rows")
+
+
+def venue_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogue venue with stored prices: item count, priced count, min, max and mean price."""
+    ids = catalog(spark, tables_dir).select("venue_id").distinct()
+    parsed = prices.parse_prices(read_table(spark, tables_dir, "price_rows")).join(ids, "venue_id", "left_semi")
+    return parsed.groupBy("venue_id").agg(
+        F.count(F.lit(1)).alias("n_items"), F.count("price").alias("n_priced"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"), F.avg("price").alias("mean_price"))
+
+
+VENUE_PRICE_SUMMARY_SQL = (f"SELECT venue_id, count(*) AS n_items, count(price) AS n_priced, min(price) AS min_price, "
+                           f"max(price) AS max_price, avg(price) AS mean_price FROM ({PARSED_PRICES_SQL}) "
+                           f"WHERE venue_id IN (SELECT venue_id FROM ({Q.CATALOG_QUERY})) GROUP BY venue_id")

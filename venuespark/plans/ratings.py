@@ -224,3 +224,23 @@ UNRATED_FOR_RECENT_SENDERS_SQL = (
 SUPPORTED_CANDIDATES_SQL = (f"SELECT c.external_id, c.user_id, c.item, s.n_ratings "
                             f"FROM ({UNRATED_FOR_RECENT_SENDERS_SQL}) c JOIN ({_STATS}) s ON c.item = s.item "
                             f"WHERE s.n_ratings >= 25")
+
+TRAINED_ITEMS_SQL = (f"SELECT i.venue_key, i.item, coalesce(s.n_ratings, 0) AS n_ratings, s.mean_rating "
+                     f"FROM ({Q.ITEMS_QUERY}) i LEFT JOIN ({_STATS}) s ON i.item = s.item")
+
+_NEW_LIKES = (f"SELECT DISTINCT u.user_id, i.item FROM ({Q.REQUEST_LIKES_QUERY}) l "
+              f"JOIN ({USERS_SQL}) u ON l.external_id = u.external_id "
+              f"JOIN ({Q.ITEMS_QUERY}) i ON replace(l.venue_id, '-', '') = i.venue_key "
+              f"WHERE NOT EXISTS (SELECT 1 FROM ({Q.ENCODED_QUERY}) e WHERE e.user_id = u.user_id AND e.item = i.item)")
+
+REFRESHED_STATS_SQL = (
+    f"SELECT s.item, i.venue_key, s.n_ratings, s.mean_rating FROM ("
+    f"SELECT item, count(*) AS n_ratings, avg(rating) AS mean_rating FROM ("
+    f"SELECT user_id, item, rating FROM ({Q.ENCODED_QUERY}) "
+    f"UNION ALL SELECT user_id, item, CAST(10 AS DOUBLE) FROM ({_NEW_LIKES})) GROUP BY item) s "
+    f"JOIN ({Q.ITEMS_QUERY}) i ON s.item = i.item")
+
+STREAMED_LIKES_SQL = (
+    f"SELECT DISTINCT l.external_id, c.venue_id, CAST(10 AS DOUBLE) AS rating FROM ({Q.REQUEST_LIKES_QUERY}) l "
+    f"JOIN (SELECT replace(venue_id, '-', '') AS venue_key, min(venue_id) AS venue_id FROM ({Q.CATALOG_QUERY}) "
+    f"GROUP BY 1) c ON replace(l.venue_id, '-', '') = c.venue_key")
