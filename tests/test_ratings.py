@@ -91,3 +91,19 @@ def test_rmse_leaves_out_unpredicted_pairs(spark):
     assert row.n == 3 and abs(row.rmse - (6.0 / 3) ** 0.5) < 1e-12
     none = R.rmse(actual, pred.where("false")).first()
     assert none.n == 0 and none.rmse is None
+
+
+def test_register_senders_appends_new_users_once(spark, small_tables, tmp_path):
+    from venuespark.plans.ratings import register_senders
+    from venuespark.sources.tables import read_table
+
+    path = str(tmp_path / "registry")
+    first = register_senders(spark, small_tables, path)
+    new = {(r.external_id, r.user_id) for r in first.where("is_new").collect()}
+    stored = read_table(spark, small_tables, "user_registry").count()
+    registry = spark.read.parquet(path)
+    assert registry.count() == stored + len(new)
+    again = register_senders(spark, small_tables, path)
+    assert again.where("is_new").count() == 0
+    assert spark.read.parquet(path).count() == stored + len(new)
+    assert {(r.external_id, r.user_id) for r in again.collect()} >= new

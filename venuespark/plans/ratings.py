@@ -11,6 +11,7 @@ from venuespark.operators import ratings as R
 from venuespark.operators.matching import fits
 from venuespark.plans import sql_fragments as Q
 from venuespark.plans.catalog import catalog
+from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 
 # Target user lists up to this size are broadcast when paired with items.
@@ -116,6 +117,32 @@ def users(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "like_requests"))
 
 
+def register_senders(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
+    """Assign user ids to like senders and append the new ones once to a user registry.
+
+    The registry at ``registry_path`` starts as a copy of the stored one; when
+    it exists already (an earlier run), it is the registry that is extended,
+    so rerunning never records a sender twice. Returns the assignment made
+    against the registry as it was before this run.
+    """
+    registry_path = registry_path or work_path(spark, "user_registry")
+    current = _read_if_exists(spark, registry_path)
+    base = current if current is not None else read_table(spark, tables_dir, "user_registry")
+    assigned = R.register_users(base, read_table(spark, tables_dir, "ratings"),
+                                read_table(spark, tables_dir, "like_requests")).checkpoint(eager=True)
+    if current is None:
+        base.select("external_id", "user_id").write.mode("overwrite").parquet(registry_path)
+    assigned.where("is_new").select("external_id", "user_id").write.mode("append").parquet(registry_path)
+    return assigned
+
+
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+        return None
+    return spark.read.parquet(path)
+
+
 def request_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One like per venue id listed in each request body."""
     return R.likes_from_json(read_table(spark, tables_dir, "like_requests"))
