@@ -94,3 +94,18 @@ def venue_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 VENUE_PRICE_SUMMARY_SQL = (f"SELECT venue_id, count(*) AS n_items, count(price) AS n_priced, min(price) AS min_price, "
                            f"max(price) AS max_price, avg(price) AS mean_price FROM ({PARSED_PRICES_SQL}) "
                            f"WHERE venue_id IN (SELECT venue_id FROM ({Q.CATALOG_QUERY})) GROUP BY venue_id")
+
+LISTING_MATCHES_SQL = f"""WITH RECURSIVE
+kw AS (SELECT DISTINCT venue_id, {Q.tokens('address')}[3] || ' ' || name AS keyword FROM ({Q.CATALOG_QUERY})
+       WHERE {Q.tokens('address')}[3] IS NOT NULL AND name IS NOT NULL),
+ls AS (SELECT DISTINCT venue_id, candidate_id, position, title FROM listings),
+cand AS (SELECT DISTINCT l.title AS a, k.keyword AS b FROM kw k JOIN ls l ON k.venue_id = l.venue_id
+         WHERE l.title IS NOT NULL),
+pairs AS (SELECT row_number() OVER () AS pid, a, b FROM cand),
+{Q.similarity_ctes('pairs')},
+hits AS (SELECT k.venue_id, l.candidate_id, l.position, l.title, s.score
+         FROM kw k JOIN ls l ON k.venue_id = l.venue_id JOIN pairs p ON p.a = l.title AND p.b = k.keyword
+         JOIN scores s ON s.pid = p.pid WHERE s.score >= 50)
+SELECT venue_id, candidate_id, position, title, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY venue_id ORDER BY score DESC, position, candidate_id, title) AS rn
+  FROM hits) WHERE rn = 1"""

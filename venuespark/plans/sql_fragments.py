@@ -186,3 +186,33 @@ FROM (
                                      lambda i: json_type(d, '$[' || i || ']') = 'VARCHAR')) IS NOT FALSE
 )
 """
+
+
+def similarity_ctes(pairs: str) -> str:
+    """CTEs ``steps`` and ``scores(pid, score)`` over a CTE ``{pairs}(pid, a, b)``.
+
+    Each step takes the longest common substring of the remaining texts
+    (longest first, then leftmost in ``a``; its first occurrence in ``b``)
+    and recurses on the parts left and right of it. Part of a WITH RECURSIVE list.
+    """
+    return f"""steps(pid, a, b, m) AS (
+  SELECT pid, a, b, 0 FROM {pairs}
+  UNION ALL
+  SELECT pid,
+         unnest([substr(a, 1, best[2] - 1), substr(a, best[2] + (-best[1]))]),
+         unnest([substr(b, 1, instr(b, substr(a, best[2], -best[1])) - 1),
+                 substr(b, instr(b, substr(a, best[2], -best[1])) + (-best[1]))]),
+         unnest([-best[1], 0])
+  FROM (
+    SELECT pid, a, b, list_min(flatten(list_transform(range(1, length(a) + 1), lambda i:
+             list_transform(list_filter(range(1, least(length(a) - i + 1, length(b)) + 1),
+                                        lambda l: contains(b, substr(a, i, l))),
+                            lambda l: [-l, i])))) AS best
+    FROM steps WHERE length(a) > 0 AND length(b) > 0
+  ) WHERE best IS NOT NULL
+),
+scores AS (
+  SELECT p.pid, CASE WHEN length(p.a) + length(p.b) = 0 THEN CAST(100 AS DOUBLE)
+         ELSE 2.0 * s.m / (length(p.a) + length(p.b)) * 100.0 END AS score
+  FROM {pairs} p JOIN (SELECT pid, sum(m) AS m FROM steps GROUP BY pid) s ON p.pid = s.pid
+)"""

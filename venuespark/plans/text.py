@@ -32,3 +32,17 @@ def capped_name_search(spark: SparkSession, tables_dir: str, cap: int = 100_000)
 
 WORD_COUNTS_SQL = (f"SELECT word, count(*) AS n FROM (SELECT unnest({Q.tokens('text')}) AS word FROM documents) "
                    f"GROUP BY word")
+
+NAME_SEARCH_SQL = f"""WITH RECURSIVE
+venues AS (SELECT venue_id, name, nullif({Q.first_token('address')}, '') AS region FROM ({Q.CATALOG_QUERY})),
+q AS (SELECT query_id, query, region FROM name_queries WHERE region IS NOT NULL),
+cand AS (SELECT DISTINCT v.name AS a, q.query AS b FROM venues v JOIN q ON v.region = q.region
+         WHERE v.name IS NOT NULL AND q.query IS NOT NULL),
+pairs AS (SELECT row_number() OVER () AS pid, a, b FROM cand),
+{Q.similarity_ctes('pairs')}
+SELECT q.query_id, v.venue_id, v.name, s.score
+FROM venues v JOIN q ON v.region = q.region JOIN pairs p ON p.a = v.name AND p.b = q.query
+JOIN scores s ON s.pid = p.pid WHERE s.score > 40"""
+
+CAPPED_NAME_SEARCH_SQL = (f"SELECT * FROM ({NAME_SEARCH_SQL}) "
+                          "ORDER BY query_id, venue_id, score DESC, name LIMIT 100000")
