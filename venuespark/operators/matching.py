@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from venuespark.functions import similarity as SIM
 from venuespark.functions import text as T
+from venuespark.session import ship_package
 
 # Brand lists up to this many rows are broadcast for the substring test.
 BRAND_BROADCAST_LIMIT = 10_000
@@ -30,6 +31,7 @@ def _scored_pairs(pairs: DataFrame, stored: str, query: str, threshold: float,
     keep = (bound >= threshold) if inclusive else (bound > threshold)
     distinct = pairs.select(stored, query).where(
         F.col(stored).isNotNull() & F.col(query).isNotNull() & keep).distinct()
+    ship_package(pairs.sparkSession)
     # Grouping equal queries together lets each batch reuse one matcher per query.
     ordered = distinct.sortWithinPartitions(query)
     passing = SIM.score_passing_udf(threshold, inclusive)

@@ -9,6 +9,7 @@ from venuespark.functions import html as H
 from venuespark.functions import text as T
 from venuespark.operators import matching
 from venuespark.operators.ratings import top_k
+from venuespark.session import ship_package
 from venuespark.sources import csv as csv_io
 
 PRICE_COLUMNS = ["venue_id", "menu_name", "price_text"]
@@ -47,6 +48,7 @@ def lookup_prices(prices: DataFrame, catalog: DataFrame, limit: int = 100) -> Da
 
 def extract_menu(pages: DataFrame) -> DataFrame:
     """``(candidate_id, fetched_at, item_index, menu_name, price_text)`` per item of each page."""
+    ship_package(pages.sparkSession)
     items = pages.select("candidate_id", "fetched_at", F.explode(H.menu_items_column(F.col("html"))).alias("_m"))
     return items.select("candidate_id", "fetched_at", F.col("_m.item_index").alias("item_index"),
                         F.col("_m.menu_name").alias("menu_name"), F.col("_m.price_text").alias("price_text"))

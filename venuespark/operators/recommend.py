@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuespark.operators import ratings as R
-from venuespark.session import checkpoint_dir
+from venuespark.session import checkpoint_dir, ship_package
 
 
 @dataclass(frozen=True)
@@ -129,6 +129,7 @@ def recommend_top_k_broadcast(model: ALSModel, users: DataFrame, rated: DataFram
     of users, rated items are masked, and ties are broken by ``venue_key``.
     """
     spark = users.sparkSession
+    ship_package(spark)
     table = (eligible.select("item", "venue_key")
              .join(model.itemFactors.select(F.col("id").alias("item"), "features"), "item")
              .orderBy("venue_key").toPandas())

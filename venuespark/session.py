@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -61,3 +63,28 @@ def work_path(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/work-{uuid.uuid4().hex}/{name}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Pandas UDFs are pickled by reference to their module, so workers must be
+    able to import ``venuespark``. When the package was not submitted with the
+    application (``--py-files``), a zip of it is added to the context once.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    if "venuespark" in sc.getConf().get("spark.submit.pyFiles", ""):
+        _SHIPPED.add(key)
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="venuespark-package-")
+    archive = shutil.make_archive(os.path.join(folder, "venuespark"), "zip", os.path.dirname(package),
+                                  os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
