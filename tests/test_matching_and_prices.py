@@ -101,3 +101,33 @@ def test_price_table_resumes_without_repricing(spark, small_tables, tmp_path):
     assert stored.count() == n_first
     assert first.groupBy("venue_id", "item_index").count().where("count > 1").count() == 0
     assert first.where(F.col("price").isNull() & F.col("price_text").rlike("^[0-9,]+원$")).count() == 0
+
+
+def _regex_menu(page: str):
+    """Menu items of a complete page by regular expressions, independent of the HTML tokenizer."""
+    import html
+    import re
+
+    def texts(tag, cls):
+        pattern = rf'<{tag}\b[^>]*class="[^"]*(?<![\w-]){cls}(?![\w-])[^"]*"[^>]*>(.*?)</{tag}>'
+        return [html.unescape(re.sub(r"<[^>]*>", "", m)) for m in re.findall(pattern, page, re.S)]
+
+    names, prices_ = texts("span", "_1zr5s"), texts("div", "_1cQ4a")
+    if not names or len(prices_) < len(names):
+        return []
+    return [(i, n, prices_[i]) for i, n in enumerate(names)]
+
+
+def test_extract_menu_agrees_with_regex_on_complete_pages(spark, small_tables, odd_tables):
+    from venuespark.plans.prices import page_menus
+    from venuespark.sources.tables import read_table
+
+    for tables in (small_tables, odd_tables):
+        pages = read_table(spark, tables, "menu_pages").collect()
+        complete = {(p.candidate_id, p.fetched_at): p.html for p in pages if p.html.rstrip().endswith("</html>")}
+        assert complete
+        got = {}
+        for r in page_menus(spark, tables).collect():
+            got.setdefault((r.candidate_id, r.fetched_at), []).append((r.item_index, r.menu_name, r.price_text))
+        for key, page in complete.items():
+            assert sorted(got.get(key, [])) == _regex_menu(page), key

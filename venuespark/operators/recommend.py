@@ -38,21 +38,29 @@ class AlsParams:
     alpha: float = 1.0
     nonnegative: bool = False
     checkpoint_interval: int = 5
+    blocks: int | None = None
 
 
-def estimator(params: AlsParams = AlsParams()) -> ALS:
+def estimator(params: AlsParams = AlsParams(), blocks: int = 10) -> ALS:
+    """The ALS estimator; ``params.blocks`` (when set) overrides ``blocks``."""
+    n = params.blocks or blocks
     return ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg, seed=params.seed,
                implicitPrefs=params.implicit, alpha=params.alpha, nonnegative=params.nonnegative,
-               userCol="user_id", itemCol="item", ratingCol="rating",
+               userCol="user_id", itemCol="item", ratingCol="rating", numUserBlocks=n, numItemBlocks=n,
                coldStartStrategy="drop", checkpointInterval=params.checkpoint_interval)
 
 
 def train(encoded: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit ALS on ``(user_id, item, rating)``; repeated rows all count."""
-    checkpoint_dir(encoded.sparkSession)
+    """Fit ALS on ``(user_id, item, rating)``; repeated rows all count.
+
+    Users and items are split into as many blocks as the cluster runs tasks
+    at once (at least 10), so block sizes shrink as the cluster grows.
+    """
+    spark = encoded.sparkSession
+    checkpoint_dir(spark)
     data = encoded.select(F.col("user_id").cast("int"), F.col("item").cast("int"),
                           F.col("rating").cast("float"))
-    return estimator(params).fit(data)
+    return estimator(params, max(10, spark.sparkContext.defaultParallelism)).fit(data)
 
 
 def factors(model: ALSModel) -> DataFrame:
