@@ -63,3 +63,11 @@ def test_json_export_writes_nulls_and_unescaped_text(spark, tmp_path):
     assert '"phone":null' in text and "카페" in text and "\\u" not in text
     back = json_io.read_json(spark, path, "id long, name string, phone string, lat double").collect()
     assert [tuple(r) for r in back] == [(1, "카페", None, 37.123456789012)]
+
+
+def test_command_line_runs_a_job(spark, small_tables, tmp_path):
+    from venuespark.__main__ import main
+
+    out = str(tmp_path / "near")
+    assert main(["nearby_venues", small_tables, out]) == 0
+    assert spark.read.parquet(out).columns == ["point_id", "venue_id", "name", "distance_km"]
