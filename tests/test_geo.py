@@ -52,7 +52,8 @@ def test_grid_round_trips(spark):
 
 
 def test_null_and_invalid_coordinates_give_nulls(spark):
-    df = spark.createDataFrame([(None, 37.0), (127.0, 95.0), (127.0, float("nan"))], "lon double, lat double")
+    df = spark.createDataFrame([(None, 37.0), (127.0, 95.0), (127.0, float("nan")), (float("nan"), 37.0)],
+                               "lon double, lat double")
     out = geo.reproject(df, geo.GEO, "TM", "lon", "lat", "x", "y").select("x", "y").collect()
     assert all(r.x is None and r.y is None for r in out)
     shifted = geo.shift_datum(df.select(F.col("lat"), F.col("lon"))).collect()

@@ -35,7 +35,8 @@ def reproject(df: DataFrame, src: str, dst: str, x: str, y: str,
     metres). Grid to GEO is the inverse projection followed by the datum shift;
     GEO to grid the reverse; grid to grid passes through WGS84 and carries the
     intermediate ellipsoidal height between the two datum shifts. A null input
-    gives null outputs; a GEO latitude outside [-90, 90] gives nulls.
+    gives null outputs; a GEO latitude outside [-90, 90], or a NaN or infinite
+    GEO coordinate, gives nulls.
     """
     if src == dst:
         return df.withColumns({out_x: F.col(x), out_y: F.col(y)})
@@ -49,7 +50,7 @@ def reproject(df: DataFrame, src: str, dst: str, x: str, y: str,
         df = G.change_datum(df, lat_b, lon_b, None, True, (lat_w, lon_w, h_w))
         height = F.col(h_w)
     else:
-        ok = G.valid_latitude(F.col(y))
+        ok = G.valid_latitude(F.col(y)) & G.valid_number(F.col(x)) & (F.abs(F.col(x)) < float("inf"))
         df = df.withColumns({lat_w: F.when(ok, F.radians(y)), lon_w: F.when(ok, F.radians(x))})
         height = None
     if dst == GEO:
