@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from venuespark import schema as S
 from venuespark.sources import csv as csv_io
 from venuespark.sources import json as json_io
@@ -71,3 +73,16 @@ def test_command_line_runs_a_job(spark, small_tables, tmp_path):
     out = str(tmp_path / "near")
     assert main(["nearby_venues", small_tables, out]) == 0
     assert spark.read.parquet(out).columns == ["point_id", "venue_id", "name", "distance_km"]
+
+
+def test_stored_catalog_prunes_provinces(spark, small_tables, tmp_path):
+    from venuespark.plans.catalog import catalog, read_stored_catalog, store_catalog
+
+    path = str(tmp_path / "catalog")
+    stored = store_catalog(spark, small_tables, path)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, catalog(spark, small_tables).collect()),
+                                                                  key=str)
+    one = read_stored_catalog(spark, path, ["경기도"])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(province" in plan and "경기도" in plan
+    assert one.count() == catalog(spark, small_tables).where(F.col("address").contains("경기도")).count()

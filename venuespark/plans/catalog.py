@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuespark import schema as S
+from venuespark.functions import text as T
 from venuespark.operators import catalog as C
 from venuespark.operators import ratings as R
 from venuespark.session import work_path
@@ -133,3 +134,23 @@ REGISTRY_WITHOUT_LABEL_ROWS_SQL = (
 LIKED_VENUES_SQL = (f"SELECT w.request_id, c.venue_id, c.name, c.address, c.phone, c.lat, c.lon "
                     f"FROM (SELECT DISTINCT request_id, venue_id FROM ({Q.REQUEST_LIKES_QUERY})) w "
                     f"JOIN ({Q.CATALOG_QUERY}) c ON w.venue_id = c.venue_id")
+
+
+def store_catalog(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+    """Build the catalogue once and store it as Parquet partitioned by province.
+
+    Searches scoped to a province then read only that partition, and the
+    WGS84 coordinates are computed once at ingestion instead of per query.
+    Returns the stored table.
+    """
+    cat = catalog(spark, tables_dir).withColumn("province", T.first_token("address"))
+    cat.repartition("province").write.mode("overwrite").partitionBy("province").parquet(out_path)
+    return read_stored_catalog(spark, out_path)
+
+
+def read_stored_catalog(spark: SparkSession, path: str, provinces: list[str] | None = None) -> DataFrame:
+    """The stored catalogue, optionally only some provinces (pruned by partition)."""
+    df = spark.read.parquet(path)
+    if provinces is not None:
+        df = df.where(F.col("province").isin(list(provinces)))
+    return df.select(S.CATALOG_COLUMNS)
