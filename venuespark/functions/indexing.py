@@ -5,7 +5,7 @@ partition; every row gets its position in its partition, and each partition an
 offset equal to the number of rows in the partitions before it. The ranged
 rows are checkpointed to the session's shared checkpoint folder first, so the
 partition boundaries and positions are fixed even if executors are lost and
-work is recomputed.
+work is recomputed, and the finished numbering is checkpointed too.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], out: str = "idx",
         .alias("_off"))
     offsets = offsets.fillna(0, subset=["_off"])
     first = start if isinstance(start, Column) else F.lit(start)
+    # The offsets table has one row per partition, so broadcasting it is bounded.
     numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(out, (first + F.col("_off") + F.col("_pos")).cast("bigint")) \
+    numbered = numbered.withColumn(out, (first + F.col("_off") + F.col("_pos")).cast("bigint")) \
         .drop("_part", "_pos", "_off")
+    # Store the finished numbering so that every later use reads it instead of recomputing offsets.
+    return numbered.checkpoint(eager=True)
