@@ -142,3 +142,9 @@ def test_passing_scores_equal_filtered_exact_scores(pairs, threshold, inclusive)
         s = SIM.score(x, y)
         ok = s >= threshold if inclusive else s > threshold
         assert (g == s) if ok else (g != g or g is None)
+
+
+def test_menu_name_with_nested_spans_keeps_all_text():
+    page = ('<span class="_1zr5s">라떼 <span class="tag">NEW</span> 아이스</span>'
+            '<div class="_1cQ4a"><div>4,500</div>원</div>')
+    assert H.menu_items(page) == [{"item_index": 0, "menu_name": "라떼 NEW 아이스", "price_text": "4,500원"}]

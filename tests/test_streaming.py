@@ -59,3 +59,21 @@ def test_stream_equals_batch_after_restart_and_replay(spark, small_tables, tmp_p
     assert sorted(tuple(r) for r in state.stats(spark).drop("batch").collect()) == stats_before
     users = spark.read.parquet(state.path("users"))
     assert users.groupBy("external_id").count().where("count > 1").count() == 0
+
+
+def test_stream_can_retrain_after_each_batch(spark, small_tables, tmp_path):
+    from venuespark.operators import recommend as M
+
+    requests = read_table(spark, small_tables, "like_requests")
+    inbox = str(tmp_path / "inbox")
+    requests.coalesce(1).write.parquet(os.path.join(inbox, "part0"))
+    e = encoded_likes(spark, small_tables)
+    state = LikesState(str(tmp_path / "state"), e.items, read_table(spark, small_tables, "user_registry"),
+                       read_table(spark, small_tables, "ratings"), e.encoded.checkpoint(eager=True), retrain=True,
+                       params=M.AlsParams(rank=4, max_iter=3))
+    start_likes_stream(spark, inbox + "/*", state, str(tmp_path / "ckpt")).awaitTermination()
+    model, items = M.load_model(spark, state.path("model"))
+    added = spark.read.parquet(state.path("added")).select("user_id").distinct()
+    known = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"))
+    assert added.join(known, "user_id", "left_anti").count() == 0
+    assert items.count() == e.items.count()
