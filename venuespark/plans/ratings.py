@@ -12,7 +12,7 @@ from venuespark.operators.matching import fits
 from venuespark.plans import sql_fragments as Q
 from venuespark.plans.catalog import catalog
 from venuespark.session import work_path
-from venuespark.sources.tables import read_table
+from venuespark.sources.tables import read_if_exists, read_table
 
 # Target user lists up to this size are broadcast when paired with items.
 TARGET_BROADCAST_LIMIT = 100_000
@@ -126,7 +126,7 @@ def register_senders(spark: SparkSession, tables_dir: str, registry_path: str |
     against the registry as it was before this run.
     """
     registry_path = registry_path or work_path(spark, "user_registry")
-    current = _read_if_exists(spark, registry_path)
+    current = read_if_exists(lambda: spark.read.parquet(registry_path))
     base = current if current is not None else read_table(spark, tables_dir, "user_registry")
     assigned = R.register_users(base, read_table(spark, tables_dir, "ratings"),
                                 read_table(spark, tables_dir, "like_requests")).checkpoint(eager=True)
@@ -136,13 +136,6 @@ def register_senders(spark: SparkSession, tables_dir: str, registry_path: str |
     return assigned
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
-        return None
-    return spark.read.parquet(path)
-
-
 def request_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One like per venue id listed in each request body."""
     return R.likes_from_json(read_table(spark, tables_dir, "like_requests"))

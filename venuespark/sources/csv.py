@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from venuespark.sources.tables import read_if_exists
+
 _WRITE = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Quoted empty fields read as this marker first, so that they stay distinct
@@ -79,8 +81,4 @@ def append_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_if_exists(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
     """The text table at ``path``, or None when nothing has been written there yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    return read_csv(spark, path, text_schema(columns))
+    return read_if_exists(lambda: read_csv(spark, path, text_schema(columns)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,3 +18,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast("timestamp").alias(f.name)
                       if f.dataType.typeName() == "timestamp_ntz" else F.col(f.name)
                       for f in df.schema.fields])
+
+
+def read_if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None when the path it reads does not exist (readers check paths eagerly)."""
+    try:
+        return read()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise

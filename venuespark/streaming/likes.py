@@ -27,6 +27,7 @@ from venuespark.functions import text as T
 from venuespark.functions.indexing import dense_index
 from venuespark.operators import ratings as R
 from venuespark.operators import recommend as M
+from venuespark.sources.tables import read_if_exists
 
 REQUEST_SCHEMA = "request_id bigint, external_id string, body string, received_at timestamp_ntz"
 USERS_SCHEMA = "external_id string, user_id bigint, batch bigint"
@@ -35,15 +36,11 @@ SEEN_SCHEMA = "request_id bigint, batch bigint"
 ADDED_SCHEMA = "user_id bigint, item int, batch bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    if not _exists(spark, path):
+    stored = read_if_exists(lambda: spark.read.schema(schema).parquet(path))
+    if stored is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
+    return stored.where(F.col("batch") < batch_id)
 
 
 class LikesState:
@@ -117,7 +114,8 @@ class LikesState:
     def base_stats(self, spark: SparkSession) -> DataFrame:
         """Per-item count and rating total of the stored likes, written once and reused."""
         path = self.path("base_stats")
-        if not _exists(spark, f"{path}/_SUCCESS"):
+        stored = read_if_exists(lambda: spark.read.text(f"{path}/_SUCCESS"))
+        if stored is None:
             R.item_rating_stats(self.encoded).select(
                 "item", F.col("n_ratings").alias("n"), (F.col("mean_rating") * F.col("n_ratings")).alias("total")
             ).write.mode("overwrite").parquet(path)
