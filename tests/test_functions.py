@@ -94,6 +94,7 @@ def test_score_udf_matches_python(spark):
     assert got == [SIM.score(a, b) for a, b in pairs]
 
 
+# A made-up menu item in the stored pages' markup.
 ITEM = '<li class="_1jXsR"><span class="_1zr5s">{}</span><div class="_1cQ4a">{}</div></li>'
 
 
@@ -115,6 +116,7 @@ def test_menu_surplus_prices_ignored_and_missing_prices_drop_page():
 
 
 def test_menu_text_keeps_white_space_drops_inner_tags_and_tolerates_cut_off():
+    # Made-up pages for the test; both are deliberately cut off.
     page = ('<span class="x _1zr5s big">\n  라떼 <b>ICE</b> </span><div class="_1cQ4a">5,000원~</div>'
             '<span class="_1zr5s">잘린')
     items = H.menu_items(page)

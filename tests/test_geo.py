@@ -137,3 +137,13 @@ def test_nearby_plan_has_no_cartesian_product(spark):
     points = spark.createDataFrame([(1, 37.0, 127.0)], "point_id long, lat double, lon double")
     plan = geo.nearby(venues, points)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_filters_on_coordinates_do_not_inline_the_projection(spark, small_tables):
+    from venuespark.plans.catalog import catalog
+
+    filtered = catalog(spark, small_tables).where((F.col("lat") > 37.0) & (F.col("lon") < 127.5))
+    plan = filtered._jdf.queryExecution().optimizedPlan().toString()
+    # The staged projection holds a few dozen trigonometric calls; inlined into a filter it would hold thousands.
+    assert plan.upper().count("SIN(") < 60
+    assert filtered._jdf.queryExecution().executedPlan().toString().startswith("*(")

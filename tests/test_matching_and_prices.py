@@ -11,6 +11,7 @@ CATALOG = "venue_id string, name string, address string"
 
 
 def test_fuzzy_search_threshold_is_strict_and_asymmetric(spark):
+    # Made-up venues and queries for the test.
     cat = spark.createDataFrame([("v1", "abcde", "경기도 a b"), ("v2", "diet", "충청북도 a b"),
                                  ("v3", "tide", "강원도 a b"), ("v2", "diet", "충청북도 a b")], CATALOG)
     q = spark.createDataFrame([(1, "abxyz", "경기도"), (2, "tide", "충청북도"), (3, "diet", "강원도"),
@@ -69,6 +70,7 @@ def test_search_keyword_needs_three_tokens(spark):
 
 
 def test_price_parsing_keeps_names(spark):
+    # Made-up price rows for the test, including malformed prices.
     df = spark.createDataFrame([("v", "원두, 200g", "12,000원"), ("v", "원두", "변동"), ("v", "x", "4500원~"),
                                 ("v", "y", ""), ("v", "z", None), ("v", "w", ' "4,500원" ')],
                                "venue_id string, menu_name string, price_text string")

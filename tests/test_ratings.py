@@ -39,6 +39,7 @@ def test_likes_from_json_dirty_bodies(spark):
     import datetime as dt
 
     t = dt.datetime(2021, 1, 1)
+    # Made-up request bodies for the test, including deliberately broken JSON.
     bodies = [
         (1, '{"data": ["3010000-104-2013-00001", " 3010000-104-2013-00002", "3010000-104-2013-00001"]}'),
         (1, '{"data": ["3010000-104-2013-00001", " 3010000-104-2013-00002", "3010000-104-2013-00001"]}'),

@@ -11,6 +11,7 @@ from venuespark.sources import csv as csv_io
 from venuespark.sources import json as json_io
 from venuespark.sources import xml as xml_io
 
+# Made-up values for the test: quoting, line breaks, empty and null, spaces, Korean text.
 TRICKY = [("a", 'x,"y"\nz'), ("b", ""), ("c", None), ("d", "  spaced  "), ("e", "카페 하늘"), ("f", "None")]
 
 
@@ -37,6 +38,7 @@ def test_csv_append_creates_then_appends(spark, tmp_path):
 def test_csv_scan_drops_every_header_line_and_reads_marker_as_null(spark, tmp_path):
     folder = tmp_path / "scan"
     folder.mkdir()
+    # Made-up registry files for the test, with a header line repeated inside a file.
     (folder / "a.csv").write_text('k,v\n1,None\nk,v\n2," x "\n', encoding="utf-8")
     (folder / "b.csv").write_text("k,v\n3,01\n4,\n", encoding="utf-8")
     got = csv_io.read_csv(spark, str(folder), null_value="None", empty_as_null=True).collect()
