@@ -88,3 +88,19 @@ def test_stored_catalog_prunes_provinces(spark, small_tables, tmp_path):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(province" in plan and "경기도" in plan
     assert one.count() == catalog(spark, small_tables).where(F.col("address").contains("경기도")).count()
+
+
+def test_session_without_checkpoint_setting_gets_a_scratch_folder(tmp_path):
+    import subprocess
+    import sys
+
+    # A fresh Python process with an empty Spark configuration folder: no checkpoint setting at all.
+    script = ("from venuespark.session import build_session\n"
+              "spark = build_session('local[1]', 1)\n"
+              "print(spark.range(3).checkpoint(eager=True).count())\n")
+    env = {**os.environ, "SPARK_CONF_DIR": str(tmp_path)}
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-c", script], cwd=root, env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert out.stdout.strip().splitlines()[-1] == "3"

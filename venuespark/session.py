@@ -41,18 +41,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, registered with the context.
 
-    The folder named by ``spark.checkpoint.dir`` is used when the session has
-    one. Only when it is unset (a single-machine run such as a test) does this
-    create a scratch folder of its own and record it in the session.
+    The context's checkpoint folder is used when it has one (Spark sets it
+    from ``spark.checkpoint.dir`` at start-up, or the application set it).
+    Only when neither is set (a single-machine run such as a test) does this
+    create a scratch folder of its own and register it with the context.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="venuespark-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get(CHECKPOINT_CONF, None) or tempfile.mkdtemp(prefix="venuespark-ckpt-")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def work_path(spark: SparkSession, name: str) -> str:
