@@ -72,7 +72,7 @@ def test_stream_can_retrain_after_each_batch(spark, small_tables, tmp_path):
                        read_table(spark, small_tables, "ratings"), e.encoded.checkpoint(eager=True), retrain=True,
                        params=M.AlsParams(rank=4, max_iter=3))
     start_likes_stream(spark, inbox + "/*", state, str(tmp_path / "ckpt")).awaitTermination()
-    model, items = M.load_model(spark, state.path("model"))
+    model, items = M.load_model(spark, state.model_path(0))
     added = spark.read.parquet(state.path("added")).select("user_id").distinct()
     known = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"))
     assert added.join(known, "user_id", "left_anti").count() == 0

@@ -70,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job output")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument("--replace", action="store_true", help="replace OUT_PATH if it exists")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(JOBS)))
@@ -78,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, TABLES_DIR and OUT_PATH are required")
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     spark = build_session(args.master, extra=extra)
-    JOBS[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_path)
+    mode = "overwrite" if args.replace else "errorifexists"
+    JOBS[args.job](spark, args.tables_dir).write.mode(mode).parquet(args.out_path)
     return 0
 
 

@@ -238,14 +238,20 @@ def recommend_top_k_fetched(model: ALSModel, users: DataFrame, rated: DataFrame,
     return ranked.join(users.withColumn("user_id", F.col("user_id").cast("int")), "user_id")
 
 
-def save_model(model: ALSModel, items: DataFrame, path: str, params: AlsParams | None = None) -> None:
-    """Write the model, its item dictionary and its settings under ``path``."""
-    model.write().overwrite().save(f"{path}/model")
-    items.select("venue_key", "item").write.mode("overwrite").parquet(f"{path}/items")
+def save_model(model: ALSModel, items: DataFrame, path: str, params: AlsParams | None = None,
+               replace: bool = False) -> None:
+    """Write the model, its item dictionary and its settings under ``path``.
+
+    An existing model at ``path`` is an error unless ``replace`` is set.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(f"{path}/model")
+    items.select("venue_key", "item").write.mode(mode).parquet(f"{path}/items")
     if params is not None:
         spark = items.sparkSession
         spark.createDataFrame([(json.dumps(asdict(params)),)], "params string") \
-            .write.mode("overwrite").json(f"{path}/params")
+            .write.mode(mode).json(f"{path}/params")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame]:

@@ -144,7 +144,7 @@ def store_catalog(spark: SparkSession, tables_dir: str, out_path: str) -> DataFr
     Returns the stored table.
     """
     cat = catalog(spark, tables_dir).withColumn("province", T.first_token("address"))
-    cat.repartition("province").write.mode("overwrite").partitionBy("province").parquet(out_path)
+    cat.repartition("province").write.mode("errorifexists").partitionBy("province").parquet(out_path)
     return read_stored_catalog(spark, out_path)
 
 

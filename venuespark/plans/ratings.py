@@ -131,7 +131,7 @@ def register_senders(spark: SparkSession, tables_dir: str, registry_path: str |
     assigned = R.register_users(base, read_table(spark, tables_dir, "ratings"),
                                 read_table(spark, tables_dir, "like_requests")).checkpoint(eager=True)
     if current is None:
-        base.select("external_id", "user_id").write.mode("overwrite").parquet(registry_path)
+        base.select("external_id", "user_id").write.mode("errorifexists").parquet(registry_path)
     assigned.where("is_new").select("external_id", "user_id").write.mode("append").parquet(registry_path)
     return assigned
 

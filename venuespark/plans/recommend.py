@@ -31,7 +31,7 @@ def train_recommender(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or work_path(spark, "recommender")
     e = encoded_likes(spark, tables_dir)
     encoded = _stable(e.encoded)
-    encoded.write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    encoded.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
     model = M.train(encoded, SERVED)
     M.save_model(model, e.items, out_dir, SERVED)
     stats = R.item_rating_stats(encoded)
@@ -139,7 +139,7 @@ def refresh_with_new_likes(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or work_path(spark, "refreshed_recommender")
     e, _, _, fresh, combined = _with_request_likes(spark, tables_dir)
-    e.encoded.write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    e.encoded.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
     fresh.select("user_id", "item", "rating").write.mode("append").parquet(f"{out_dir}/ratings")
     model = M.train(combined, SERVED)
     M.save_model(model, e.items, out_dir, SERVED)
@@ -157,9 +157,9 @@ def recommendations_for_senders(spark: SparkSession, tables_dir: str, k: int = 2
     """
     out_dir = out_dir or work_path(spark, "recommend")
     e, requests, users, fresh, combined = _with_request_likes(spark, tables_dir)
-    read_table(spark, tables_dir, "user_registry").write.mode("overwrite").parquet(f"{out_dir}/user_registry")
+    read_table(spark, tables_dir, "user_registry").write.mode("errorifexists").parquet(f"{out_dir}/user_registry")
     users.where("is_new").select("external_id", "user_id").write.mode("append").parquet(f"{out_dir}/user_registry")
-    e.encoded.write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    e.encoded.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
     fresh.select("user_id", "item", "rating").write.mode("append").parquet(f"{out_dir}/ratings")
     model = M.train(combined, SERVED)
     stats = R.item_rating_stats(combined)
@@ -183,5 +183,5 @@ def recommendations_for_all_users(spark: SparkSession, tables_dir: str, k: int =
     ranked = M.recommend_top_k(model, users, encoded, eligible, k)
     ids = R.decode_items(e.items, e.catalog).select("item", "venue_id")
     out = ranked.join(ids, "item").select(F.col("user_id").cast("bigint"), "rank", "venue_id", "score", "n_ratings")
-    out.write.mode("overwrite").parquet(out_path)
+    out.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as JSON lines; null fields are written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
+def export_json(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` to ``path`` as JSON lines; null fields are written as null.
+
+    An existing ``path`` is an error unless ``replace`` is set.
+    """
+    (df.write.mode("overwrite" if replace else "errorifexists")
+     .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

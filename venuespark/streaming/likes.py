@@ -109,7 +109,12 @@ class LikesState:
             combined = self.encoded.select("user_id", "item", "rating").unionByName(
                 all_added.select("user_id", "item", F.lit(S.LIKE_RATING).alias("rating")))
             model = M.train(combined, self.params)
-            M.save_model(model, self.items, self.path("model"), self.params)
+            # Each batch's model has its own folder, which only a replay of that batch rewrites.
+            M.save_model(model, self.items, self.model_path(batch_id), self.params, replace=True)
+
+    def model_path(self, batch_id: int) -> str:
+        """Where the model refitted after ``batch_id`` is stored."""
+        return f"{self.path('model')}/batch={batch_id}"
 
     def base_stats(self, spark: SparkSession) -> DataFrame:
         """Per-item count and rating total of the stored likes, written once and reused."""
