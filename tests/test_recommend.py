@@ -118,3 +118,15 @@ def test_implicit_preferences_rank_liked_pairs_higher(spark):
     liked = M.score(fitted, likes.select("user_id", "item")).agg(F.avg("score")).first()[0]
     allp = M.score(fitted, users.crossJoin(items)).agg(F.avg("score")).first()[0]
     assert liked > allp
+
+
+def test_support_threshold_is_by_item_only(spark):
+    # Item 7 has 24 likes, item 8 has 25; user 8 exists but must not affect item 8's count.
+    rows = [(1000 + u, 7, 10.0) for u in range(24)] + [(2000 + u, 8, 10.0) for u in range(25)] + [(8, 7, 10.0)]
+    likes = spark.createDataFrame(rows, "user_id long, item int, rating double")
+    items = spark.createDataFrame([("k7", 7), ("k8", 8)], "venue_key string, item int")
+    got = {(r.item, r.n_ratings) for r in M.supported_items(R.item_rating_stats(likes), items, 25).collect()}
+    assert got == {(7, 25), (8, 25)}
+    got = {(r.item, r.n_ratings) for r in M.supported_items(R.item_rating_stats(likes.where("user_id != 8")),
+                                                            items, 25).collect()}
+    assert got == {(8, 25)}
