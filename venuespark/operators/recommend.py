@@ -147,7 +147,9 @@ def recommend_top_k_broadcast(model: ALSModel, users: DataFrame, rated: DataFram
     shared = spark.sparkContext.broadcast((ids, matrix))
     wanted = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
     vectors = model.userFactors.select(F.col("id").alias("user_id"), "features").join(wanted, "user_id")
-    seen = (rated.select(F.col("user_id").cast("int"), F.col("item").cast("int")).distinct()
+    # Only the requested users' ratings are gathered, one entry per distinct item.
+    seen = (rated.select(F.col("user_id").cast("int"), F.col("item").cast("int"))
+            .join(wanted, "user_id", "left_semi").distinct()
             .groupBy("user_id").agg(F.collect_list("item").alias("rated")))
     block_rows = max(1, SCORE_BLOCK_CELLS // max(len(ids), 1))
 
@@ -205,7 +207,8 @@ def recommend_top_k_fetched(model: ALSModel, users: DataFrame, rated: DataFrame,
     user_ids = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
     pending = user_ids
     settled_parts = []
-    rated_pairs = rated.select(F.col("user_id").cast("int"), F.col("item").cast("int")).distinct()
+    rated_pairs = (rated.select(F.col("user_id").cast("int"), F.col("item").cast("int"))
+                   .join(user_ids, "user_id", "left_semi").distinct())
     while True:
         recs = model.recommendForUserSubset(pending, width)
         flat = recs.select("user_id", F.size("recommendations").alias("_got"),
