@@ -147,7 +147,10 @@ def new_likes(requests: DataFrame, users: DataFrame, items: DataFrame, encoded:
               rating: float = S.LIKE_RATING) -> DataFrame:
     """``(user_id, item, rating)`` once per sender and item, skipping pairs already rated."""
     pairs = request_likes(requests, users, items).select("user_id", "item").distinct()
-    fresh = pairs.join(encoded.select("user_id", "item"), ["user_id", "item"], "left_anti")
+    # The stored likes are semi-joined with the (smaller) request pairs first, so the
+    # anti join compares against the few stored pairs that can collide.
+    stored = encoded.select("user_id", "item").join(pairs, ["user_id", "item"], "left_semi")
+    fresh = pairs.join(stored, ["user_id", "item"], "left_anti")
     return fresh.withColumn("rating", F.lit(float(rating)))
 
 

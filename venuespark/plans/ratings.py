@@ -160,7 +160,8 @@ def unrated_for_recent_senders(spark: SparkSession, tables_dir: str, e: Encoded
     rated_items = e.encoded.select("item").distinct()
     side = F.broadcast(targets) if fits(targets, TARGET_BROADCAST_LIMIT) else targets
     pairs = rated_items.crossJoin(side)
-    own = e.encoded.select("user_id", "item").distinct()
+    # Only the targets' own likes matter; gather them before deduplicating.
+    own = e.encoded.select("user_id", "item").join(side.select("user_id"), "user_id", "left_semi").distinct()
     return pairs.join(own, ["user_id", "item"], "left_anti").select("external_id", "user_id", "item")
 
 
