@@ -184,8 +184,7 @@ def recommend_top_k_broadcast(model: ALSModel, users: DataFrame, rated: DataFram
 
     ranked = vectors.join(seen, "user_id", "left").mapInPandas(
         best, "user_id int, rank int, item int, score float")
-    carried = F.broadcast(eligible)
-    return ranked.join(carried, "item").join(users.withColumn("user_id", F.col("user_id").cast("int")), "user_id")
+    return ranked.join(eligible, "item").join(users.withColumn("user_id", F.col("user_id").cast("int")), "user_id")
 
 
 def recommend_top_k_fetched(model: ALSModel, users: DataFrame, rated: DataFrame, eligible: DataFrame,
