@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.functions import similarity as SIM
+from venuespark.functions.plan import fits
 from venuespark.functions import text as T
 from venuespark.session import ship_package
 
@@ -19,11 +20,6 @@ from venuespark.session import ship_package
 BRAND_BROADCAST_LIMIT = 10_000
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _scored_pairs(pairs: DataFrame, stored: str, query: str, threshold: float,
                   inclusive: bool) -> DataFrame:
     """Distinct (stored, query) pairs that pass the length bound, with their score."""

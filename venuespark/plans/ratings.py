@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuespark.operators import ratings as R
-from venuespark.operators.matching import fits
+from venuespark.functions.plan import fits
 from venuespark.plans import sql_fragments as Q
 from venuespark.plans.catalog import catalog
 from venuespark.session import work_path
