@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.llm import decontaminate, exact_dedup, licenses, secret_scan
+from venuespark.llm import decontaminate, exact_dedup, licenses, packing, secret_scan
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 
@@ -51,3 +53,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return marked.select("doc_id", *[count(k).alias(f"n_{k}") for k in kinds], _digest(text(base)).alias("base_sha256"),
                          F.array_join(text(F.col("secrets")), ",").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document in pieces of at most 1024 tokens, with its place in the packed sequences."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(packing.token_pieces(docs, tokenizer))
