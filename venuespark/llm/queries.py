@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.llm import decontaminate, exact_dedup, licenses, packing, secret_scan
+from venuespark.llm import decontaminate, exact_dedup, licenses, packing, secret_scan, toxicity, warc
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 
@@ -60,3 +60,35 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(packing.token_pieces(docs, tokenizer))
+
+
+HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 5) = 0"
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> toxicity.Model:
+    """A classifier for ``docs`` from the stored labels, without those of the held-out fifth."""
+    labels = read_table(spark, tables_dir, "labels").where(f"not ({HELD_OUT})")
+    return toxicity.train(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how likely its text is toxic."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, tables_dir, docs))
+    return scored.select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"),
+                         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its archive record tells it, after writing all pages to archives and reading these back."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    raw, folder = work_path(spark, "warc-raw"), work_path(spark, "warc")
+    warc.write_archives(pages, raw)
+    records = warc.read_records(warc.normalise(spark, raw, folder), folder)
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(.*)>$", 1).try_cast("long")
+    response = F.col("record_type") == "response"
+    return records.select(
+        number(F.col("record_id")).alias("page_id"),
+        F.when(response, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(response, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", number(F.col("refers_to")).alias("refers_to"))
