@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.llm import decontaminate, exact_dedup, licenses, packing, secret_scan, toxicity, warc
+from venuespark.llm import decontaminate, exact_dedup, jaccard_join, licenses, packing, secret_scan, toxicity, warc
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 
@@ -92,3 +92,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(response, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
         F.when(response, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", number(F.col("refers_to")).alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its group of texts with four-word shingles at least 85 percent alike."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return jaccard_join.mark_groups(docs, width=4, percent=85).select("doc_id", "n_shingles", "component_id")
