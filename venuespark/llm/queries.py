@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.llm import decontaminate, exact_dedup, jaccard_join, licenses, packing, secret_scan, toxicity, warc
+from venuespark.llm import decontaminate, exact_dedup, jaccard_join, licenses, likelihood, packing, secret_scan, toxicity, warc
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 
@@ -98,3 +98,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its group of texts with four-word shingles at least 85 percent alike."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return jaccard_join.mark_groups(docs, width=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how well its words are predicted from both sides, in all and for each word."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = likelihood.score(docs, *likelihood.train(docs))
+    return scored.select("doc_id", "n_words", "log_likelihood",
+                         F.try_divide("log_likelihood", "n_words").alias("mean_log_likelihood"))
