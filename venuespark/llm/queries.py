@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.llm import decontaminate, exact_dedup, jaccard_join, licenses, likelihood, packing, secret_scan, toxicity, warc
+from venuespark.llm import decontaminate, exact_dedup, jaccard_join, licenses, likelihood, packing, secret_scan, suffix_dedup, toxicity, warc
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 
@@ -106,3 +106,12 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = likelihood.score(docs, *likelihood.train(docs))
     return scored.select("doc_id", "n_words", "log_likelihood",
                          F.try_divide("log_likelihood", "n_words").alias("mean_log_likelihood"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, what is left without passages of 200 bytes that occur anywhere else."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r[1] - r[0])
+    return suffix_dedup.remove_repeats(docs).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"))
