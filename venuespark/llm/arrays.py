@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 _STEP = 1 << 18
 _RNG = np.random.default_rng(20_240_229)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,26 @@ def packed(docs: DataFrame, **derived: Column) -> DataFrame:
                        *[value.alias(name) for name, value in derived.items()])
 
 
+def repeated_bits(cells: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` bits with those set whose cell (column ``cell``, from 0) has counts ``n`` of two or more in all.
+
+    The filter has the same size for any input, so it can be sent to every task; a fuller one only lets more through.
+    """
+    cell = F.col("cell") + 1
+    pages = (cells.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+             .groupBy(F.call_function("bitmap_bucket_number", cell).alias("page"))
+             .agg(F.bitmap_construct_agg(F.call_function("bitmap_bit_position", cell)).alias("bits")))
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for r in pages.toLocalIterator():
+        bitmap[(r["page"] - 1) * 4096:r["page"] * 4096] = np.frombuffer(r["bits"], np.uint8)
+    return bitmap
+
+
+def has_bit(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Which of ``cells`` are set in a bitmap of ``repeated_bits``."""
+    return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, where a lost executor cannot take it along."""
     checkpoint_dir(df.sparkSession)

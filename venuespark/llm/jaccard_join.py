@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import LOWER, NOT_SPACE, mixed, parts, span_hashes, word_spans
-from venuespark.llm.common import add_columns, packed, saved, small_side, whole_text
+from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_side, whole_text
 
 MAX_COMMON = 1_000_000
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 32
+FILTER_BITS = 2**28
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -73,7 +74,11 @@ def components(links: DataFrame) -> DataFrame:
     Each round links every node to the smallest in its neighbourhood, first its larger neighbours, then the smaller ones;
     this shortens all paths until each component is a star. Every step aggregates before it joins.
     """
+    def state(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**40)).first())
+
     links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    before = state(links)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -83,9 +88,10 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
         small = saved(small.select("x.*").where("a <> b").distinct())
-        if small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty():
+        links, after = small, state(small)
+        if after == before:
             break
-        links = small
+        before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
@@ -103,29 +109,42 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
               .where(F.col("n") >= many).orderBy(F.desc("n")).limit(MAX_COMMON).select("token").toPandas())
     last = docs.sparkSession.sparkContext.broadcast(np.sort(common["token"].to_numpy(np.int64).view(np.uint64)))
 
+    def nearest(s: np.ndarray) -> np.ndarray:
+        """The shingles whose regions a set belongs to, in order; none if only an equal set is near enough."""
+        reach = len(s) - -(-len(s) * percent // 100) + 1
+        hit = np.minimum(np.searchsorted(last.value, s), len(last.value) - 1)
+        late = last.value[hit] == s if len(last.value) else np.zeros(len(s), bool)
+        return np.concatenate([s[~late], s[late]])[:reach if reach > 1 else 0]
+
+    def cells(tokens: np.ndarray) -> np.ndarray:
+        return (tokens % np.uint64(FILTER_BITS)).astype(np.int64)
+
+    def count(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(cells(np.concatenate([*map(nearest, sets), np.zeros(0, np.uint64)])), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["cell", "n"])
+
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_bits(_sets(text, width, count, "cell long, n long"), FILTER_BITS))
+
     def regions(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
-        out = []
+        out = [(np.zeros(0, np.int64),) * 4]
         for s in sets:
-            reach = len(s) - -(-len(s) * percent // 100) + 1
-            if reach > 1:  # else only an equal set is near enough
-                hit = np.searchsorted(last.value, s)
-                late = last.value[np.minimum(hit, len(last.value) - 1)] == s if len(last.value) else np.zeros(len(s), bool)
-                first = np.concatenate([s[~late], s[late]])[:reach]
-                out.append((first.view(np.int64), np.full(reach, _node(s)), np.full(reach, len(s)), np.arange(reach)))
-        columns = [np.concatenate(x) for x in zip(*out)] or [np.zeros(0, np.int64)] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i8", "i4", "i4"))],
+            first = nearest(s)
+            at = np.flatnonzero(has_bit(shared.value, cells(first)))
+            if len(at):
+                out.append((first[at].view(np.int64), np.full(len(at), _node(s)), np.full(len(at), len(s)), at))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*out), ("i8", "i8", "i4", "i4"))],
                                           ["token", "node", "n", "at"])
 
-    copied = _sets(text, width, regions, "token long, node long, n int, at int")
-    shared = copied.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("token")
-    members = saved(copied.join(shared, "token").distinct())
+    members = saved(_sets(text, width, regions, "token long, node long, n int, at int").distinct())
+    met = members.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("token")
+    members = saved(members.join(met, "token"))
 
     wanted = saved(members.select("node").distinct())
     whole = _sets(text, width, lambda rows, sets: pa.RecordBatch.from_arrays(
         [pa.array([_node(s) for s in sets], pa.int64()), _lists(sets)], ["node", "shingles"]), "node long, shingles array<long>")
     whole = saved(whole.join(small_side(wanted), "node", "left_semi").dropDuplicates(["node"]))
 
-    links, known, pivots = None, None, 1
+    known, pivots = None, 1
     members = members.withColumn("component", F.col("node")).withColumn("far", F.lit(None).cast("double"))
     while not members.isEmpty():
         seat = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
@@ -136,16 +155,16 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
         near = ((F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent) & (most * (100 + percent) >= both * percent)
                 & (F.col("component") != F.col("p.component"))
                 & F.coalesce(F.abs(F.col("far") - F.col("p.far")) <= 1 - percent / 100 + 1e-9, F.lit(True)))
-        pairs = (members.join(chosen, "token").where(near)
-                 .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
-        side = lambda c: whole.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - shared
-        compared = saved(pairs.join(side("a"), "a").join(side("b"), "b").select(
-            "a", "b", (1 - shared / union).alias("d"), (shared * 100 >= union * percent).alias("linked")))
+        pairs = saved(members.join(chosen, "token").where(near)
+                      .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
+        side = lambda c: (whole.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
+                          .join(small_side(pairs.select(c).distinct()), c, "left_semi"))  # only sets of use are shuffled
+        both_have = F.size(F.array_intersect("set_a", "set_b"))
+        union = F.size("set_a") + F.size("set_b") - both_have
+        compared = saved(small_side(pairs).join(side("a"), "a").join(side("b"), "b").select(
+            "a", "b", (1 - both_have / union).alias("d"), (both_have * 100 >= union * percent).alias("linked")))
         found = compared.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        known = saved(components(links))
+        known = saved(components(found if known is None else found.union(known.select("component", "node"))))
 
         rest = members.join(chosen.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if pivots == 1:  # how far each member is from its region's first pivot, where that was measured
@@ -176,7 +195,7 @@ def mark_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             batch, out = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"]), []
             for _, data, offsets in parts(batch, "text"):
                 out += [(len(s), _node(s) if len(s) else None) for s in shingle_sets(data, offsets, width)]
-            yield pd.DataFrame(out, columns=["n", "node"]).astype({"n": "int64", "node": "Int64"})
+            yield pd.DataFrame({"n": pd.array([n for n, _ in out], "int64"), "node": pd.array([x for _, x in out], "Int64")})
 
     groups = find_groups(docs, text_column, width, percent)
     rows = packed(docs, id=F.col(f"`{id_column}`"), m=F.pandas_udf(measure, "n long, node long")(whole_text(text_column)))

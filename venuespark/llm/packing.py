@@ -23,7 +23,7 @@ from venuespark.llm.common import saved
 
 CAPACITY = 1024
 END_TOKEN = 2
-_CACHE_ENTRIES = 200_000
+_CACHE_ENTRIES = 100_000
 _TOKENIZERS: dict = {}
 
 

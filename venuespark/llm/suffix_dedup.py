@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import _BYTE, _POWERS, parts, span_hashes
-from venuespark.llm.common import add_columns, packed, saved, small_side, text_key, whole_text
+from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_side, text_key, whole_text
 
 LENGTH = 200
 FILTER_BITS = 2**28
@@ -214,22 +214,17 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
         for batch in batches:
             for _, data, offsets in parts(batch, "text"):
                 cells, n = np.unique(_segments(data, offsets, length)[0] % np.uint64(FILTER_BITS), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64) + 1), pa.array(n)], ["cell", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(n)], ["cell", "n"])
 
-    often = (texts.select("text").mapInArrow(hashes, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-             .groupBy(F.expr("bitmap_bucket_number(cell)").alias("bucket"))
-             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(cell))").alias("bits")))
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)  # of fixed size, whatever the input
-    for r in often.toLocalIterator():
-        bitmap[(r["bucket"] - 1) * 4096:r["bucket"] * 4096] = np.frombuffer(r["bits"], np.uint8)
-    repeated = spark.sparkContext.broadcast(bitmap)
+    counted = texts.select("text").mapInArrow(hashes, "cell long, n long")
+    repeated = spark.sparkContext.broadcast(repeated_bits(counted, FILTER_BITS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in parts(batch, "text"):
                 _, row, start, windows, least = _segments(data, offsets, length)
                 cell = (least % np.uint64(FILTER_BITS)).astype(np.int64)
-                use = np.flatnonzero(repeated.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1)
+                use = np.flatnonzero(has_bit(repeated.value, cell))
                 found = [data[start[i]:start[i] + windows[i] + length - 1].tobytes() for i in use]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("key").take(pa.array(row[use])), pa.array(start[use] - offsets[row[use]]), pa.array(windows[use]),
