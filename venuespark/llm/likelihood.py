@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import LOWER, NOT_SPACE, parts, span_hashes, word_spans
-from venuespark.llm.common import add_columns, packed, whole_text
+from venuespark.llm.common import add_columns, packed, saved, whole_text
 
 BLOCK = 32
 VOCABULARY = BLOCK * BLOCK
@@ -116,7 +116,7 @@ def train(docs: DataFrame, text_column: str = "text") -> tuple[np.ndarray, Netwo
                 words, n = np.unique(_words(data, offsets)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = saved(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).toPandas()
     vocabulary = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(vocabulary)
