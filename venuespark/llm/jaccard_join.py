@@ -142,7 +142,10 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
     wanted = saved(members.select("node").distinct())
     whole = _sets(text, width, lambda rows, sets: pa.RecordBatch.from_arrays(
         [pa.array([_node(s) for s in sets], pa.int64()), _lists(sets)], ["node", "shingles"]), "node long, shingles array<long>")
-    whole = saved(whole.join(small_side(wanted), "node", "left_semi").dropDuplicates(["node"]))
+    whole = saved(whole.join(small_side(wanted), "node", "left_semi"))
+    # Of two sets' common shingles, all but those past the end of one set's regions lie in regions of both.
+    past = F.ceil(F.first("n") * percent / 100) - 1
+    near_by = saved(members.groupBy("node").agg(F.collect_set("token").alias("tokens"), F.first("n").alias("n"), past.alias("past")))
 
     known, pivots = None, 1
     members = members.withColumn("component", F.col("node")).withColumn("far", F.lit(None).cast("double"))
@@ -157,8 +160,12 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
                 & F.coalesce(F.abs(F.col("far") - F.col("p.far")) <= 1 - percent / 100 + 1e-9, F.lit(True)))
         pairs = saved(members.join(chosen, "token").where(near)
                       .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
+        known_of = lambda c: near_by.select(F.col("node").alias(c), F.struct("tokens", "n", "past").alias(f"of_{c}"))
+        at_most = F.size(F.array_intersect("of_a.tokens", "of_b.tokens")) + F.greatest("of_a.past", "of_b.past")
+        pairs = saved(pairs.join(known_of("a"), "a").join(known_of("b"), "b")
+                      .where(at_most * (100 + percent) >= (F.col("of_a.n") + F.col("of_b.n")) * percent).select("a", "b"))
         side = lambda c: (whole.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
-                          .join(small_side(pairs.select(c).distinct()), c, "left_semi"))  # only sets of use are shuffled
+                          .join(small_side(pairs.select(c).distinct()), c, "left_semi").dropDuplicates([c]))
         both_have = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - both_have
         compared = saved(small_side(pairs).join(side("a"), "a").join(side("b"), "b").select(
