@@ -28,9 +28,9 @@ def test_clean_text_replaces_commas_and_drops_quotes(spark):
 
 def test_parse_decimal_accepts_only_finite_numbers(spark):
     df = spark.createDataFrame([(" 205000.5",), ("0",), ("",), (None,), ("NaN",), ("좌표정보(X)",),
-                                ("127.0000000001",), ("Infinity",)], "a string")
+                                ("127.0000000001",), ("Infinity",), ("10d",), ("0x1p3",), ("\u300010\u00a0",), ("1e400",)], "a string")
     got = [r[0] for r in df.select(T.parse_decimal("a")).collect()]
-    assert got == [205000.5, 0.0, None, None, None, None, 127.0000000001, None]
+    assert got == [205000.5, 0.0, None, None, None, None, 127.0000000001, None, None, None, 10.0, None]
 
 
 def test_strip_hyphens_keeps_leading_zeros(spark):

@@ -11,6 +11,7 @@ WHITE_SPACE_CLASS = (
     "\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TOKEN_PATTERN = f"[^{WHITE_SPACE_CLASS}]+"
 
 
@@ -41,8 +42,12 @@ def strip_hyphens(col: Column | str) -> Column:
 
 
 def parse_decimal(col: Column | str) -> Column:
-    """Trimmed text read as a finite double, or null (never an error)."""
-    value = F.trim(_c(col)).try_cast("double")
+    """Text read as a finite decimal number, white space around it aside; anything else is null (never an error).
+
+    The pattern keeps out what only Java reads as a number, such as ``10d`` or ``0x1p3``.
+    """
+    bare = F.regexp_replace(_c(col), f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$", "")
+    value = F.when(bare.rlike(DECIMAL_PATTERN), bare).try_cast("double")
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None)).otherwise(value)
 
 

@@ -44,17 +44,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     The context's checkpoint folder is used when it has one (Spark sets it
     from ``spark.checkpoint.dir`` at start-up, or the application set it).
     Only when neither is set (a single-machine run such as a test) does this
-    create a scratch folder of its own and register it with the context.
+    create a scratch folder of its own and register it with the context. On a
+    cluster that folder would be out of the executors' reach, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    path = spark.conf.get(CHECKPOINT_CONF, None) or tempfile.mkdtemp(prefix="venuespark-ckpt-")
+    path = spark.conf.get(CHECKPOINT_CONF, None)
+    if not path:
+        require_single_machine(sc.master)
+        path = tempfile.mkdtemp(prefix="venuespark-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 
 
+def require_single_machine(master: str) -> None:
+    """Raise unless driver and executors are one process, which can share a local folder."""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share; the master is {master}")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder for job output.
 

@@ -92,7 +92,7 @@ class LikesState:
         # Pairs this batch adds to the ratings: new to the stored likes and to earlier batches.
         # Stored likes are semi-joined with the (small) batch pairs, so they are scanned, not shuffled.
         pairs = likes.select("user_id", "item").distinct().checkpoint(eager=True)
-        stored = self.encoded.select("user_id", "item").join(F.broadcast(pairs), ["user_id", "item"], "left_semi")
+        stored = self.encoded.select("user_id", "item").join(pairs, ["user_id", "item"], "left_semi")
         earlier_added = _earlier(spark, self.path("added"), ADDED_SCHEMA, batch_id)
         added = (pairs.join(stored, ["user_id", "item"], "left_anti")
                  .join(earlier_added.select("user_id", "item"), ["user_id", "item"], "left_anti"))
