@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuespark.session import checkpoint_dir
+from venuespark.session import checkpoint_dir, work_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -65,7 +65,7 @@ def repeated_bits(cells: DataFrame, bits: int) -> np.ndarray:
              .groupBy(F.call_function("bitmap_bucket_number", cell).alias("page"))
              .agg(F.bitmap_construct_agg(F.call_function("bitmap_bit_position", cell)).alias("bits")))
     bitmap = np.zeros(bits // 8, np.uint8)
-    for r in pages.toLocalIterator():
+    for r in pages.collect():  # bits / 8 bytes at most; a local iterator would run a job for each partition
         bitmap[(r["page"] - 1) * 4096:r["page"] * 4096] = np.frombuffer(r["bits"], np.uint8)
     return bitmap
 
@@ -81,6 +81,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """As ``saved``, but as a Parquet table there: smaller, in few partitions, and with a size the optimizer knows.
+
+    For columns of an operator's own, as Parquet can't hold input columns whose names differ only in case.
+    """
+    path = work_path(df.sparkSession, "table")
+    df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when a count proves it small; otherwise as it is, for a shuffled join.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import LOWER, NOT_SPACE, mixed, parts, span_hashes, word_spans
-from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_side, whole_text
+from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, small_side, stored, whole_text
 
 MAX_COMMON = 1_000_000
 PIVOT_GROWTH = 32
@@ -77,17 +77,17 @@ def components(links: DataFrame) -> DataFrame:
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**40)).first())
 
-    links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     before = state(links)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = saved(large.where("a <> b"))
+        large = stored(large.where("a <> b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
-        small = saved(small.select("x.*").where("a <> b").distinct())
+        small = stored(small.select("x.*").where("a <> b").distinct())
         links, after = small, state(small)
         if after == before:
             break
@@ -135,17 +135,17 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*out), ("i8", "i8", "i4", "i4"))],
                                           ["token", "node", "n", "at"])
 
-    members = saved(_sets(text, width, regions, "token long, node long, n int, at int").distinct())
+    members = stored(_sets(text, width, regions, "token long, node long, n int, at int").distinct())
     met = members.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("token")
-    members = saved(members.join(met, "token"))
+    members = stored(members.join(met, "token"))
 
-    wanted = saved(members.select("node").distinct())
+    wanted = stored(members.select("node").distinct())
     whole = _sets(text, width, lambda rows, sets: pa.RecordBatch.from_arrays(
         [pa.array([_node(s) for s in sets], pa.int64()), _lists(sets)], ["node", "shingles"]), "node long, shingles array<long>")
-    whole = saved(whole.join(small_side(wanted), "node", "left_semi"))
+    whole = stored(whole.join(small_side(wanted), "node", "left_semi"))
     # Of two sets' common shingles, all but those past the end of one set's regions lie in regions of both.
     past = F.ceil(F.first("n") * percent / 100) - 1
-    near_by = saved(members.groupBy("node").agg(F.collect_set("token").alias("tokens"), F.first("n").alias("n"), past.alias("past")))
+    near_by = stored(members.groupBy("node").agg(F.collect_set("token").alias("tokens"), F.first("n").alias("n"), past.alias("past")))
 
     known, pivots = None, 1
     members = members.withColumn("component", F.col("node")).withColumn("far", F.lit(None).cast("double"))
@@ -158,20 +158,20 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
         near = ((F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent) & (most * (100 + percent) >= both * percent)
                 & (F.col("component") != F.col("p.component"))
                 & F.coalesce(F.abs(F.col("far") - F.col("p.far")) <= 1 - percent / 100 + 1e-9, F.lit(True)))
-        pairs = saved(members.join(chosen, "token").where(near)
+        pairs = stored(members.join(chosen, "token").where(near)
                       .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
         known_of = lambda c: near_by.select(F.col("node").alias(c), F.struct("tokens", "n", "past").alias(f"of_{c}"))
         at_most = F.size(F.array_intersect("of_a.tokens", "of_b.tokens")) + F.greatest("of_a.past", "of_b.past")
-        pairs = saved(pairs.join(known_of("a"), "a").join(known_of("b"), "b")
+        pairs = stored(pairs.join(known_of("a"), "a").join(known_of("b"), "b")
                       .where(at_most * (100 + percent) >= (F.col("of_a.n") + F.col("of_b.n")) * percent).select("a", "b"))
         side = lambda c: (whole.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
                           .join(small_side(pairs.select(c).distinct()), c, "left_semi").dropDuplicates([c]))
         both_have = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - both_have
-        compared = saved(small_side(pairs).join(side("a"), "a").join(side("b"), "b").select(
+        compared = stored(small_side(pairs).join(side("a"), "a").join(side("b"), "b").select(
             "a", "b", (1 - both_have / union).alias("d"), (both_have * 100 >= union * percent).alias("linked")))
         found = compared.where("linked").select("a", "b")
-        known = saved(components(found if known is None else found.union(known.select("component", "node"))))
+        known = stored(components(found if known is None else found.union(known.select("component", "node"))))
 
         rest = members.join(chosen.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if pivots == 1:  # how far each member is from its region's first pivot, where that was measured
@@ -180,10 +180,10 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
                     .join(ways, ["node", "pivot"], "left").withColumn("far", F.col("d")))
         rest = (rest.select("token", "node", "n", "at", "far").join(known, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-        rest = saved(rest)
+        rest = stored(rest)
         open_regions = (rest.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                         .where("x < y").select("token"))
-        members = saved(rest.join(open_regions, "token").select("token", "node", "n", "at", "component", "far"))
+        members = stored(rest.join(open_regions, "token").select("token", "node", "n", "at", "component", "far"))
         pivots *= PIVOT_GROWTH
     return known if known is not None else wanted.select("node", F.col("node").alias("component"))
 
@@ -208,7 +208,7 @@ def mark_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = packed(docs, id=F.col(f"`{id_column}`"), m=F.pandas_udf(measure, "n long, node long")(whole_text(text_column)))
     rows = rows.select("row", "id", "m.n", "m.node").join(small_side(groups), "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
-    least = saved(rows.where("node is not null").groupBy("component").agg(F.min("id").alias("least")))
+    least = stored(rows.where("node is not null").groupBy("component").agg(F.min("id").alias("least")))
     rows = rows.join(small_side(least), "component", "left")
     return add_columns(rows, "row", n_shingles=F.col("n"),
                        component_id=F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("least")))
