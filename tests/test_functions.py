@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from difflib import SequenceMatcher
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -150,3 +151,19 @@ def test_menu_name_with_nested_spans_keeps_all_text():
     page = ('<span class="_1zr5s">라떼 <span class="tag">NEW</span> 아이스</span>'
             '<div class="_1cQ4a"><div>4,500</div>원</div>')
     assert H.menu_items(page) == [{"item_index": 0, "menu_name": "라떼 NEW 아이스", "price_text": "4,500원"}]
+
+
+@pytest.mark.parametrize("rest", ["<span cla", "</di", "<!-- more", '<a href="x>y'])
+def test_menu_page_cut_inside_markup(rest):
+    # Deliberately cut-off markup, made up for the test.
+    page = '<span class="_1zr5s">a</span><div class="_1cQ4a">4,500원' + rest
+    assert H.menu_items(page) == [{"item_index": 0, "menu_name": "a", "price_text": "4,500원"}]
+
+
+def test_unclosed_and_nested_names_keep_document_order():
+    # Deliberately broken markup, made up for the test.
+    price = '<div class="_1cQ4a">1</div><div class="_1cQ4a">2</div>'
+    unclosed = '<p><span class="_1zr5s">A</p><p><span class="_1zr5s">B</span></p>' + price
+    assert [m["menu_name"] for m in H.menu_items(unclosed)] == ["A", "B"]
+    nested = '<span class="_1zr5s">A<span class="_1zr5s">B</span></span>after' + price
+    assert [m["menu_name"] for m in H.menu_items(nested)] == ["AB", "B"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from venuespark.plans import catalog, geo, prices, ratings, text
@@ -31,3 +33,14 @@ def test_native_jobs_run_no_python(spark, small_tables, job):
 def test_python_only_as_arrow_batches(spark, small_tables, job):
     plan = _plan(job(spark, small_tables))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_catalogue_jobs_read_only_the_columns_they_need(spark, small_tables):
+    def read(df) -> set[str]:
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", df._jdf.queryExecution().toString())
+        return {c.split(":")[0] for schema in schemas for c in schema.split(",")}
+
+    ids = catalog.catalog(spark, small_tables, ("venue_id",))
+    assert read(ids) == {"venue_id", "status", "category", "address"}
+    places = catalog.catalog(spark, small_tables, ("venue_id", "name", "lat", "lon"))
+    assert len(read(places)) == 7

@@ -58,8 +58,8 @@ def test_unknown_pairs_drop_out(spark, model):
     assert [(r.user_id, r.item) for r in M.score(model, pairs).collect()] == [(1000, 0)]
 
 
-@pytest.mark.parametrize("path", ["broadcast", "fetched", "fetched_narrow"])
-def test_filtered_top_k_is_exact(spark, model, planted, path):
+@pytest.mark.parametrize("block_rows", [1000, 9], ids=["one block", "many blocks"])
+def test_filtered_top_k_is_exact(spark, model, planted, block_rows):
     k = 5
     u, i = _factors(model)
     counts = {r.item: r.n_ratings for r in R.item_rating_stats(planted).collect()}
@@ -70,11 +70,7 @@ def test_filtered_top_k_is_exact(spark, model, planted, path):
     for r in planted.collect():
         rated.setdefault(r.user_id, set()).add(r.item)
     users = spark.createDataFrame([(uid,) for uid in list(u)[:30]], "user_id long")
-    if path == "broadcast":
-        got = M.recommend_top_k(model, users, planted, eligible, k).collect()
-    else:
-        fetch = 1 if path == "fetched_narrow" else None
-        got = M.recommend_top_k_fetched(model, users, planted, eligible, k, fetch=fetch).collect()
+    got = M.recommend_top_k(model, users, planted, eligible, k, block_rows).collect()
     by_user = {}
     for r in got:
         by_user.setdefault(r.user_id, []).append((r["rank"], r.item, r.score))

@@ -8,6 +8,7 @@ and inner tags are dropped from an element's text.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -23,54 +24,49 @@ MENU_SCHEMA = ArrayType(StructType([StructField("item_index", IntegerType()), St
                                      StructField("price_text", StringType())]))
 
 
-class _Capture:
-    __slots__ = ("kind", "tag", "depth", "parts")
-
-    def __init__(self, kind: str, tag: str):
-        self.kind, self.tag, self.depth, self.parts = kind, tag, 1, []
+# Elements without content, which no end tag closes.
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+CUT_MARKUP = re.compile(r"<(?:[a-zA-Z!?]|/.)", re.DOTALL)
 
 
 class _ElementTexts(HTMLParser):
-    """Collects the texts of elements matching (tag, class) selectors, in document order."""
+    """Collects the texts of elements matching (tag, class) selectors, in the order in which the elements start.
+
+    An end tag closes the nearest open element of its name with all that is still open inside it.
+    """
 
     def __init__(self, selectors: dict[str, tuple[str, str]]):
         super().__init__(convert_charrefs=True)
         self.selectors = selectors
-        self.found: dict[str, list[str]] = {k: [] for k in selectors}
-        self.open: list[_Capture] = []
+        self.found: dict[str, list[list[str]]] = {k: [] for k in selectors}
+        self.open: list[str] = []
+        self.reading: list[tuple[int, list[str]]] = []  # wanted elements still open: their depth and text
 
     def handle_starttag(self, tag, attrs):
-        for cap in self.open:
-            if cap.tag == tag:
-                cap.depth += 1
-        classes = set()
-        for key, value in attrs:
-            if key == "class" and value:
-                classes.update(value.split())
+        if tag in VOID_TAGS:
+            return
+        self.open.append(tag)
+        classes = {c for key, value in attrs if key == "class" and value for c in value.split()}
         for kind, (want_tag, want_class) in self.selectors.items():
             if tag == want_tag and want_class in classes:
-                self.open.append(_Capture(kind, tag))
+                self.found[kind].append([])
+                self.reading.append((len(self.open), self.found[kind][-1]))
 
     def handle_endtag(self, tag):
-        for cap in reversed(self.open):
-            if cap.tag == tag:
-                cap.depth -= 1
-                if cap.depth == 0:
-                    self._finish(cap)
-                break
+        if tag in self.open:
+            while self.open.pop() != tag:
+                pass
+            while self.reading and self.reading[-1][0] > len(self.open):
+                self.reading.pop()
 
     def handle_data(self, data):
-        for cap in self.open:
-            cap.parts.append(data)
-
-    def _finish(self, cap: _Capture) -> None:
-        self.open.remove(cap)
-        self.found[cap.kind].append("".join(cap.parts))
+        for _, text in self.reading:
+            text.append(data)
 
     def close(self):
+        if CUT_MARKUP.match(self.rawdata):  # the page ends inside a tag or comment, which is no text
+            self.rawdata = ""
         super().close()
-        for cap in list(self.open):
-            self._finish(cap)
 
 
 def element_texts(html: str, selectors: dict[str, tuple[str, str]]) -> dict[str, list[str]]:
@@ -78,7 +74,7 @@ def element_texts(html: str, selectors: dict[str, tuple[str, str]]) -> dict[str,
     parser = _ElementTexts(selectors)
     parser.feed(html)
     parser.close()
-    return parser.found
+    return {kind: ["".join(t) for t in texts] for kind, texts in parser.found.items()}
 
 
 def menu_items(html: str | None, name: tuple[str, str] = (NAME_TAG, NAME_CLASS),

@@ -17,11 +17,3 @@ def fence(df: DataFrame) -> DataFrame:
     cols = df.columns
     packed = F.explode(F.array(F.struct(*[F.col(f"`{c}`") for c in cols]))).alias("_row")
     return df.select(packed).select([F.col(f"_row.`{c}`").alias(c) for c in cols])
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one row more.
-
-    Used to prove a side small before broadcasting it.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows

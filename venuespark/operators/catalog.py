@@ -90,13 +90,18 @@ def ingest_registry(registry: DataFrame) -> DataFrame:
 
 
 def venue_catalog(registry: DataFrame, category: str = S.COFFEE_SHOP, status: str = S.OPEN_STATUS,
-                  provinces: Iterable[str] = S.DEFAULT_PROVINCES) -> DataFrame:
-    """The catalogue: open coffee shops of the provinces, 14 cleaned columns.
+                  provinces: Iterable[str] = S.DEFAULT_PROVINCES,
+                  columns: Sequence[str] = S.CATALOG_COLUMNS) -> DataFrame:
+    """The catalogue: open coffee shops of the provinces, cleaned, with the wanted ``columns``.
 
     Equivalent to filtering :func:`ingest_registry`'s rows, but only the needed
-    columns are read and cleaned, and only kept rows are reprojected.
+    columns are read and cleaned, and only kept rows are reprojected, if their
+    coordinates are wanted at all.
     """
-    needed = [c for c in S.REGISTRY_COLUMNS if c in set(S.CATALOG_COLUMNS) | {"x", "y"}]
+    located = "lat" in columns or "lon" in columns
+    used = {*columns, "category", "status", "address"} | ({"x", "y"} if located else set())
+    needed = [c for c in S.REGISTRY_COLUMNS if c in used]
     cleaned = clean_fields(registry.select(needed))
     kept = filter_region(filter_open(cleaned, category, status), provinces, region=None)
-    return with_wgs84(kept).select(S.CATALOG_COLUMNS)
+    kept = kept.select([c for c in needed if c in {*columns, "x", "y"}])
+    return (with_wgs84(kept) if located else kept).select(list(columns))

@@ -12,13 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.functions import similarity as SIM
-from venuespark.functions.plan import fits
 from venuespark.functions import text as T
 from venuespark.session import ship_package
 
-# Brand lists up to this many rows are broadcast for the substring test.
-BRAND_BROADCAST_LIMIT = 10_000
-
 
 def _scored_pairs(pairs: DataFrame, stored: str, query: str, threshold: float,
                   inclusive: bool) -> DataFrame:
@@ -62,22 +58,17 @@ def exclude_chains(catalog: DataFrame, brands: DataFrame, name: str = "name",
                    brand: str = "brand") -> DataFrame:
     """Rows whose ``name`` contains no brand as a substring (exact, case-sensitive).
 
-    A bounded brand list is broadcast and tested with ``contains``; a larger
-    one is matched exactly by joining each name's substrings of the brands'
-    lengths with the brands.
+    Each distinct name's substrings of the brands' lengths are joined with the brands.
     """
     b = brands.select(F.col(brand).alias("_brand")).where(F.col("_brand").isNotNull()).distinct()
-    if fits(b, BRAND_BROADCAST_LIMIT):
-        return catalog.join(F.broadcast(b), F.col(name).contains(F.col("_brand")), "left_anti")
-    lengths = b.select(F.length("_brand").alias("_len")).distinct()
-    keyed = catalog.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    subs = (keyed.select("_row", F.col(name).alias("_n")).where(F.col("_n").isNotNull())
-            .join(F.broadcast(lengths), F.length("_n") >= F.col("_len"))
-            .select("_row", F.explode(F.transform(
-                F.sequence(F.lit(1), F.length("_n") - F.col("_len") + 1),
-                lambda i: F.substring(F.col("_n"), i, F.col("_len")))).alias("_brand")))
-    hit = subs.join(b, "_brand", "left_semi").select("_row").distinct()
-    return keyed.join(hit, "_row", "left_anti").drop("_row")
+    lengths = b.agg(F.collect_set(F.length("_brand")).alias("_lengths"))  # one row
+    names = catalog.select(F.col(name).alias("_name")).where(F.col("_name").isNotNull()).distinct()
+    size = F.length("_name")
+    pieces = F.transform(F.filter("_lengths", lambda n: n <= size), lambda n: F.transform(
+        F.sequence(F.lit(1), size - n + 1), lambda i: F.substring(F.col("_name"), i, n)))
+    chains = (names.crossJoin(F.broadcast(lengths)).select("_name", F.explode(F.flatten(pieces)).alias("_brand"))
+              .join(b, "_brand", "left_semi").select("_name"))
+    return catalog.join(chains, F.col(name) == F.col("_name"), "left_anti")
 
 
 def best_match(keywords: DataFrame, listings: DataFrame, threshold: float = 50.0) -> DataFrame:

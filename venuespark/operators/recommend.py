@@ -3,10 +3,8 @@
 Models are ``pyspark.ml.recommendation.ALSModel`` fitted on encoded ratings
 ``(user_id, item, rating)``. Recommendations must skip items the user already
 rated and items with too little support, which ALS's own top-k knows nothing
-about; :func:`recommend_top_k` therefore over-fetches with
-``recommendForUserSubset`` and widens the fetch only for users left with too
-few eligible items, which keeps the result exact without ever pairing every
-user with every item in a join.
+about; :func:`recommend_top_k` therefore scores blocks of users against blocks
+of eligible items and keeps only each user's best of every block.
 """
 
 from __future__ import annotations
@@ -103,14 +101,37 @@ def select_rank(train_set: DataFrame, validation: DataFrame, ranks: Sequence[int
     return results, best, models
 
 
-# Eligible item factors up to this many bytes are broadcast to score users in place.
-ITEM_MATRIX_LIMIT_BYTES = 256 << 20
-# Scores computed per block of users inside a task (users x items floats).
-SCORE_BLOCK_CELLS = 1 << 22
+# Users or items in a block, and scores held at once while a pair of blocks is worked through.
+BLOCK_ROWS = 1 << 13
+SCORE_CELLS = 1 << 22
+
+
+def _best_of_block(k: int):
+    def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        if len(users) and len(items):
+            items = items.sort_values("venue_key", ignore_index=True)
+            places, factors = pd.Index(items["item"]), np.stack(items["features"]).astype(np.float32)
+            step = max(1, SCORE_CELLS // len(items))
+            for start in range(0, len(users), step):
+                some = users.iloc[start:start + step]
+                scores = np.stack(some["features"]).astype(np.float32) @ factors.T
+                for user, rated, row in zip(some["user_id"], some["rated"], scores):
+                    if rated is not None:
+                        at = places.get_indexer(rated)
+                        row[at[at >= 0]] = -np.inf
+                    top = np.argsort(-row, kind="stable")[:k]
+                    top = top[row[top] > -np.inf]
+                    found.append((np.full(len(top), user, np.int32), top, row[top]))
+        user, at, score = map(np.concatenate, zip(*found))
+        return pd.DataFrame({"user_id": user, "item": items["item"].to_numpy()[at],
+                             "venue_key": items["venue_key"].to_numpy()[at], "score": score})
+
+    return best
 
 
 def recommend_top_k(model: ALSModel, users: DataFrame, rated: DataFrame, eligible: DataFrame,
-                    k: int = 25, fetch: int | None = None) -> DataFrame:
+                    k: int = 25, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per user, the ``k`` best-scored eligible items the user has not rated.
 
     ``users`` has ``user_id``; ``rated`` has ``(user_id, item)``; ``eligible``
@@ -118,126 +139,35 @@ def recommend_top_k(model: ALSModel, users: DataFrame, rated: DataFrame, eligibl
     Output: user columns, ``rank``, ``item``, ``score`` and the eligible
     columns, ties broken by ``venue_key``.
 
-    When the eligible items' factors fit the broadcast bound they are sent to
-    every task, which scores its users with one matrix product per block and
-    takes the exact top k; otherwise :func:`recommend_top_k_fetched` is used.
-    """
-    n_eligible = eligible.count()
-    if n_eligible * model.rank * 4 <= ITEM_MATRIX_LIMIT_BYTES:
-        return recommend_top_k_broadcast(model, users, rated, eligible, k)
-    return recommend_top_k_fetched(model, users, rated, eligible, k, fetch)
-
-
-def recommend_top_k_broadcast(model: ALSModel, users: DataFrame, rated: DataFrame, eligible: DataFrame,
-                              k: int = 25) -> DataFrame:
-    """Exact filtered top-k with the (size-checked) eligible item factors broadcast.
-
-    Each user's distinct rated items travel with the user's factors (at most
-    one entry per item), scores come from a float32 matrix product per block
-    of users, rated items are masked, and ties are broken by ``venue_key``.
+    Users and eligible items are dealt into blocks of about ``block_rows``.
+    Each pair of blocks is one group, which yields the ``k`` best items of each
+    of its users; the best of these are the result.
     """
-    spark = users.sparkSession
-    ship_package(spark)
-    table = (eligible.select("item", "venue_key")
-             .join(model.itemFactors.select(F.col("id").alias("item"), "features"), "item")
-             .orderBy("venue_key").toPandas())
-    ids = table["item"].to_numpy(dtype=np.int64)
-    matrix = np.stack(table["features"].to_numpy()).astype(np.float32) if len(table) else \
-        np.zeros((0, model.rank), dtype=np.float32)
-    shared = spark.sparkContext.broadcast((ids, matrix))
+    ship_package(users.sparkSession)
     wanted = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    vectors = model.userFactors.select(F.col("id").alias("user_id"), "features").join(wanted, "user_id")
     # Only the requested users' ratings are gathered, one entry per distinct item.
     seen = (rated.select(F.col("user_id").cast("int"), F.col("item").cast("int"))
             .join(wanted, "user_id", "left_semi").distinct()
             .groupBy("user_id").agg(F.collect_list("item").alias("rated")))
-    block_rows = max(1, SCORE_BLOCK_CELLS // max(len(ids), 1))
-
-    def best(batches):
-        item_ids, mat = shared.value
-        index = pd.Index(item_ids)
-        for pdf in batches:
-            out_u, out_r, out_i, out_s = [], [], [], []
-            for lo in range(0, len(pdf), block_rows):
-                part = pdf.iloc[lo:lo + block_rows]
-                if not len(item_ids):
-                    break
-                scores = np.stack(part["features"].to_numpy()).astype(np.float32) @ mat.T
-                for row, (uid, done) in enumerate(zip(part["user_id"], part["rated"])):
-                    s = scores[row]
-                    if done is not None and len(done):
-                        pos = index.get_indexer(np.asarray(done, dtype=np.int64))
-                        s[pos[pos >= 0]] = -np.inf
-                    live = np.count_nonzero(s > -np.inf)
-                    kk = min(k, live)
-                    if kk == 0:
-                        continue
-                    floor = np.partition(s, len(s) - kk)[len(s) - kk]
-                    cand = np.flatnonzero((s >= floor) & (s > -np.inf))
-                    order = cand[np.lexsort((cand, -s[cand]))][:kk]
-                    out_u.extend([uid] * kk)
-                    out_r.extend(range(1, kk + 1))
-                    out_i.extend(item_ids[order].tolist())
-                    out_s.extend(s[order].tolist())
-            yield pd.DataFrame({"user_id": pd.Series(out_u, dtype="int32"), "rank": pd.Series(out_r, dtype="int32"),
-                                "item": pd.Series(out_i, dtype="int32"), "score": pd.Series(out_s, dtype="float32")})
-
-    ranked = vectors.join(seen, "user_id", "left").mapInPandas(
-        best, "user_id int, rank int, item int, score float")
-    return ranked.join(eligible, "item").join(users.withColumn("user_id", F.col("user_id").cast("int")), "user_id")
-
-
-def recommend_top_k_fetched(model: ALSModel, users: DataFrame, rated: DataFrame, eligible: DataFrame,
-                            k: int = 25, fetch: int | None = None) -> DataFrame:
-    """Per user, the ``k`` best-scored eligible items the user has not rated, by over-fetching.
-
-    ``users`` has ``user_id``; ``rated`` has ``(user_id, item)``; ``eligible``
-    has ``item`` and ``venue_key`` (and any columns to carry, such as counts).
-    Output: user columns, ``rank``, ``item``, ``score`` and the eligible
-    columns, ties broken by ``venue_key``.
-
-    ALS's own top-k is fetched with a margin. A user is settled when at least
-    ``k`` eligible unrated items score strictly above the lowest fetched score,
-    or when the fetch returned every item; unsettled users are fetched again
-    with a wider margin, up to the whole catalogue, so the result is exact.
-    """
-    n_items = model.itemFactors.count()
-    width = min(max(fetch or 4 * k, k), max(n_items, 1))
-    user_ids = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    pending = user_ids
-    settled_parts = []
-    rated_pairs = (rated.select(F.col("user_id").cast("int"), F.col("item").cast("int"))
-                   .join(user_ids, "user_id", "left_semi").distinct())
-    while True:
-        recs = model.recommendForUserSubset(pending, width)
-        flat = recs.select("user_id", F.size("recommendations").alias("_got"),
-                           F.element_at("recommendations", -1)["rating"].alias("_floor"),
-                           F.explode("recommendations").alias("_r")) \
-            .select("user_id", "_got", "_floor", F.col("_r.item").alias("item"),
-                    F.col("_r.rating").alias("score")).checkpoint(eager=True)
-        cands = (flat.join(eligible, "item")
-                 .join(rated_pairs, ["user_id", "item"], "left_anti"))
-        complete = F.col("_got") < width
-        if width >= n_items:
-            complete = F.lit(True)
-        per_user = cands.groupBy("user_id").agg(
-            F.sum(F.when(complete | (F.col("score") > F.col("_floor")), 1).otherwise(0)).alias("_sure"),
-            F.max(complete.cast("int")).alias("_complete"))
-        done = per_user.where((F.col("_sure") >= k) | (F.col("_complete") == 1)).select("user_id")
-        # Users whose fetch held no eligible item at all are settled only if the fetch was complete.
-        empty_complete = flat.where(complete).select("user_id").distinct().join(
-            per_user.select("user_id"), "user_id", "left_anti")
-        done = done.unionByName(empty_complete).distinct().checkpoint(eager=True)
-        settled_parts.append(cands.join(done, "user_id").drop("_got", "_floor"))
-        pending = pending.join(done, "user_id", "left_anti").checkpoint(eager=True)
-        if width >= n_items or pending.isEmpty():
-            break
-        width = min(width * 4, n_items)
-    allc = settled_parts[0]
-    for part in settled_parts[1:]:
-        allc = allc.unionByName(part)
-    ranked = R.top_k(allc, [F.col("score").desc(), F.col("venue_key").asc()], k, "rank", per=["user_id"])
-    return ranked.join(users.withColumn("user_id", F.col("user_id").cast("int")), "user_id")
+    vectors = (model.userFactors.select(F.col("id").alias("user_id"), "features")
+               .join(wanted, "user_id").join(seen, "user_id", "left"))
+    items = (eligible.select(F.col("item").cast("int").alias("item"), "venue_key")
+             .join(model.itemFactors.select(F.col("id").alias("item"), "features"), "item"))
+    n_users, n_items = (max(1, -(-df.count() // block_rows)) for df in (wanted, model.itemFactors))
+
+    def own(key: str, n: int):
+        return F.pmod(F.hash(key), F.lit(n))
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    vectors = vectors.withColumn("user_block", own("user_id", n_users)).withColumn("item_block", every(n_items))
+    items = items.withColumn("item_block", own("item", n_items)).withColumn("user_block", every(n_users))
+    best = (vectors.groupBy("user_block", "item_block").cogroup(items.groupBy("user_block", "item_block"))
+            .applyInPandas(_best_of_block(k), "user_id int, item int, venue_key string, score float"))
+    ranked = R.top_k(best, [F.col("score").desc(), F.col("venue_key").asc()], k, "rank", per=["user_id"])
+    return (ranked.drop("venue_key").join(eligible, "item")
+            .join(users.withColumn("user_id", F.col("user_id").cast("int")), "user_id"))
 
 
 def save_model(model: ALSModel, items: DataFrame, path: str, params: AlsParams | None = None,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ CATALOG_SCHEMA = ("venue_id string, status_code string, status string, phone str
                   "address string, road_address string, name string, modified_at string, category string, "
                   "lat double, lon double, facility_size string, homepage string")
 INGESTED_SCHEMA = ", ".join(f"{c} {'double' if c in ('lat', 'lon') else 'string'}" for c in S.INGESTED_COLUMNS)
+LIKED_VENUE_COLUMNS = ("venue_id", "name", "address", "phone", "lat", "lon")
 LIKED_VENUES_SCHEMA = ("request_id bigint, venue_id string, name string, address string, phone string, "
                        "lat double, lon double")
 
@@ -32,9 +35,9 @@ def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "registry")
 
 
-def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The venue catalogue built from the stored registry."""
-    return C.venue_catalog(registry(spark, tables_dir))
+def catalog(spark: SparkSession, tables_dir: str, columns: Sequence[str] = S.CATALOG_COLUMNS) -> DataFrame:
+    """The venue catalogue built from the stored registry, with the wanted ``columns``."""
+    return C.venue_catalog(registry(spark, tables_dir), columns=columns)
 
 
 def open_coffee_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def write_catalog_csv(spark: SparkSession, tables_dir: str, out_path: str) -> Da
 def liked_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each like request, the catalogue rows of the venues its body lists."""
     requests = read_table(spark, tables_dir, "like_requests")
-    return R.lookup_venues(requests, catalog(spark, tables_dir))
+    return R.lookup_venues(requests, catalog(spark, tables_dir, LIKED_VENUE_COLUMNS))
 
 
 def export_liked_venues(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def pair_walking_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearby_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each query point, catalogue venues strictly under 2 km, with the distance."""
     points = read_table(spark, tables_dir, "query_points").select("point_id", "lat", "lon")
-    venues = catalog(spark, tables_dir).select("venue_id", "name", "lat", "lon")
+    venues = catalog(spark, tables_dir, ("venue_id", "name", "lat", "lon"))
     return geo.nearby(venues, points).select("point_id", "venue_id", "name", "distance_km")
 
 

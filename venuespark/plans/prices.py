@@ -19,28 +19,28 @@ def parsed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def independent_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue venues whose name contains no chain brand."""
-    return matching.exclude_chains(catalog(spark, tables_dir), read_table(spark, tables_dir, "chains")) \
+    return matching.exclude_chains(catalog(spark, tables_dir, ("venue_id", "name")), read_table(spark, tables_dir, "chains")) \
         .select("venue_id", "name")
 
 
 def venue_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each catalogue venue's search keyword."""
-    return matching.search_keyword(catalog(spark, tables_dir))
+    return matching.search_keyword(catalog(spark, tables_dir, ("venue_id", "name", "address")))
 
 
 def unpriced_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue venues with no stored price row."""
-    return prices.pending_venues(catalog(spark, tables_dir), read_table(spark, tables_dir, "price_rows"))
+    return prices.pending_venues(catalog(spark, tables_dir, ("venue_id",)), read_table(spark, tables_dir, "price_rows"))
 
 
 def catalog_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored menu rows of every catalogue venue, at most 100 each."""
-    return prices.lookup_prices(read_table(spark, tables_dir, "price_rows"), catalog(spark, tables_dir))
+    return prices.lookup_prices(read_table(spark, tables_dir, "price_rows"), catalog(spark, tables_dir, ("venue_id",)))
 
 
 def listing_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each venue's best-matching search listing, when one scores at least 50."""
-    keywords = matching.search_keyword(catalog(spark, tables_dir))
+    keywords = matching.search_keyword(catalog(spark, tables_dir, ("venue_id", "name", "address")))
     return matching.best_match(keywords, read_table(spark, tables_dir, "listings"))
 
 
@@ -52,7 +52,7 @@ def page_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_price_rows(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Price pending independent venues from their matched pages and append them to a price table."""
     return prices.build_price_table(
-        spark, catalog(spark, tables_dir), read_table(spark, tables_dir, "price_rows"),
+        spark, catalog(spark, tables_dir, ("venue_id", "name", "address")), read_table(spark, tables_dir, "price_rows"),
         read_table(spark, tables_dir, "chains"), read_table(spark, tables_dir, "listings"),
         read_table(spark, tables_dir, "menu_pages"), table_path or work_path(spark, "price_table"))
 
@@ -84,7 +84,7 @@ PRICE_ROWS_TWICE_SQL = ("SELECT venue_id, menu_name, price_text FROM price_rows
 
 def venue_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per catalogue venue with stored prices: item count, priced count, min, max and mean price."""
-    ids = catalog(spark, tables_dir).select("venue_id").distinct()
+    ids = catalog(spark, tables_dir, ("venue_id",)).distinct()
     parsed = prices.parse_prices(read_table(spark, tables_dir, "price_rows")).join(ids, "venue_id", "left_semi")
     return parsed.groupBy("venue_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.count("price").alias("n_priced"),

@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuespark.operators import ratings as R
-from venuespark.functions.plan import fits
 from venuespark.plans import sql_fragments as Q
 from venuespark.plans.catalog import catalog
 from venuespark.session import work_path
 from venuespark.sources.tables import read_if_exists, read_table
 
-# Target user lists up to this size are broadcast when paired with items.
-TARGET_BROADCAST_LIMIT = 100_000
 
 
 @dataclass
 class Encoded:
-    """The catalogue, its item dictionary and the encoded stored likes."""
+    """Catalogue ids and names, the item dictionary and the encoded stored likes."""
 
     catalog: DataFrame
     items: DataFrame
@@ -28,7 +25,7 @@ class Encoded:
 
 
 def encoded_likes(spark: SparkSession, tables_dir: str) -> Encoded:
-    cat = catalog(spark, tables_dir)
+    cat = catalog(spark, tables_dir, ("venue_id", "name"))
     items = R.item_index(cat)
     parsed = R.parse_ratings(read_table(spark, tables_dir, "ratings"))
     return Encoded(cat, items, R.encode_ratings(parsed, items))
@@ -46,12 +43,12 @@ def liked_venue_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_and_venue_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users of the likes and distinct venue keys of the catalogue."""
-    return R.distinct_keys(catalog(spark, tables_dir), read_table(spark, tables_dir, "ratings"))
+    return R.distinct_keys(catalog(spark, tables_dir, ("venue_id",)), read_table(spark, tables_dir, "ratings"))
 
 
 def key_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense numberings of catalogue venue keys (kind item) and of like users (kind user)."""
-    items = R.item_index(catalog(spark, tables_dir)).select(
+    items = R.item_index(catalog(spark, tables_dir, ("venue_id",))).select(
         F.lit("item").alias("kind"), F.col("venue_key").alias("key"), F.col("item").cast("bigint").alias("idx"))
     users = R.user_index(read_table(spark, tables_dir, "ratings")).select(
         F.lit("user").alias("kind"), F.col("user_id").cast("string").alias("key"), "idx")
@@ -107,7 +104,7 @@ def rating_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def simulated_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-in likes of users 1..500 for catalogue venues, each pair kept with probability 0.2."""
-    return R.sample_interactions(catalog(spark, tables_dir)).select("venue_id", "user_id", "rating")
+    return R.sample_interactions(catalog(spark, tables_dir, ("venue_id",))).select("venue_id", "user_id", "rating")
 
 
 def users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,32 +144,35 @@ def all_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.append_ratings(parsed_ratings(spark, tables_dir), requests, users(spark, tables_dir))
 
 
-def unrated_for_recent_senders(spark: SparkSession, tables_dir: str, e: Encoded | None = None) -> DataFrame:
-    """For senders of the last hour, every rated item they have not rated themselves.
+def _unrated(spark: SparkSession, tables_dir: str, e: Encoded, items: DataFrame) -> DataFrame:
+    """Senders of the last hour paired with those ``items`` that they have not rated themselves.
 
-    The result is by definition the senders paired with the rated items, minus
-    their own ratings; the (bounded) sender list is broadcast to the items.
+    Every sender meets every item, so items are dealt into parts and senders go
+    to each part: an ordinary join, evenly spread whatever the two sizes are.
     """
-    e = e or encoded_likes(spark, tables_dir)
     requests = read_table(spark, tables_dir, "like_requests")
     targets = R.recent_senders(requests).join(users(spark, tables_dir), "external_id").select(
         "external_id", "user_id")
-    rated_items = e.encoded.select("item").distinct()
-    side = F.broadcast(targets) if fits(targets, TARGET_BROADCAST_LIMIT) else targets
-    pairs = rated_items.crossJoin(side)
+    parts = spark.sparkContext.defaultParallelism
+    dealt = items.withColumn("part", F.pmod(F.hash("item"), F.lit(parts)))
+    pairs = dealt.join(targets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), "part").drop("part")
     # Only the targets' own likes matter; gather them before deduplicating.
-    own = e.encoded.select("user_id", "item").join(side.select("user_id"), "user_id", "left_semi").distinct()
-    return pairs.join(own, ["user_id", "item"], "left_anti").select("external_id", "user_id", "item")
+    own = e.encoded.select("user_id", "item").join(targets.select("user_id"), "user_id", "left_semi").distinct()
+    return pairs.join(own, ["user_id", "item"], "left_anti")
+
+
+def unrated_for_recent_senders(spark: SparkSession, tables_dir: str, e: Encoded | None = None) -> DataFrame:
+    """For senders of the last hour, every rated item they have not rated themselves."""
+    e = e or encoded_likes(spark, tables_dir)
+    return _unrated(spark, tables_dir, e, e.encoded.select("item").distinct()).select("external_id", "user_id", "item")
 
 
 def supported_candidates(spark: SparkSession, tables_dir: str, min_count: int = 25,
                          e: Encoded | None = None) -> DataFrame:
     """Unrated candidates of recent senders whose item has at least ``min_count`` likes."""
     e = e or encoded_likes(spark, tables_dir)
-    stats = R.item_rating_stats(e.encoded).select("item", "n_ratings")
-    cands = unrated_for_recent_senders(spark, tables_dir, e)
-    return cands.join(stats, "item").where(F.col("n_ratings") >= min_count).select(
-        "external_id", "user_id", "item", "n_ratings")
+    supported = R.item_rating_stats(e.encoded).select("item", "n_ratings").where(F.col("n_ratings") >= min_count)
+    return _unrated(spark, tables_dir, e, supported).select("external_id", "user_id", "item", "n_ratings")
 
 
 # Reference SQL (DuckDB, stored tables as views) for the jobs above.

@@ -19,7 +19,7 @@ def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each name query, catalogue venues of its province whose name scores above 40."""
-    return matching.fuzzy_search(catalog(spark, tables_dir), read_table(spark, tables_dir, "name_queries"))
+    return matching.fuzzy_search(catalog(spark, tables_dir, ("venue_id", "name", "address")), read_table(spark, tables_dir, "name_queries"))
 
 
 def capped_name_search(spark: SparkSession, tables_dir: str, cap: int = 100_000) -> DataFrame:
