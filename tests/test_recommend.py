@@ -58,7 +58,7 @@ def test_unknown_pairs_drop_out(spark, model):
     assert [(r.user_id, r.item) for r in M.score(model, pairs).collect()] == [(1000, 0)]
 
 
-@pytest.mark.parametrize("block_rows", [1000, 9], ids=["one block", "many blocks"])
+@pytest.mark.parametrize("block_rows", [1000, 9], ids=["one item block", "many item blocks"])
 def test_filtered_top_k_is_exact(spark, model, planted, block_rows):
     k = 5
     u, i = _factors(model)

@@ -116,12 +116,15 @@ def _best_of_block(k: int):
             for start in range(0, len(users), step):
                 some = users.iloc[start:start + step]
                 scores = np.stack(some["features"]).astype(np.float32) @ factors.T
-                for user, rated, row in zip(some["user_id"], some["rated"], scores):
+                for rated, row in zip(some["rated"], scores):
                     if rated is not None:
                         at = places.get_indexer(rated)
                         row[at[at >= 0]] = -np.inf
-                    top = np.argsort(-row, kind="stable")[:k]
-                    top = top[row[top] > -np.inf]
+                last = max(0, len(items) - k)
+                least = np.partition(scores, last, axis=1)[:, last]
+                for user, row, floor in zip(some["user_id"], scores, least):
+                    top = np.flatnonzero((row >= floor) & (row > -np.inf))
+                    top = top[np.argsort(-row[top], kind="stable")][:k]
                     found.append((np.full(len(top), user, np.int32), top, row[top]))
         user, at, score = map(np.concatenate, zip(*found))
         return pd.DataFrame({"user_id": user, "item": items["item"].to_numpy()[at],
@@ -139,7 +142,8 @@ def recommend_top_k(model: ALSModel, users: DataFrame, rated: DataFrame, eligibl
     Output: user columns, ``rank``, ``item``, ``score`` and the eligible
     columns, ties broken by ``venue_key``.
 
-    Users and eligible items are dealt into blocks of about ``block_rows``.
+    Users and eligible items are dealt into blocks of at most about ``block_rows``,
+    users into enough of them to keep every core busy.
     Each pair of blocks is one group, which yields the ``k`` best items of each
     of its users; the best of these are the result.
     """
@@ -153,7 +157,8 @@ def recommend_top_k(model: ALSModel, users: DataFrame, rated: DataFrame, eligibl
                .join(wanted, "user_id").join(seen, "user_id", "left"))
     items = (eligible.select(F.col("item").cast("int").alias("item"), "venue_key")
              .join(model.itemFactors.select(F.col("id").alias("item"), "features"), "item"))
-    n_users, n_items = (max(1, -(-df.count() // block_rows)) for df in (wanted, model.itemFactors))
+    n_users = max(4 * users.sparkSession.sparkContext.defaultParallelism, -(-wanted.count() // block_rows))
+    n_items = max(1, -(-model.itemFactors.count() // block_rows))
 
     def own(key: str, n: int):
         return F.pmod(F.hash(key), F.lit(n))
