@@ -13,6 +13,8 @@ from venuespark.session import checkpoint_dir, work_path
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_ROWS = 1_000_000
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 
 def whole_text(column: str) -> Column:
@@ -33,6 +35,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def small_batches(df: DataFrame) -> None:
+    """Has the session hand texts to Python workers a few MB at a time, unless it sets a size of its own.
+
+    Spark counts rows otherwise, and ten thousand long texts take hundreds of MB outside the executor's heap.
+    """
+    conf = df.sparkSession.conf
+    if BATCH_CONF not in conf.getAll:
+        conf.set(BATCH_CONF, BATCH_BYTES)
+
+
 def text_key(text: Column) -> Column:
     """A key that equal texts share, so that work done for one text serves all its copies."""
     return F.unhex(F.sha2(text, 256))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import LOWER, NOT_SPACE, mixed, parts, span_hashes, word_spans
-from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, small_side, stored, whole_text
+from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, small_batches, small_side, stored, whole_text
 
 MAX_COMMON = 1_000_000
 PIVOT_GROWTH = 32
@@ -97,6 +97,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``node`` and ``component`` of the shingle sets that have a near duplicate; see ``mark_groups``."""
+    small_batches(docs)
     text = docs.select(whole_text(text_column).alias("text"))
 
     def repeated(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -197,6 +198,7 @@ def mark_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     null ones included, are linked with nothing. A null id counts as larger than any other. Input columns of the
     added names are replaced. Sets are told apart by a 64-bit hash.
     """
+    small_batches(docs)
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             batch, out = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"]), []

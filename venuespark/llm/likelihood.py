@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import LOWER, NOT_SPACE, parts, span_hashes, word_spans
-from venuespark.llm.common import add_columns, packed, saved, whole_text
+from venuespark.llm.common import add_columns, packed, saved, small_batches, whole_text
 
 BLOCK = 32
 VOCABULARY = BLOCK * BLOCK
@@ -108,6 +108,7 @@ def _unflat(values: np.ndarray) -> Network:
 
 def train(docs: DataFrame, text_column: str = "text") -> tuple[np.ndarray, Network]:
     """The vocabulary (sorted hashes of the most frequent words) and a network trained on every text of ``docs``."""
+    small_batches(docs)
     texts = docs.select(whole_text(text_column).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +154,7 @@ def score(docs: DataFrame, vocabulary: np.ndarray, net: Network, text_column: st
 
     Texts without words, null ones included, have 0 for both. Input columns of these names are replaced.
     """
+    small_batches(docs)
     model = docs.sparkSession.sparkContext.broadcast((vocabulary, net))
 
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

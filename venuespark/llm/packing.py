@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import parts
-from venuespark.llm.common import saved
+from venuespark.llm.common import saved, small_batches
 
 CAPACITY = 1024
 END_TOKEN = 2
@@ -69,6 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     texts are cut; the first piece takes what is left over, all others are full. ``ids_crc32`` is of the ids as
     little-endian unsigned 32-bit numbers.
     """
+    small_batches(docs)
     docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
 

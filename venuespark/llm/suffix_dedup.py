@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import _BYTE, _POWERS, parts, span_hashes
-from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_side, text_key, whole_text
+from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_batches, small_side, text_key, whole_text
 
 LENGTH = 200
 FILTER_BITS = 2**28
@@ -207,6 +207,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
     such bytes may overlap. No match spans two rows. Null counts as the empty text. All copies of a passage go, the first
     as well. Input columns of the added names are replaced.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     texts = docs.select(text_key(whole_text(text_column)).alias("key"), whole_text(text_column).alias("text"))
 

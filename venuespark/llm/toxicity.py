@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import ALPHANUMERIC, LOWER, parts, span_hashes, word_spans
-from venuespark.llm.common import add_columns, packed, whole_text
+from venuespark.llm.common import add_columns, packed, small_batches, whole_text
 
 # Common English insults.
 INSULTS = ("disgusting dumb filthy garbage hate idiot imbecile jerk kill loser moron pathetic pig scum shut stupid "
@@ -137,6 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     The label model sees the votes on all texts. The linear classifier is fitted on at most about ``max_rows`` labelled
     texts, taken by a hash of their id. Without any toxic or clean label it rests on the general word list alone.
     """
+    small_batches(docs)
     labels = labels.where("label is not null").groupBy(F.col(f"`{id_column}`").alias("id")).agg(F.max("label").alias("label"))
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), whole_text(text_column).alias("text"))
     labelled = texts.join(labels, "id").select("id", "text", F.col("label").cast("double").alias("label"))
@@ -200,6 +201,7 @@ def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame
 
     An input column named ``toxicity`` is replaced.
     """
+    small_batches(docs)
     rows = packed(docs, text=whole_text(text_column))
     weights, intercept = docs.sparkSession.sparkContext.broadcast(model.weights), model.intercept
 
