@@ -10,6 +10,7 @@ of eligible items and keeps only each user's best of every block.
 from __future__ import annotations
 
 import json
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from venuespark.operators import ratings as R
 from venuespark.session import checkpoint_dir, ship_package
+from venuespark.sources.tables import read_if_exists
 
 
 @dataclass(frozen=True)
@@ -196,6 +198,22 @@ def load_model(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame]:
     return ALSModel.load(f"{path}/model"), spark.read.parquet(f"{path}/items")
 
 
+def serve_model(model: ALSModel, items: DataFrame, path: str, params: AlsParams | None = None) -> None:
+    """Save the model as a new version under ``path`` and make it the served one; earlier versions stay."""
+    spark = items.sparkSession
+    served = read_if_exists(lambda: spark.read.parquet(f"{path}/served"))
+    last = served.agg(F.max("version")).first()[0] if served is not None else 0
+    name = uuid.uuid4().hex
+    save_model(model, items, f"{path}/models/{name}", params)
+    spark.createDataFrame([(last + 1, name)], "version long, name string").coalesce(1).write.mode("append").parquet(f"{path}/served")
+
+
+def load_served_model(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame]:
+    """The model that :func:`serve_model` saved last under ``path``, and its item dictionary."""
+    last = spark.read.parquet(f"{path}/served").orderBy(F.desc("version")).first()
+    return load_model(spark, f"{path}/models/{last['name']}")
+
+
 def supported_items(stats: DataFrame, items: DataFrame, min_count: int = 25) -> DataFrame:
     """Items with at least ``min_count`` ratings, with their key and count."""
     return (stats.where(F.col("n_ratings") >= min_count)

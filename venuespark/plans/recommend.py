@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from venuespark.operators import ratings as R
 from venuespark.operators import recommend as M
-from venuespark.plans.ratings import encoded_likes, supported_candidates
+from venuespark.plans.ratings import Encoded, encoded_likes, register_senders, supported_candidates
 from venuespark.session import work_path
-from venuespark.sources.tables import read_table
+from venuespark.sources.tables import read_if_exists, read_table
 
 SERVED = M.AlsParams()
 TUNING = replace(SERVED, max_iter=10)
@@ -23,17 +23,24 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _write_ratings(encoded: DataFrame, e: Encoded, out_dir: str, mode: str) -> None:
+    """Store ratings by venue key, as item numbers shift when the catalogue changes."""
+    (encoded.join(e.items, "item").select("user_id", "venue_key", "rating")
+     .write.mode(mode).parquet(f"{out_dir}/ratings"))
+
+
 def train_recommender(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number venues, encode likes, compute item statistics, fit and save the served model.
 
+    ``out_dir`` must hold no recommender yet; ``refresh_with_new_likes`` and
+    ``recommendations_for_senders`` carry on from what this job stores there.
     Returns one row per item: ``(venue_key, item, n_ratings, mean_rating)``.
     """
     out_dir = out_dir or work_path(spark, "recommender")
     e = encoded_likes(spark, tables_dir)
     encoded = _stable(e.encoded)
-    encoded.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
-    model = M.train(encoded, SERVED)
-    M.save_model(model, e.items, out_dir, SERVED)
+    _write_ratings(encoded, e, out_dir, "errorifexists")
+    M.serve_model(M.train(encoded, SERVED), e.items, out_dir, SERVED)
     stats = R.item_rating_stats(encoded)
     return (e.items.join(stats, "item", "left")
             .select("venue_key", "item", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "mean_rating"))
@@ -119,30 +126,34 @@ def saved_and_loaded_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.join(b, ["user_id", "item"]).select("user_id", "item", "score_saved", "score_loaded")
 
 
-def _with_request_likes(spark: SparkSession, tables_dir: str):
-    """Encoded likes plus new request likes (once per sender and item, unseen pairs only)."""
+def _add_request_likes(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[Encoded, DataFrame, DataFrame]:
+    """Bring the registry and ratings stored in ``out_dir`` up to date with the like requests.
+
+    An empty ``out_dir`` starts from the stored tables. New senders and new likes (once per sender
+    and item, unseen pairs only) are appended. Returns the catalogue side, the users and all ratings.
+    """
     e = encoded_likes(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "like_requests")
-    users = R.register_users(read_table(spark, tables_dir, "user_registry"),
-                             read_table(spark, tables_dir, "ratings"), requests)
-    users = users.checkpoint(eager=True)
-    fresh = R.new_likes(requests, users, e.items, e.encoded)
-    combined = _stable(e.encoded.unionByName(fresh.select("user_id", "item", "rating")))
-    return e, requests, users, fresh, combined
+    users = register_senders(spark, tables_dir, f"{out_dir}/user_registry")
+    stored = read_if_exists(lambda: spark.read.parquet(f"{out_dir}/ratings"))
+    if stored is None:
+        known = _stable(e.encoded)
+        _write_ratings(known, e, out_dir, "errorifexists")
+    else:
+        known = _stable(stored.join(e.items, "venue_key").select("user_id", "item", "rating"))
+    fresh = _stable(R.new_likes(read_table(spark, tables_dir, "like_requests"), users, e.items, known))
+    _write_ratings(fresh, e, out_dir, "append")
+    return e, users, known.unionByName(fresh.select("user_id", "item", "rating"))
 
 
 def refresh_with_new_likes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append request likes to the stored likes, recompute item statistics and retrain.
 
-    The new likes are appended to the stored ratings table and the retrained
-    model replaces the served one under ``out_dir``.
+    The new likes are appended to the ratings stored in ``out_dir`` and the
+    retrained model is served from then on. Running it again adds nothing twice.
     """
     out_dir = out_dir or work_path(spark, "refreshed_recommender")
-    e, _, _, fresh, combined = _with_request_likes(spark, tables_dir)
-    e.encoded.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
-    fresh.select("user_id", "item", "rating").write.mode("append").parquet(f"{out_dir}/ratings")
-    model = M.train(combined, SERVED)
-    M.save_model(model, e.items, out_dir, SERVED)
+    e, _, combined = _add_request_likes(spark, tables_dir, out_dir)
+    M.serve_model(M.train(combined, SERVED), e.items, out_dir, SERVED)
     stats = R.item_rating_stats(combined)
     return stats.join(e.items, "item").select("item", "venue_key", "n_ratings", "mean_rating")
 
@@ -156,12 +167,10 @@ def recommendations_for_senders(spark: SparkSession, tables_dir: str, k: int = 2
     and the new likes to the stored ratings under ``out_dir``.
     """
     out_dir = out_dir or work_path(spark, "recommend")
-    e, requests, users, fresh, combined = _with_request_likes(spark, tables_dir)
-    read_table(spark, tables_dir, "user_registry").write.mode("errorifexists").parquet(f"{out_dir}/user_registry")
-    users.where("is_new").select("external_id", "user_id").write.mode("append").parquet(f"{out_dir}/user_registry")
-    e.encoded.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
-    fresh.select("user_id", "item", "rating").write.mode("append").parquet(f"{out_dir}/ratings")
+    e, users, combined = _add_request_likes(spark, tables_dir, out_dir)
+    requests = read_table(spark, tables_dir, "like_requests")
     model = M.train(combined, SERVED)
+    M.serve_model(model, e.items, out_dir, SERVED)
     stats = R.item_rating_stats(combined)
     eligible = M.supported_items(stats, e.items, min_count)
     senders = (R.request_likes(requests, users, e.items).select("external_id", "user_id").distinct())

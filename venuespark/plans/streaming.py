@@ -22,7 +22,8 @@ def likes_from_stream(spark: SparkSession, tables_dir: str, state_dir: str | Non
     state = LikesState(state_dir or work_path(spark, "likes_state"), e.items,
                        read_table(spark, tables_dir, "user_registry"), read_table(spark, tables_dir, "ratings"),
                        e.encoded.checkpoint(eager=True), retrain=retrain)
-    query = start_likes_stream(spark, tables_dir, state, checkpoint or work_path(spark, "likes_checkpoint"),
-                               file_glob="like_requests.parquet")
+    # The stream's reader takes a table that is one file only through a pattern; a folder of files matches it as well.
+    table = f"{tables_dir.rstrip('/')}/like_requests.parque[t]"
+    query = start_likes_stream(spark, table, state, checkpoint or work_path(spark, "likes_checkpoint"))
     query.awaitTermination()
     return state.final_likes(spark, e.catalog)

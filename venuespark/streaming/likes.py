@@ -13,7 +13,8 @@ Everything a batch writes lives under ``state_dir/<table>/batch=<id>`` and is
 derived only from the inputs and from *earlier* batches, and each batch folder
 is overwritten as a whole. A batch that is replayed after a failure therefore
 rewrites exactly what it wrote before, and a restarted query resumes from its
-checkpoint, so restarts and replays leave the same final state.
+checkpoint, so restarts and replays leave the same final state. Venues are kept by
+their key, as item numbers shift when the catalogue gains or loses a venue.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ REQUEST_SCHEMA = "request_id bigint, external_id string, body string, received_a
 USERS_SCHEMA = "external_id string, user_id bigint, batch bigint"
 LIKES_SCHEMA = "external_id string, user_id bigint, venue_key string, item int, batch bigint"
 SEEN_SCHEMA = "request_id bigint, batch bigint"
-ADDED_SCHEMA = "user_id bigint, item int, batch bigint"
+ADDED_SCHEMA = "user_id bigint, venue_key string, batch bigint"
 
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
@@ -91,23 +92,23 @@ class LikesState:
 
         # Pairs this batch adds to the ratings: new to the stored likes and to earlier batches.
         # Stored likes are semi-joined with the (small) batch pairs, so they are scanned, not shuffled.
-        pairs = likes.select("user_id", "item").distinct().checkpoint(eager=True)
+        pairs = likes.select("user_id", "venue_key", "item").distinct().checkpoint(eager=True)
         stored = self.encoded.select("user_id", "item").join(pairs, ["user_id", "item"], "left_semi")
         earlier_added = _earlier(spark, self.path("added"), ADDED_SCHEMA, batch_id)
-        added = (pairs.join(stored, ["user_id", "item"], "left_anti")
-                 .join(earlier_added.select("user_id", "item"), ["user_id", "item"], "left_anti"))
+        added = (pairs.join(stored, ["user_id", "item"], "left_anti").select("user_id", "venue_key")
+                 .join(earlier_added.select("user_id", "venue_key"), ["user_id", "venue_key"], "left_anti"))
         self._write(added.withColumn("batch", F.lit(batch_id)), "added", batch_id)
 
         all_added = spark.read.schema(ADDED_SCHEMA).parquet(self.path("added")).where(F.col("batch") <= batch_id)
-        delta = all_added.groupBy("item").agg(F.count(F.lit(1)).alias("n"),
-                                              (F.count(F.lit(1)) * S.LIKE_RATING).alias("total"))
-        stats = (self.base_stats(spark).unionByName(delta).groupBy("item")
+        delta = all_added.groupBy("venue_key").agg(F.count(F.lit(1)).alias("n"),
+                                                   (F.count(F.lit(1)) * S.LIKE_RATING).alias("total"))
+        stats = (self.base_stats(spark).unionByName(delta).groupBy("venue_key")
                  .agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
-                 .join(self.items, "item"))
+                 .join(self.items, "venue_key"))
         stats.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(self.path("stats"))
         if self.retrain:
             combined = self.encoded.select("user_id", "item", "rating").unionByName(
-                all_added.select("user_id", "item", F.lit(S.LIKE_RATING).alias("rating")))
+                all_added.join(self.items, "venue_key").select("user_id", "item", F.lit(S.LIKE_RATING).alias("rating")))
             model = M.train(combined, self.params)
             # Each batch's model has its own folder, which only a replay of that batch rewrites.
             M.save_model(model, self.items, self.model_path(batch_id), self.params, replace=True)
@@ -117,12 +118,12 @@ class LikesState:
         return f"{self.path('model')}/batch={batch_id}"
 
     def base_stats(self, spark: SparkSession) -> DataFrame:
-        """Per-item count and rating total of the stored likes, written once and reused."""
+        """Per-venue count and rating total of the stored likes, written once and reused."""
         path = self.path("base_stats")
         stored = read_if_exists(lambda: spark.read.text(f"{path}/_SUCCESS"))
         if stored is None:
-            R.item_rating_stats(self.encoded).select(
-                "item", F.col("n_ratings").alias("n"), (F.col("mean_rating") * F.col("n_ratings")).alias("total")
+            R.item_rating_stats(self.encoded).join(self.items, "item").select(
+                "venue_key", F.col("n_ratings").alias("n"), (F.col("mean_rating") * F.col("n_ratings")).alias("total")
             ).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
