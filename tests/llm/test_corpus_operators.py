@@ -73,8 +73,8 @@ def test_packed_tokens(docs, no_docs, texts):
     assert packing.pack(packing.token_pieces(no_docs, path)).count() == 0
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
-def test_near_duplicate_groups(docs, no_docs, texts, width, percent):
+def near_groups(texts, width, percent):
+    """For each text, its number of shingles and the first text of its group, by comparing all pairs."""
     sets = [{tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
             for w in (re.findall("[^\x20\x09-\x0D]+", t or "") for t in texts)]
     group = list(range(len(texts)))
@@ -82,11 +82,30 @@ def test_near_duplicate_groups(docs, no_docs, texts, width, percent):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= percent * len(a | b):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_near_duplicate_groups(docs, no_docs, texts, width, percent):
     got = jaccard_join.mark_groups(docs, width=width, percent=percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(texts, width, percent)
     assert jaccard_join.mark_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("width, percent, shingles", [(4, 85, 6), (5, 80, 4)])
+def test_near_duplicates_with_one_shingle_more(spark, width, percent, shingles):
+    texts = []
+    for n in range(1, shingles + 3):
+        for k in range(4):
+            words = [f"w{n}x{k}x{i}" for i in range(n + width)]
+            texts += [" ".join(words), " ".join(words[1:] if k % 2 else words[:-1])]
+    expected = near_groups(texts, width, percent)
+    assert (shingles, 8 * shingles - 8) in expected.values()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = jaccard_join.mark_groups(docs, width=width, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+
+
 def test_repeated_windows_with_disk_queues(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "QUEUE_BYTES", 200)
     rng = random.Random(1)

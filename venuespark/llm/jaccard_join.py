@@ -111,11 +111,12 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
     last = docs.sparkSession.sparkContext.broadcast(np.sort(common["token"].to_numpy(np.int64).view(np.uint64)))
 
     def nearest(s: np.ndarray) -> np.ndarray:
-        """The shingles whose regions a set belongs to, in order; none if only an equal set is near enough."""
+        """The shingles whose regions a set belongs to, in order; none if not even a set of one shingle more is near enough."""
         reach = len(s) - -(-len(s) * percent // 100) + 1
+        alone = reach == 1 and len(s) * 100 < (len(s) + 1) * percent
         hit = np.minimum(np.searchsorted(last.value, s), len(last.value) - 1)
         late = last.value[hit] == s if len(last.value) else np.zeros(len(s), bool)
-        return np.concatenate([s[~late], s[late]])[:reach if reach > 1 else 0]
+        return np.concatenate([s[~late], s[late]])[:0 if alone else reach]
 
     def cells(tokens: np.ndarray) -> np.ndarray:
         return (tokens % np.uint64(FILTER_BITS)).astype(np.int64)
