@@ -167,3 +167,17 @@ def test_likelihood_prefers_familiar_text(spark, no_docs):
     assert scored[-2] == scored[-3] == (0, 0.0)
     assert scored[5][1] / scored[5][0] > scored[-1][1] / scored[-1][0]
     assert likelihood.score(no_docs, *likelihood.train(no_docs)).count() == 0
+
+
+def test_likelihood_tells_rare_words_apart(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(rng.choices(words[:1000], k=300) + words[:1000]) for _ in range(20)]
+    texts += [" ".join(words[1000:])] + [" ".join(words[1000:1100])] * 9
+    model = likelihood.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    # Each text is one word, so all words of a class have the same surroundings; the last words are made up.
+    single = words[1000:1200] + [f"unseen{i}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(single)), "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in likelihood.score(docs, *model).collect()}
+    often, once, never = ([got[i] for i in range(a, a + 100)] for a in (0, 100, 200))
+    assert np.mean(often) > np.mean(once) + 1.5 and np.mean(once) > np.mean(never) + 1.5
