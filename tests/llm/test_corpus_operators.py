@@ -129,6 +129,25 @@ def test_repeated_passages(docs, no_docs, texts):
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_passage_of_many_texts_is_spread(spark, monkeypatch):
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, dealt, spread = some(75), [], suffix_dedup.spread
+    texts = [some(90) + passage[k % 3:] + some(90) for k in range(300)] + ["ab" * 60, "ab" * 70]
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(suffix_dedup, "spread", lambda *a: dealt.append(spread(*a)) or dealt[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    seen = Counter(t[i:i + 60] for t in texts for i in range(len(t) - 59))
+    for r in suffix_dedup.remove_repeats(docs, length=60).collect():
+        text = texts[r.doc_id]
+        gone = {j for i in range(len(text) - 59) if seen[text[i:i + 60]] > 1 for j in range(i, i + 60)}
+        assert bytes(r.kept_bytes).decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+    sizes = Counter()
+    for shard, raw in {(r.shard, bytes(r.bytes)) for r in dealt[0].collect()}:
+        sizes[shard] += len(raw)
+    assert max(sizes.values()) <= 4000
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "<p>page \r\n\r\n WARC/1.1 é</p>" * 9
     pages = [(3, "http://a.example", body), (1, None, body), (2, "u", None), (4, "u", "small"), (5, "u\r\nX: y", "small")]

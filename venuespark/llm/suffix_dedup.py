@@ -3,7 +3,8 @@
 A passage counts as repeated when ``length`` bytes of it start anywhere else too. Each window of that many bytes is known
 by its smallest n-gram hash, which equal windows share. Neighbouring windows mostly share it as well and stay together as
 one segment. A filter of fixed size tells which hashes occur once only; those segments end there. The others go to
-shards by their hash, where all places that might repeat each other meet.
+shards by their hash, where all places that might repeat each other meet. A passage that many texts hold between different
+surroundings would make its shard as large as their number; such shards are divided by more and more of the windows' bytes.
 
 A shard's segments are joined to one text whose suffixes are put in order by induced sorting: only suffixes at local
 minima are sorted, by the names of the pieces between them, and the order of all others follows from them through one
@@ -23,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuespark.llm.arrays import _BYTE, _POWERS, parts, span_hashes
-from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_batches, small_side, text_key, whole_text
+from venuespark.llm.arrays import _BYTE, _POWERS, mixed, parts, span_hashes
+from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_batches, small_side, stored, text_key, whole_text
 
 LENGTH = 200
 FILTER_BITS = 2**28
 SHARD_BYTES = 4 << 20
 QUEUE_BYTES = 256 << 20
 _STEP = 1 << 18
+SEGMENTS = "key binary, start long, windows long, shard long, bytes binary"
+SEGMENT = pa.schema([("key", pa.binary()), ("start", pa.int64()), ("windows", pa.int64()), ("shard", pa.int64()), ("bytes", pa.binary())])
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -77,6 +80,60 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return chosen, np.searchsorted(offsets, start, "right") - 1, start, stop - start, least[start]
 
 
+def _narrower(segment: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a segment divides into runs of windows with a shard of their own, and these shards.
+
+    A window's place is told by how far into it the n-gram with the smallest hash first occurs. Up to ``reach`` neighbouring
+    places share a shard, known by the bytes that windows at all of them have in common. Equal windows share it too.
+    """
+    size, at = length // 3, np.arange(len(segment) - length + 1)
+    grams = _gram_hashes(segment, size)
+    found = np.flatnonzero(grams == grams[:length - size + 1].min())
+    gram = found[np.searchsorted(found, at)]
+    place = (gram - at) // reach
+    shards = mixed(_gram_hashes(segment, length - reach + 1)[gram - place * reach] + place.astype(np.uint64))
+    start = np.flatnonzero(np.append(True, shards[1:] != shards[:-1]))
+    return start, shards[start]
+
+
+def spread(segments: DataFrame, length: int) -> DataFrame:
+    """``segments`` with those of shards beyond ``SHARD_BYTES`` divided, until a shard is small or has one window only."""
+    def divide(reach: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                out = []
+                for key, first, raw in zip(*(batch.column(c).to_pylist() for c in ("key", "start", "bytes"))):
+                    start, shards = _narrower(np.frombuffer(raw, np.uint8), length, reach)
+                    stop = np.append(start[1:], len(raw) - length + 1)
+                    out += [(key, first + a, b - a, x, raw[a:b + length - 1])
+                            for a, b, x in zip(start.tolist(), stop.tolist(), shards.view(np.int64).tolist())]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), SEGMENT.types)], schema=SEGMENT)
+        return run
+
+    done, reach = [], length - length // 3 + 1
+    while reach > 1:
+        size = F.sum(F.octet_length("bytes"))
+        large = stored(segments.groupBy("shard").agg(size.alias("size")).where(F.col("size") > SHARD_BYTES).select("shard"))
+        if large.isEmpty():
+            break
+        distinct = segments.join(small_side(large), "shard", "left_semi").select("shard", "segment", "bytes").dropDuplicates(["segment"])
+        large = stored(distinct.groupBy("shard").agg(size.alias("size"), F.count("*").alias("n"))
+                       .where((F.col("size") > SHARD_BYTES) & (F.col("n") > 1)).select("shard"))
+        if large.isEmpty():
+            break
+        done.append(segments.join(small_side(large), "shard", "left_anti"))
+        reach = (reach + 1) // 2
+        segments = stored(_named(segments.join(small_side(large), "shard", "left_semi").mapInArrow(divide(reach), SEGMENTS)))
+    for x in done:
+        segments = segments.unionByName(x)
+    return segments
+
+
+def _named(segments: DataFrame) -> DataFrame:
+    return segments.withColumn("segment", F.unhex(F.sha2("bytes", 256)))
+
+
 class _Queues:
     """Positions waiting under their first symbol, in order of arrival; those beyond a memory bound wait on disk."""
 
@@ -249,9 +306,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
         if held:
             yield settle(pd.concat(held))
 
-    segments = texts.mapInArrow(cut, "key binary, start long, windows long, shard long, bytes binary").withColumn(
-        "segment", F.unhex(F.sha2("bytes", 256)))
-    segments = saved(segments)
+    segments = spread(saved(_named(texts.mapInArrow(cut, SEGMENTS))), length)
     places = segments.select("segment", "key", "start", "windows").distinct()
     alike = places.groupBy("segment").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     ordered = (segments.select("segment", "shard", "bytes").dropDuplicates(["segment"]).repartition("shard")
