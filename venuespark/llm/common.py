@@ -93,13 +93,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, block_bytes: int | None = None) -> DataFrame:
     """As ``saved``, but as a Parquet table there: smaller, in few partitions, and with a size the optimizer knows.
 
-    For columns of an operator's own, as Parquet can't hold input columns whose names differ only in case.
+    For columns of an operator's own, as Parquet can't hold input columns whose names differ only in case. Readers take
+    up to 4096 rows of a row group at once; for rows of several MB, ``block_bytes`` keeps the row groups small.
     """
     path = work_path(df.sparkSession, "table")
-    df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).write.parquet(path)
+    writer = df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).write
+    (writer.option("parquet.block.size", block_bytes) if block_bytes else writer).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

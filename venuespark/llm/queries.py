@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.llm import decontaminate, exact_dedup, jaccard_join, licenses, likelihood, packing, secret_scan, suffix_dedup, toxicity, warc
+from venuespark.llm import (decontaminate, exact_dedup, jaccard_join, licenses, likelihood, neighbours, packing, phrases, resampling,
+                            secret_scan, suffix_dedup, toxicity, warc)
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 
@@ -115,3 +116,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_dedup.remove_repeats(docs).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest others by cosine."""
+    found = neighbours.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how much its words resemble those of the benchmark, and its place in a draw of a tenth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words go together most."""
+    found = phrases.top_phrases(phrases.mine_phrases(read_table(spark, tables_dir, "documents").select("lang", "text")))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
