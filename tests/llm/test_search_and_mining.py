@@ -81,9 +81,17 @@ TEXTS = [None, "", " ,;", "One", "one two ONE", "é ü the The", "x" * 3000, "th
     " ".join(random.Random(i).choices("the cat sat on a mat and dog ran far Away é".split(), k=i % 90)) for i in range(150)]
 
 
-@pytest.mark.parametrize("longest", [1, 3])
-def test_resampling(spark, monkeypatch, longest):
+def test_long_texts_are_hashed_in_steps(monkeypatch):
+    text = " ".join(TEXTS[100:140]).encode()
+    whole = list(resampling.feature_hashes(text, 3))
     monkeypatch.setattr(resampling, "STEP_BYTES", 50)
+    steps = list(resampling.feature_hashes(text, 3))
+    assert len(whole) == 3 and len(steps) > 30
+    assert [sum(steps[n::3], []) for n in range(3)] == whole
+
+
+@pytest.mark.parametrize("longest", [1, 3])
+def test_resampling(spark, longest):
     target = ["the dog ran", None, "a dog ran far"]
     words = lambda t: re.findall(WORD, (t or "").translate(LOWER))
     features = lambda t: [zlib.crc32(" ".join(w[i:i + n]).encode()) % 64 for w in [words(t)]
@@ -146,6 +154,15 @@ def test_phrases(spark, longest):
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_occurrences_are_stored_in_rows_that_end_with_a_gap(monkeypatch):
+    monkeypatch.setattr(phrases, "ROW_WORDS", 5)
+    runs = np.array([1, 2, 0, 3, 4, 5, 6, 7, 8, 9, 0, 1, 2, 3, 0, 1, 2, 0], np.uint64)
+    rows = phrases._run_rows(runs).column(0)
+    assert [r for row in rows.to_pylist() for r in row] == runs.tolist()
+    assert len(rows) == 3 and all(row[-1] == 0 for row in rows.to_pylist())
+    assert len(phrases._run_rows(runs[:0])) == 0
+
+
 def test_best_phrases_of_each_language(spark):
     rows = [("en", "b", 5, 9), ("en", "a", 5, 9), ("en", "é", 6, 9), ("en", "z", 1, 10), ("fr", "b", 1, 1)]
     best = phrases.top_phrases(spark.createDataFrame(rows, "lang string, phrase string, a long, score long"), 3).collect()

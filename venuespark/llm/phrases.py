@@ -28,6 +28,7 @@ BREAK = np.isin(np.arange(256), list(BREAKS))
 INSIDE = ~BREAK & ~np.isin(np.arange(256), list(b" \t"))
 FILTER_BITS = 2**27
 BLOCK_BYTES = 16 << 20
+ROW_WORDS = 1 << 14
 UNKNOWN_LANGUAGE = "und"
 
 
@@ -108,7 +109,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def word_runs(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrence relation of frequent words: column ``runs``, one row for each few MB of text."""
+    """The occurrence relation of frequent words: column ``runs``, in rows of moderate length."""
     bits = texts.sparkSession.sparkContext.broadcast(_frequent_bits(frequent, 1))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +119,7 @@ def word_runs(texts: DataFrame, frequent: DataFrame) -> DataFrame:
                 runs = np.zeros(len(ids) + int(begins.sum()), np.uint64)
                 runs[np.arange(len(ids)) + np.cumsum(begins) - 1] = ids
                 at, ids = _phrases(runs, 1)
-                yield _run_row(_joined_runs(runs, at[has_bit(bits.value, _cell(ids))], 1))
+                yield _run_rows(_joined_runs(runs, at[has_bit(bits.value, _cell(ids))], 1))
 
     return _kept(texts.mapInArrow(collect, "runs array<long>"))
 
@@ -130,7 +131,7 @@ def longer_runs(relation: DataFrame, frequent: DataFrame, length: int) -> DataFr
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _each_run(batches):
             at, ids = _phrases(runs, length)
-            yield _run_row(_joined_runs(runs, at[has_bit(bits.value, _cell(ids))], length))
+            yield _run_rows(_joined_runs(runs, at[has_bit(bits.value, _cell(ids))], length))
 
     return _kept(relation.mapInArrow(keep, "runs array<long>"))
 
@@ -150,15 +151,18 @@ def count_phrases(relation: DataFrame, length: int) -> DataFrame:
     return relation.mapInArrow(count, schema).groupBy(*_columns(length)).agg(F.sum("n").alias("n"))
 
 
-def _run_row(runs: np.ndarray) -> pa.RecordBatch:
-    column = pa.ListArray.from_arrays(pa.array([0, len(runs)], pa.int32()), pa.array(runs.view(np.int64)))
-    return pa.RecordBatch.from_arrays([column], ["runs"])
+def _run_rows(runs: np.ndarray) -> pa.RecordBatch:
+    """``runs`` in rows of about ``ROW_WORDS``, cut at gaps."""
+    gaps = np.append(np.flatnonzero(runs == 0), len(runs) - 1) + 1
+    ends = np.unique(gaps[np.searchsorted(gaps, np.arange(0, len(runs), ROW_WORDS) + 1)[1:]])
+    offsets = np.unique(np.concatenate([[0], ends, [len(runs)]])).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(runs.view(np.int64)))], ["runs"])
 
 
 def _each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows of every batch as one array: each ends with a gap, so no phrase spans two."""
     for batch in batches:
-        for row in batch.column(0):
-            yield row.values.to_numpy().view(np.uint64)
+        yield batch.column(0).flatten().to_numpy().view(np.uint64)
 
 
 def _kept(relation: DataFrame) -> DataFrame:
