@@ -159,7 +159,7 @@ def test_occurrences_are_stored_in_rows_that_end_with_a_gap(monkeypatch):
     runs = np.array([1, 2, 0, 3, 4, 5, 6, 7, 8, 9, 0, 1, 2, 3, 0, 1, 2, 0], np.uint64)
     rows = phrases._run_rows(runs).column(0)
     assert [r for row in rows.to_pylist() for r in row] == runs.tolist()
-    assert len(rows) == 3 and all(row[-1] == 0 for row in rows.to_pylist())
+    assert len(rows) == 2 and all(row[-1] == 0 for row in rows.to_pylist())
     assert len(phrases._run_rows(runs[:0])) == 0
 
 

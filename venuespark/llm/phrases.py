@@ -29,6 +29,7 @@ INSIDE = ~BREAK & ~np.isin(np.arange(256), list(b" \t"))
 FILTER_BITS = 2**27
 BLOCK_BYTES = 16 << 20
 ROW_WORDS = 1 << 14
+COUNTED_WORDS = 1 << 21
 UNKNOWN_LANGUAGE = "und"
 
 
@@ -160,9 +161,15 @@ def _run_rows(runs: np.ndarray) -> pa.RecordBatch:
 
 
 def _each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The rows of every batch as one array: each ends with a gap, so no phrase spans two."""
+    """Many rows at a time as one array of about ``COUNTED_WORDS``: each row ends with a gap, so no phrase spans two."""
+    held: list[np.ndarray] = []
     for batch in batches:
-        yield batch.column(0).flatten().to_numpy().view(np.uint64)
+        held.append(batch.column(0).flatten().to_numpy())
+        if sum(map(len, held)) >= COUNTED_WORDS:
+            yield np.concatenate(held).view(np.uint64)
+            held = []
+    if held:
+        yield np.concatenate(held).view(np.uint64)
 
 
 def _kept(relation: DataFrame) -> DataFrame:
