@@ -46,6 +46,23 @@ def lookup_prices(prices: DataFrame, catalog: DataFrame, limit: int = 100) -> Da
     return capped.select(*PRICE_COLUMNS)
 
 
+def lowest_prices(prices: DataFrame) -> DataFrame:
+    """``(venue_id, menu_name, price)``: the lowest readable price of each item that a venue sells."""
+    return (parse_prices(prices).where(F.col("price").isNotNull())
+            .groupBy("venue_id", "menu_name").agg(F.min("price").alias("price")))
+
+
+def menu_prices_nearby(near: DataFrame, prices: DataFrame) -> DataFrame:
+    """``(point_id, menu_name, n_venues, min_price, cheapest_venue_id)`` for pairs ``(point_id, venue_id)`` of nearby venues.
+
+    A venue counts once for each item, with its lowest price; on ties the smallest venue id is the cheapest.
+    """
+    cheapest = F.min(F.struct("price", "venue_id"))
+    return (near.select("point_id", "venue_id").distinct().join(lowest_prices(prices), "venue_id")
+            .groupBy("point_id", "menu_name").agg(F.count("*").alias("n_venues"), cheapest.alias("c"))
+            .select("point_id", "menu_name", "n_venues", F.col("c.price").alias("min_price"), F.col("c.venue_id").alias("cheapest_venue_id")))
+
+
 def extract_menu(pages: DataFrame) -> DataFrame:
     """``(candidate_id, fetched_at, item_index, menu_name, price_text)`` per item of each page."""
     ship_package(pages.sparkSession)

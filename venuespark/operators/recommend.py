@@ -21,6 +21,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuespark.functions.indexing import dense_index
 from venuespark.operators import ratings as R
 from venuespark.session import checkpoint_dir, ship_package
 from venuespark.sources.tables import read_if_exists
@@ -219,3 +220,34 @@ def supported_items(stats: DataFrame, items: DataFrame, min_count: int = 25) ->
     return (stats.where(F.col("n_ratings") >= min_count)
             .join(items, "item").select("item", "venue_key", "n_ratings"))
 
+
+
+def split_latest(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training reviews and each user's latest review (by time, then id), as far as training knows its user and venue."""
+    last = reviews.groupBy("user_id").agg(F.max(F.struct("reviewed_at", "review_id")).alias("last"))
+    marked = reviews.join(last, "user_id").withColumn("is_last", F.col("review_id") == F.col("last.review_id")).drop("last")
+    training, latest = marked.where(~F.col("is_last")), marked.where("is_last")
+    known = (latest.join(training.select("user_id"), "user_id", "left_semi")
+             .join(training.select("venue_id"), "venue_id", "left_semi"))
+    return training.drop("is_last"), known.drop("is_last")
+
+
+def evaluate(reviews: DataFrame, params: AlsParams = AlsParams()) -> DataFrame:
+    """One row ``(n_test, global_mean_rmse, venue_mean_rmse, model_rmse)``: errors in predicting each user's latest score.
+
+    ``reviews`` has ``review_id``, ``user_id``, ``venue_id``, ``score`` and ``reviewed_at``; null scores are ignored. The model and
+    both means see only the other reviews, and all three errors are over the same rows. Without any, they are null.
+    """
+    checkpoint_dir(reviews.sparkSession)
+    training, latest = split_latest(reviews.where(F.col("score").isNotNull()))
+    training = training.checkpoint(eager=True)
+    numbered = dense_index(training.select("venue_id").distinct(), ["venue_id"], "item")
+    means = training.groupBy("venue_id").agg(F.avg("score").alias("venue_mean"))
+    overall = training.agg(F.avg("score")).first()[0]
+    test = latest.join(numbered, "venue_id").join(means, "venue_id").withColumn("prediction", F.lit(None).cast("float"))
+    if overall is not None:
+        model = train(training.join(numbered, "venue_id").select("user_id", "item", F.col("score").alias("rating")), params)
+        test = score(model, test.drop("prediction"), "prediction")
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("score") - guess, 2)))
+    return test.agg(F.count("*").alias("n_test"), error(F.lit(overall).cast("double")).alias("global_mean_rmse"),
+                    error(F.col("venue_mean")).alias("venue_mean_rmse"), error(F.col("prediction")).alias("model_rmse"))

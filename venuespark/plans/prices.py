@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.operators import matching, prices
+from venuespark.operators import geo, matching, prices
 from venuespark.plans.catalog import catalog
+from venuespark.plans.geo import NEARBY_VENUES_SQL
 from venuespark.session import work_path
 from venuespark.sources.tables import read_table
 from venuespark.plans import sql_fragments as Q
@@ -109,3 +110,21 @@ hits AS (SELECT k.venue_id, l.candidate_id, l.position, l.title, s.score
 SELECT venue_id, candidate_id, position, title, score FROM (
   SELECT *, row_number() OVER (PARTITION BY venue_id ORDER BY score DESC, position, candidate_id, title) AS rn
   FROM hits) WHERE rn = 1"""
+
+
+def nearby_menu_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each query point, what every menu item costs within 2 km, and which venue sells it cheapest."""
+    stored = read_table(spark, tables_dir, "price_rows")
+    # Only venues with a readable price are spread to the points near them.
+    venues = catalog(spark, tables_dir, ("venue_id", "lat", "lon")).join(
+        prices.lowest_prices(stored).select("venue_id"), "venue_id", "left_semi").distinct()
+    points = read_table(spark, tables_dir, "query_points").select("point_id", "lat", "lon")
+    return prices.menu_prices_nearby(geo.nearby(venues, points), stored)
+
+
+NEARBY_MENU_PRICES_SQL = f"""
+SELECT point_id, menu_name, count(*) AS n_venues, min(price) AS min_price,
+       arg_min(venue_id, {{'price': price, 'venue_id': venue_id}}) AS cheapest_venue_id
+FROM (SELECT DISTINCT point_id, venue_id FROM ({NEARBY_VENUES_SQL})) JOIN
+     (SELECT venue_id, menu_name, min(price) AS price FROM ({PARSED_PRICES_SQL}) WHERE price IS NOT NULL GROUP BY ALL) USING (venue_id)
+GROUP BY point_id, menu_name"""

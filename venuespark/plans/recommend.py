@@ -194,3 +194,8 @@ def recommendations_for_all_users(spark: SparkSession, tables_dir: str, k: int =
     out = ranked.join(ids, "item").select(F.col("user_id").cast("bigint"), "rank", "venue_id", "score", "n_ratings")
     out.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def evaluate_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the rating model predicts each user's latest review, beside the mean of all scores and of the venue's."""
+    return M.evaluate(read_table(spark, tables_dir, "reviews"), SERVED)
