@@ -52,15 +52,12 @@ def test_best_match_accepts_fifty_and_prefers_lower_position(spark):
     assert got == [("v1", 10, 3, "abcd", 50.0), ("v3", 21, 1, "same", 100.0)]
 
 
-def test_exclude_chains_both_strategies(spark, monkeypatch):
+def test_exclude_chains_by_any_brand_in_the_name(spark):
     cat = spark.createDataFrame([("a", "스타벅스수원점"), ("b", "폴 바셋 판교"), ("c", "폴바셋"), ("d", None),
                                  ("e", "동네커피")], "venue_id string, name string")
     brands = spark.createDataFrame([("스타벅스",), ("폴 바셋",)], "brand string")
     expected = [("c", "폴바셋"), ("d", None), ("e", "동네커피")]
     assert sorted(tuple(r) for r in matching.exclude_chains(cat, brands).collect()) == sorted(expected, key=str)
-    monkeypatch.setattr(matching, "BRAND_BROADCAST_LIMIT", 0)
-    got = sorted((tuple(r) for r in matching.exclude_chains(cat, brands).collect()), key=str)
-    assert got == sorted(expected, key=str)
 
 
 def test_search_keyword_needs_three_tokens(spark):

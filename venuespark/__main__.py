@@ -2,7 +2,11 @@
 
     python -m venuespark JOB TABLES_DIR OUT_PATH [--master URL] [--checkpoint-dir DIR]
 
-``python -m venuespark --list`` prints the job names.
+``python -m venuespark --list`` prints the job names. Searches can be answered from a catalogue prepared once from an XML
+licence dump:
+
+    python -m venuespark prepare_catalog DUMP_PATH CATALOG_PATH
+    python -m venuespark answer_searches TABLES_DIR OUT_PATH --catalog CATALOG_PATH
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from venuespark.plans import catalog, geo, prices, ratings, recommend, streaming, text
+from venuespark.plans import catalog, geo, prices, ratings, recommend, searches, streaming, suggestions, text, versions
 from venuespark.session import build_session
 
 JOBS = {
@@ -59,28 +63,43 @@ JOBS = {
     "recommendations_for_senders": recommend.recommendations_for_senders,
     "recommendations_for_all_users": recommend.recommendations_for_all_users,
     "likes_from_stream": streaming.likes_from_stream,
+    "latest_venues": versions.latest_venues,
+    "catalog_changes": versions.catalog_changes,
+    "similar_venues": suggestions.similar_venues,
+    "favourites_for_newcomers": suggestions.favourites_for_newcomers,
+    "nearby_menu_prices": prices.nearby_menu_prices,
+    "evaluate_recommender": recommend.evaluate_recommender,
 }
+PREPARE, SEARCH = "prepare_catalog", "answer_searches"
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m venuespark", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS), metavar="JOB")
+    parser.add_argument("job", nargs="?", choices=sorted([*JOBS, PREPARE, SEARCH]), metavar="JOB")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("out_path", nargs="?")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job output")
+    parser.add_argument("--catalog", help=f"the prepared catalogue that {SEARCH} reads")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--replace", action="store_true", help="replace OUT_PATH if it exists")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, PREPARE, SEARCH])))
         return 0
     if not (args.job and args.tables_dir and args.out_path):
         parser.error("JOB, TABLES_DIR and OUT_PATH are required")
+    if (args.job == SEARCH) != bool(args.catalog):
+        parser.error(f"{SEARCH} needs --catalog, and no other job takes it")
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     spark = build_session(args.master, extra=extra)
+    if args.job == PREPARE:
+        catalog.prepare_catalog(spark, args.tables_dir, args.out_path)
+        return 0
     mode = "overwrite" if args.replace else "errorifexists"
-    JOBS[args.job](spark, args.tables_dir).write.mode(mode).parquet(args.out_path)
+    result = (searches.answer_searches(spark, args.tables_dir, args.catalog) if args.job == SEARCH
+              else JOBS[args.job](spark, args.tables_dir))
+    result.write.mode(mode).parquet(args.out_path)
     return 0
 
 

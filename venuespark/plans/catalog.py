@@ -139,6 +139,13 @@ LIKED_VENUES_SQL = (f"SELECT w.request_id, c.venue_id, c.name, c.address, c.phon
                     f"JOIN ({Q.CATALOG_QUERY}) c ON w.venue_id = c.venue_id")
 
 
+def _store(rows: DataFrame, out_path: str) -> DataFrame:
+    """Write a catalogue as Parquet partitioned by province; a crowded province is written by several tasks."""
+    placed = rows.withColumn("province", T.first_token("address")).hint("rebalance", "province")
+    placed.write.mode("errorifexists").partitionBy("province").parquet(out_path)
+    return read_stored_catalog(rows.sparkSession, out_path)
+
+
 def store_catalog(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Build the catalogue once and store it as Parquet partitioned by province.
 
@@ -146,9 +153,12 @@ def store_catalog(spark: SparkSession, tables_dir: str, out_path: str) -> DataFr
     WGS84 coordinates are computed once at ingestion instead of per query.
     Returns the stored table.
     """
-    cat = catalog(spark, tables_dir).withColumn("province", T.first_token("address"))
-    cat.repartition("province").write.mode("errorifexists").partitionBy("province").parquet(out_path)
-    return read_stored_catalog(spark, out_path)
+    return _store(catalog(spark, tables_dir), out_path)
+
+
+def prepare_catalog(spark: SparkSession, dump_path: str, out_path: str) -> DataFrame:
+    """From an XML licence dump to the stored catalogue that searches read. Returns the stored table."""
+    return _store(C.venue_catalog(xml_io.read_registry_xml(spark, dump_path)), out_path)
 
 
 def read_stored_catalog(spark: SparkSession, path: str, provinces: list[str] | None = None) -> DataFrame:
