@@ -167,3 +167,23 @@ def test_unclosed_and_nested_names_keep_document_order():
     assert [m["menu_name"] for m in H.menu_items(unclosed)] == ["A", "B"]
     nested = '<span class="_1zr5s">A<span class="_1zr5s">B</span></span>after' + price
     assert [m["menu_name"] for m in H.menu_items(nested)] == ["AB", "B"]
+
+
+NAME, PRICE = '<span class="_1zr5s">', '<div class="_1cQ4a">'
+
+
+def test_menu_markup_opens_and_closes_as_in_a_browser():
+    # Made-up pages with careless markup.
+    item = lambda name, price: {"menu_name": name, "price_text": price}
+    pages = {
+        f"<ul><li>{NAME}A<li>{NAME}B</span>{PRICE}1</div>{PRICE}2</div></ul>": [item("A", "1"), item("B", "2")],
+        f"{NAME}A<div>B</span>C</div></span>D{PRICE}1</div>": [item("ABC", "1")],
+        f"<ul><li>{NAME}A<ul><li>B</ul>C</span></ul>{PRICE}1": [item("ABC", "1")],
+        f"<p>{NAME}A<p>B</span></p>{PRICE}1</div>": [item("A", "1")],
+        f"{NAME}A<br/>B</br></span>{PRICE}<b>1</div>2</b>": [item("AB", "1")],
+        f"<table><tr><td>{NAME}A<td>B<tr><td>{PRICE}1<td>2</table>": [item("A", "1")],
+        f"</div></span></li>{NAME}A</ul></span>B{PRICE}1</body> 2</html>": [item("A", "1 2")],
+        f"{NAME}A<i/>B</span>{PRICE}1": [item("AB", "1")],
+    }
+    for page, items in pages.items():
+        assert H.menu_items(page) == [{"item_index": i, **x} for i, x in enumerate(items)], page

@@ -1,7 +1,8 @@
 """Lenient extraction of menu items from stored HTML pages.
 
 Pages are parsed with the standard library's tolerant HTML tokenizer inside an
-Arrow-batched pandas UDF: unclosed or cut-off markup is not an error, elements
+Arrow-batched pandas UDF, and elements are opened and closed as a browser does: a new list item ends the one before, and an end
+tag without its element is ignored. Unclosed or cut-off markup is not an error, elements
 still open at the end of the page end there, character references are decoded
 and inner tags are dropped from an element's text.
 """
@@ -25,14 +26,33 @@ MENU_SCHEMA = ArrayType(StructType([StructField("item_index", IntegerType()), St
 
 
 # Elements without content, which no end tag closes.
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+# The HTML standard's "special" elements, which the end tag of an inline element never closes.
+SPECIAL_TAGS = set("""
+    address applet area article aside base basefont bgsound blockquote body br button caption center col colgroup dd details dir div
+    dl dt embed fieldset figcaption figure footer form frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe img input
+    keygen li link listing main marquee menu meta nav noembed noframes noscript object ol p param plaintext pre script search section
+    select source style summary table tbody td template textarea tfoot th thead title tr track ul wbr xmp""".split())
+# Elements beyond which no end tag reaches.
+SCOPE_TAGS = set("applet caption html marquee object table td template th".split())
+# Elements whose start ends an open paragraph.
+PARAGRAPH_ENDS = set("""
+    address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+    header hgroup hr li listing main menu nav ol p plaintext pre search section summary table ul xmp""".split())
+# What a start tag ends (the nearest open element among the first), unless one of the second lies between.
+_ITEM_STOPS = SPECIAL_TAGS - {"address", "div", "p"}
+START_ENDS = {
+    "li": ({"li"}, _ITEM_STOPS), "dd": ({"dd", "dt"}, _ITEM_STOPS), "dt": ({"dd", "dt"}, _ITEM_STOPS),
+    "td": ({"td", "th"}, {"tr", "table", "template"}), "th": ({"td", "th"}, {"tr", "table", "template"}),
+    "tr": ({"tr"}, {"table", "template"}), "option": ({"option"}, SPECIAL_TAGS),
+}
 CUT_MARKUP = re.compile(r"<(?:[a-zA-Z!?]|/.)", re.DOTALL)
 
 
 class _ElementTexts(HTMLParser):
     """Collects the texts of elements matching (tag, class) selectors, in the order in which the elements start.
 
-    An end tag closes the nearest open element of its name with all that is still open inside it.
+    An element that ends takes along all that is still open inside it.
     """
 
     def __init__(self, selectors: dict[str, tuple[str, str]]):
@@ -42,7 +62,22 @@ class _ElementTexts(HTMLParser):
         self.open: list[str] = []
         self.reading: list[tuple[int, list[str]]] = []  # wanted elements still open: their depth and text
 
+    def end_nearest(self, tags: set[str], stops: set[str]) -> None:
+        """End the nearest open element among ``tags``, unless one among ``stops`` lies between."""
+        for depth in range(len(self.open) - 1, -1, -1):
+            if self.open[depth] in tags:
+                del self.open[depth:]
+                while self.reading and self.reading[-1][0] > depth:
+                    self.reading.pop()
+                return
+            if self.open[depth] in stops:
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag in START_ENDS:
+            self.end_nearest(*START_ENDS[tag])
+        if tag in PARAGRAPH_ENDS:
+            self.end_nearest({"p"}, SCOPE_TAGS | {"button"})
         if tag in VOID_TAGS:
             return
         self.open.append(tag)
@@ -52,12 +87,14 @@ class _ElementTexts(HTMLParser):
                 self.found[kind].append([])
                 self.reading.append((len(self.open), self.found[kind][-1]))
 
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
+
     def handle_endtag(self, tag):
-        if tag in self.open:
-            while self.open.pop() != tag:
-                pass
-            while self.reading and self.reading[-1][0] > len(self.open):
-                self.reading.pop()
+        if tag in ("body", "html"):  # what follows still belongs to the elements left open
+            return
+        stops = SCOPE_TAGS | {"li": {"ol", "ul"}, "p": {"button"}}.get(tag, set()) if tag in SPECIAL_TAGS else SPECIAL_TAGS
+        self.end_nearest({tag}, stops)
 
     def handle_data(self, data):
         for _, text in self.reading:

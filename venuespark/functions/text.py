@@ -46,8 +46,11 @@ def parse_decimal(col: Column | str) -> Column:
 
     The pattern keeps out what only Java reads as a number, such as ``10d`` or ``0x1p3``.
     """
-    bare = F.regexp_replace(_c(col), f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$", "")
-    value = F.when(bare.rlike(DECIMAL_PATTERN), bare).try_cast("double")
+    text = _c(col)
+    bare = F.regexp_replace(text, f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$", "")
+    # Nearly all numbers are plain digits, for which no pattern has to be tried.
+    plain = F.translate(text, "0123456789.", "") == ""
+    value = F.when(plain, text.try_cast("double")).otherwise(F.when(bare.rlike(DECIMAL_PATTERN), bare).try_cast("double"))
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None)).otherwise(value)
 
 
