@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import ALPHANUMERIC, LOWER, parts, span_hashes, word_spans
-from venuespark.llm.common import add_columns, packed, small_batches, whole_text
+from venuespark.llm.common import add_columns, packed, saved, small_batches, small_side, text_key, whole_text
 
 # Common English insults.
 INSULTS = ("disgusting dumb filthy garbage hate idiot imbecile jerk kill loser moron pathetic pig scum shut stupid "
@@ -77,7 +77,7 @@ def _habits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def learn_lists(labelled: DataFrame) -> np.ndarray:
     """The voter (1 and up; 0: none) of each feature, from rows with ``text`` and ``label``.
 
-    Every labelled text counts once, copies aside. A feature is listed when even the low end of its estimated odds
+    The rows should hold each text once. A feature is listed when even the low end of its estimated odds
     speaks for toxic texts. The result has a fixed size.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,7 @@ def learn_lists(labelled: DataFrame) -> np.ndarray:
                                                   pa.array(np.append(clean[seen], len(label) - toxic_rows))],
                                                  ["feature", "toxic", "clean"])
 
-    counts = (labelled.select("text", "label").dropDuplicates(["text"]).mapInArrow(count, "feature long, toxic long, clean long")
+    counts = (labelled.select("text", "label").mapInArrow(count, "feature long, toxic long, clean long")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     totals = counts.where("feature = -1").first()
     voter = np.zeros(2**FEATURE_BITS, np.uint8)
@@ -138,10 +138,13 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     texts, taken by a hash of their id. Without any toxic or clean label it rests on the general word list alone.
     """
     small_batches(docs)
-    labels = labels.where("label is not null").groupBy(F.col(f"`{id_column}`").alias("id")).agg(F.max("label").alias("label"))
+    labels = saved(labels.where("label is not null").groupBy(F.col(f"`{id_column}`").alias("id"))
+                   .agg(F.max("label").cast("double").alias("label")))
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), whole_text(text_column).alias("text"))
-    labelled = texts.join(labels, "id").select("id", "text", F.col("label").cast("double").alias("label"))
-    voter = learn_lists(labelled)
+    # Labels travel to the texts; of equal texts, only the one with the smallest id teaches the word lists.
+    labelled = texts.join(small_side(labels), "id")
+    first = saved(labelled.groupBy(text_key(F.col("text")).alias("key")).agg(F.min(F.struct("id", "label")).alias("first")).select("first.*"))
+    voter = learn_lists(texts.join(small_side(first), "id"))
 
     def vote(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         row, feature = _features(data, offsets, voter > 0)
