@@ -306,7 +306,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
         if held:
             yield settle(pd.concat(held))
 
-    segments = spread(saved(_named(texts.mapInArrow(cut, SEGMENTS))), length)
+    segments = spread(stored(_named(texts.mapInArrow(cut, SEGMENTS))), length)
     places = segments.select("segment", "key", "start", "windows").distinct()
     alike = places.groupBy("segment").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     ordered = (segments.select("segment", "shard", "bytes").dropDuplicates(["segment"]).repartition("shard")
