@@ -56,6 +56,18 @@ def test_plans_fill_sequences_without_gaps():
             assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_quick_token_ids_are_those_of_the_tokenizer_file(texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encode, rng = Tokenizer.from_file(path), packing.encoder(path), random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFZ0123456789''.,!?;:-_()<>|/  \t\n\r\u00a0\u2003\u3000éüßñçжд中文한국🙂\u0301\x00\x7f"
+    odd = ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(4000)]
+    odd += ["it's we'll THEY'RE  don't", "end<|endoftext|>of text", "a" * 100_000, " " * 100_000, "\n" * 50_000 + "x", "  \n  "]
+    for text in [t or "" for t in texts] + odd:
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:60]
+
+
 def test_packed_tokens(docs, no_docs, texts):
     from tokenizers import Tokenizer
 

@@ -7,10 +7,12 @@ are numbered within their length and take their planned slots by a join on that
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,42 +25,52 @@ from venuespark.llm.common import saved, small_batches
 
 CAPACITY = 1024
 END_TOKEN = 2
-_CACHE_ENTRIES = 100_000
-_TOKENIZERS: dict = {}
+# How byte-level vocabularies split texts into words.
+WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Single spaces between characters that are surely not white space: a token never reaches across one from the left."""
-    plain = (data > 32) & (data < 127)
-    lead = (data >= 0xC3) & (data < 0xE0)  # of two-byte characters; the only white space among those starts with C2
-    space = np.flatnonzero(data[2:-1] == 32) + 2
-    return space[(plain[space - 1] | lead[space - 2]) & (plain[space + 1] | lead[space + 1])]
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves, the rest from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _encoded(path: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all rows in one array, and where each row's begin.
+def _ranks(spec: dict) -> dict[bytes, int] | None:
+    """The vocabulary of a plain byte-level tokenizer file, if its merges are numbered in the order in which they apply."""
+    model, split = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = (model["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+             and not split["add_prefix_space"] and not spec.get("normalizer") and not model.get("ignore_merges"))
+    if not plain:
+        return None
+    vocabulary, letters = model["vocab"], _byte_letters()
+    order = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    known = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if all(c in letters for c in t)}
+    return known if order == sorted(set(order)) and len(known) == len(order) + 256 else None
 
-    Texts repeat most of their words, so each distinct word (with the space before it) is tokenised once.
+
+@cache
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text by the tokenizer file at ``path``.
+
+    Plain byte-level vocabularies go through an encoder that is several times faster and gives the same ids, except for texts
+    that spell out one of the file's added tokens.
     """
+    import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer, known = _TOKENIZERS.setdefault(path, (Tokenizer.from_file(path), {})) if path not in _TOKENIZERS else _TOKENIZERS[path]
-    if not len(data):
-        return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-    bounds = np.union1d(_safe_cuts(data), offsets)
-    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-    distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
-    new = [w for w in distinct if w not in known]
-    for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[w] = np.array(e.ids, np.uint32)
-    ids = [known[w] for w in distinct]
-    if len(known) > _CACHE_ENTRIES:
-        known.clear()
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    begins, counts = np.cumsum(sizes) - sizes, sizes[which]
-    total = np.concatenate([[0], np.cumsum(counts)])
-    tokens = np.concatenate(ids)[np.repeat(begins[which] - total[:-1], counts) + np.arange(total[-1])]
-    return tokens, total[np.searchsorted(bounds, offsets)]
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    ranks, added = _ranks(spec), [t["content"] for t in spec["added_tokens"]]
+    quick = ranks and tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        if quick is None or any(a in text for a in added):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return quick.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -75,12 +87,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encode = encoder(tokenizer_path)
         for batch in batches:
-            for rows, data, offsets in parts(batch, "text"):
-                tokens, at = _encoded(tokenizer_path, data, offsets)
+            for rows, _, _ in parts(batch, "text"):
                 out = []
-                for i in range(len(rows)):
-                    ids = np.append(tokens[at[i]:at[i + 1]], np.uint32(end_token)).astype("<u4")
+                for i, text in enumerate(rows.column("text")):
+                    ids = np.append(encode(text.as_py() or ""), np.uint32(end_token)).astype("<u4")
                     start, end = 0, (len(ids) - 1) % capacity + 1
                     while start < len(ids):
                         out.append((i, len(out), start, end - start, zlib.crc32(ids[start:end].tobytes())))
