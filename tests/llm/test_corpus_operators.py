@@ -212,3 +212,12 @@ def test_likelihood_tells_rare_words_apart(spark):
     got = {r.doc_id: r.log_likelihood for r in likelihood.score(docs, *model).collect()}
     often, once, never = ([got[i] for i in range(a, a + 100)] for a in (0, 100, 200))
     assert np.mean(often) > np.mean(once) + 1.5 and np.mean(once) > np.mean(never) + 1.5
+
+
+def test_archives_with_many_members_are_inflated_once():
+    # Made-up records, from empty to longer than one step.
+    members = [gzip.compress(bytes([65 + i % 26]) * (i * 7 % 900)) for i in range(3000)] + [gzip.compress(os.urandom(300_000)), gzip.compress(b"")]
+    whole = b"".join(warc._inflated(b"".join(members)))
+    assert whole == b"".join(map(gzip.decompress, members))
+    with pytest.raises(ValueError):
+        list(warc._inflated(members[-2][:-9]))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from venuespark.llm.common import packed, whole_text
 
 MIN_REVISIT_BYTES = 100
-STEP = 1 << 20
+STEP = 1 << 16
 END = "\r\n\r\n"
 INDEX = ("source string, archive string, offset long, size long, record_id string, record_type string, "
          "target_uri string, payload_digest string, payload_bytes long, refers_to string")
@@ -40,7 +40,9 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     first = (rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("digest", "first"))
-    rows = rows.join(first, "digest", "left")
+    # Small payloads are never joined; a key of their own keeps the many empty pages from meeting in one task.
+    key = F.when(F.col("size") >= MIN_REVISIT_BYTES, F.col("digest")).otherwise(F.concat_ws(" ", F.lit("small"), "id", "url"))
+    rows = rows.withColumn("key", key).join(first.withColumnRenamed("digest", "key"), "key", "left")
     revisit = (F.col("size") >= MIN_REVISIT_BYTES) & F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     body = F.when(revisit, "").otherwise(F.col("payload"))
@@ -78,15 +80,13 @@ def _records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _inflated(content: bytes) -> Iterator[bytes]:
     """The stream of a gzip file, in steps; it may have several members."""
-    left = memoryview(content)
-    while left:
+    left, at = memoryview(content), 0
+    while at < len(left):
         stream = zlib.decompressobj(31)
-        while left and not stream.eof:
-            yield stream.decompress(left[:STEP])
-            left = left[STEP:]
-        if stream.eof:
-            left = memoryview(stream.unused_data + bytes(left)) if stream.unused_data else left
-        else:
+        while at < len(left) and not stream.eof:
+            yield stream.decompress(left[at:at + STEP])
+            at = min(at + STEP, len(left)) - len(stream.unused_data)
+        if not stream.eof:
             raise ValueError("the archive's gzip stream is cut off")
 
 
