@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespark.llm.common import packed, whole_text
+from venuespark.llm.common import whole_text
 
 MIN_REVISIT_BYTES = 100
 STEP = 1 << 16
