@@ -65,10 +65,14 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     single = rows.where("not maybe").select("row", "sha", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("n"),
                                             F.lit(True).alias("kept"))
     maybe = rows.where("maybe")
-    groups = maybe.groupBy("sha").agg(F.min("id").alias("keep_id"), F.count("*").alias("n"))
-    same = Window.partitionBy("sha", "id").orderBy("sha")
-    settled = (maybe.join(groups, "sha")
-               .withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same) == 1))
-               .select("row", "sha", "keep_id", "n", "kept"))
-    return add_columns(single.unionByName(settled), "row", keep_id=F.col("keep_id"), group_size=F.col("n"),
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "rows")).alias("first")
+    groups = (maybe.groupBy("sha", "id").agg(F.count("*").alias("rows"))
+              .groupBy("sha").agg(first, F.sum("rows").alias("n"))
+              .select("sha", "n", F.col("first.id").alias("keep_id"), (F.col("first.rows") > 1).alias("repeated")))
+    settled = maybe.join(groups, "sha").withColumn("first", F.col("id").eqNullSafe(F.col("keep_id")))
+    # Only rows that repeat the id that stays are ranked; a join without that step can divide a text with very many copies.
+    tied = F.col("first") & F.col("repeated")
+    ranked = settled.where(tied).withColumn("kept", F.row_number().over(Window.partitionBy("sha").orderBy("n")) == 1)
+    settled = settled.where(~tied).withColumn("kept", F.col("first")).unionByName(ranked)
+    return add_columns(single.unionByName(settled.select(single.columns)), "row", keep_id=F.col("keep_id"), group_size=F.col("n"),
                        kept=F.col("kept"), text_sha256=F.col("sha"))

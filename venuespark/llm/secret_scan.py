@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuespark.llm.common import add_columns, packed, text_key, whole_text
+from venuespark.llm.common import add_columns, packed, stored, text_key, whole_text
 from venuespark.sources.tables import read_if_exists
 
 
@@ -97,6 +97,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, text_column: str = "tex
         F.create_map(*[x for r in rules for x in (F.lit(r.kind), F.lit(str(r.version)))]), F.col("s.kind"))))
     found = (entries.where(F.col("s.kind").isin(wanted)).where(current)
              .groupBy("blob").agg(F.array_sort(F.collect_set("s")).alias("secrets")))
-    rows = packed(versions, blob=text_key(text)).join(found, "blob", "left")
+    # Read from a table, the findings bring no partitioning along, so the join can divide a text with very many copies.
+    rows = packed(versions, blob=text_key(text)).join(stored(found), "blob", "left")
     return add_columns(rows, "row", blob=F.lower(F.hex("blob")),
                        secrets=F.coalesce("secrets", F.expr(f"cast(array() as {FINDINGS})")))
