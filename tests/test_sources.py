@@ -45,6 +45,22 @@ def test_csv_scan_drops_every_header_line_and_reads_marker_as_null(spark, tmp_pa
     assert sorted(tuple(r) for r in got) == [("1", None), ("2", " x "), ("3", "01"), ("4", None)]
 
 
+def test_a_large_csv_file_is_shared_by_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        # Made-up rows: quotes, commas and blanks in fields, then one more with a line break.
+        plain = [(str(i), v) for i, v in enumerate(['x,"y"', "", None, "  spaced  ", "카페", '"'] * 300)]
+        for name, values, divided in (("plain", plain, True), ("broken", [*plain, ("last", "a\nb")], False)):
+            path = str(tmp_path / name)
+            csv_io.write_csv(spark.createDataFrame(values, "k string, v string").coalesce(1), path)
+            got = csv_io.read_csv(spark, path, divide_files=True)
+            assert (got.rdd.getNumPartitions() > 1) == divided
+            assert sorted(map(tuple, got.collect()), key=str) == sorted(values, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_registry_xml_keeps_text_and_orders_columns(spark, tmp_path):
     path = tmp_path / "dump.xml"
     # A made-up two-record dump for the test.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from venuespark.operators import ratings as R
 from venuespark.plans.ratings import encoded_likes
 from venuespark.sources.tables import read_table
+from venuespark.streaming import likes as likes_module
 from venuespark.streaming.likes import LikesState, start_likes_stream
 
 
@@ -61,6 +62,28 @@ def test_stream_equals_batch_after_restart_and_replay(spark, small_tables, tmp_p
     assert users.groupBy("external_id").count().where("count > 1").count() == 0
 
 
+def test_batches_read_only_the_users_and_ratings_of_their_senders(spark, tmp_path):
+    # Made-up users: 500 known, of whom "u7" sends twice, and a newcomer.
+    known = spark.range(500).selectExpr("concat('u', id) as external_id", "id + 2000 as user_id")
+    items = spark.createDataFrame([("k1", 0), ("k2", 1)], "venue_key string, item int")
+    likes = spark.range(500).selectExpr("id + 2000 as user_id", "0 as item", "10.0D as rating")
+    ratings = spark.createDataFrame([(9000,)], "user_id long")
+    state = lambda registry, rated: LikesState(str(tmp_path / "state"), items, registry, ratings, rated)
+
+    def batch(*rows):
+        return spark.createDataFrame([(n, u, '{"data": ["%s"]}' % v) for n, u, v in rows],
+                                     "request_id long, external_id string, body string").withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
+
+    state(known, likes).handle(batch((1, "u7", "k1"), (2, "new", "k1")), 0)
+    later = state(known.limit(0), likes.limit(0))  # what the state knows no longer comes from these tables
+    later.handle(batch((3, "u7", "k2"), (4, "u8", "k1"), (5, "newer", "k2")), 1)
+    users = {r.external_id: r.user_id for r in spark.read.parquet(later.path("users")).collect()}
+    assert users == {"u7": 2007, "new": 9001, "u8": 2008, "newer": 9002}
+    assert {r.venue_key: r.n_ratings for r in later.stats(spark).collect()} == {"k1": 501, "k2": 2}
+    read = likes_module._buckets_of(batch((6, "u9", "k1")), "external_id", later.path("known_users"), likes_module.KNOWN_SCHEMA)
+    assert read.where("external_id = 'u9'").count() == 1 and read.count() < 30
+
+
 def test_stream_can_retrain_after_each_batch(spark, small_tables, tmp_path):
     from venuespark.operators import recommend as M
 

@@ -81,7 +81,7 @@ def read_registry_csv(spark: SparkSession, path: str, null_value: str = "None")
     Every line equal to the header is dropped; the null marker and empty
     fields read as null; columns get the registry's names.
     """
-    df = csv_io.read_csv(spark, path, null_value=null_value, empty_as_null=True)
+    df = csv_io.read_csv(spark, path, null_value=null_value, empty_as_null=True, divide_files=True)
     return df.select([F.col(f"`{c}`").alias(S.LABEL_TO_COLUMN.get(c, c)) for c in df.columns])
 
 

@@ -19,9 +19,11 @@ def likes_from_stream(spark: SparkSession, tables_dir: str, state_dir: str | Non
     last completed batch.
     """
     e = encoded_likes(spark, tables_dir)
+    # Without a refit, the likes are read only when the state is new.
+    likes = e.encoded.checkpoint(eager=True) if retrain else e.encoded
     state = LikesState(state_dir or work_path(spark, "likes_state"), e.items,
                        read_table(spark, tables_dir, "user_registry"), read_table(spark, tables_dir, "ratings"),
-                       e.encoded.checkpoint(eager=True), retrain=retrain)
+                       likes, retrain=retrain)
     # The stream's reader takes a table that is one file only through a pattern; a folder of files matches it as well.
     table = f"{tables_dir.rstrip('/')}/like_requests.parque[t]"
     query = start_likes_stream(spark, table, state, checkpoint or work_path(spark, "likes_checkpoint"))

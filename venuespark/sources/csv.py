@@ -26,16 +26,28 @@ _READ = {"header": "true", "emptyValue": _EMPTY_MARK, "quote": '"', "escape": '"
          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
 
+def _records_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes, or holds white space only, which reads as a record just when lines are not split."""
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where((quotes % 2 == 1) | value.rlike(r"^[\x00-\x20]+$")).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              null_value: str | None = None, drop_repeated_headers: bool = True,
-             empty_as_null: bool = False) -> DataFrame:
+             empty_as_null: bool = False, divide_files: bool = False) -> DataFrame:
     """Read a headed CSV folder or file; without a schema every column is text.
 
     ``null_value`` names a marker read as null (for example ``None``). With
     ``drop_repeated_headers`` every line equal to the header is dropped, not
     only the first line of each file. ``empty_as_null`` reads empty fields as null.
+
+    A field may hold line breaks, so one task reads each file. With ``divide_files`` the lines are looked through first,
+    and if no field holds a line break, many tasks share a large file. The rows are the same.
     """
     reader = spark.read.options(**_READ)
+    if divide_files:
+        reader = reader.option("multiLine", _records_span_lines(spark, path))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:

@@ -4,11 +4,17 @@ Requests arrive as files read by a Structured Streaming file source. Each
 micro-batch is handled in ``foreachBatch``:
 
 1. requests already seen in an earlier batch (same ``request_id``) are dropped;
-2. senders not yet known get user ids after every id in use;
+2. senders first seen in this batch are looked up among the known users; others get
+   user ids after every id in use;
 3. likes of catalogue venues not stored before become new likes;
 4. per-venue counts and means are updated from the stored likes' statistics
    (computed once) and the pairs the stream has added; optionally the model is refit.
 
+When its folder is new, the state takes a snapshot of the known users, the pairs already
+rated and the next free user id. Users and pairs are stored in buckets by a hash of the
+user, and a batch reads only the buckets of its own senders: it scans neither the whole
+registry nor all ratings. From then on the state hands out user ids itself.
+
 Everything a batch writes lives under ``state_dir/<table>/batch=<id>`` and is
 derived only from the inputs and from *earlier* batches, and each batch folder
 is overwritten as a whole. A batch that is replayed after a failure therefore
@@ -19,7 +25,9 @@ their key, as item numbers shift when the catalogue gains or loses a venue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +43,11 @@ USERS_SCHEMA = "external_id string, user_id bigint, batch bigint"
 LIKES_SCHEMA = "external_id string, user_id bigint, venue_key string, item int, batch bigint"
 SEEN_SCHEMA = "request_id bigint, batch bigint"
 ADDED_SCHEMA = "user_id bigint, venue_key string, batch bigint"
+NEXT_ID_SCHEMA = "next_id bigint, batch bigint"
+KNOWN_SCHEMA = "external_id string, user_id bigint, bucket int"
+RATED_SCHEMA = "user_id bigint, venue_key string, bucket int"
+# A stored state keeps its number of buckets, so this can't change once states exist.
+BUCKETS = 256
 
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
@@ -44,6 +57,22 @@ def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> Data
     return stored.where(F.col("batch") < batch_id)
 
 
+def _bucket(user: Column) -> Column:
+    return F.pmod(F.xxhash64(user), F.lit(BUCKETS)).cast("int")
+
+
+def _store_buckets(rows: DataFrame, user: str, path: str) -> None:
+    """Store ``rows`` in buckets of users; a bucket with very many rows is written by several tasks."""
+    (rows.withColumn("bucket", _bucket(F.col(user))).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def _buckets_of(users: DataFrame, user: str, path: str, schema: str) -> DataFrame:
+    """The rows stored at ``path`` in the buckets that ``users`` fall in; the others are not read."""
+    wanted = [r.bucket for r in users.select(_bucket(F.col(user)).alias("bucket")).distinct().collect()]  # BUCKETS at most
+    return users.sparkSession.read.schema(schema).parquet(path).where(F.col("bucket").isin(wanted))
+
+
 class LikesState:
     """The stored inputs and the state folder a likes stream keeps current."""
 
@@ -60,27 +89,42 @@ class LikesState:
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch_id}")
 
+    def _once(self, spark: SparkSession, table: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` store a table that this state lacks or that was left unfinished."""
+        if read_if_exists(lambda: spark.read.text(f"{self.path(table)}/_SUCCESS")) is None:
+            write(self.path(table))
+
+    def _take_snapshot(self, spark: SparkSession) -> None:
+        """Store what later batches look up, unless an earlier run of this state has done so."""
+        ids = lambda df: df.select(F.col("user_id").cast("bigint").alias("user_id"))
+        known = self.user_registry.groupBy("external_id").agg(F.min("user_id").cast("bigint").alias("user_id"))
+        self._once(spark, "known_users", lambda path: _store_buckets(known, "external_id", path))
+        rated = self.encoded.join(self.items, "item").select(F.col("user_id").cast("bigint"), "venue_key").distinct()
+        self._once(spark, "rated", lambda path: _store_buckets(rated, "user_id", path))
+        free = (ids(self.user_registry).unionByName(ids(self.ratings))
+                .agg(F.greatest(F.lit(self.start).cast("bigint"), F.max("user_id") + 1).alias("next_id")))
+        self._once(spark, "next_id/batch=-1", lambda path: free.withColumn("batch", F.lit(-1)).write.mode("overwrite").parquet(path))
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        self._take_snapshot(spark)
         seen = _earlier(spark, self.path("requests"), SEEN_SCHEMA, batch_id)
         requests = batch.dropDuplicates(["request_id"]).join(seen.select("request_id"), "request_id", "left_anti")
         requests = requests.checkpoint(eager=True)
         self._write(requests.select("request_id", F.lit(batch_id).alias("batch")), "requests", batch_id)
 
         earlier_users = _earlier(spark, self.path("users"), USERS_SCHEMA, batch_id)
-        known = (self.user_registry.select("external_id", F.col("user_id").cast("bigint"))
-                 .unionByName(earlier_users.select("external_id", "user_id"))
-                 .groupBy("external_id").agg(F.min("user_id").alias("user_id")))
-        largest = (self.user_registry.select(F.col("user_id").cast("bigint").alias("u"))
-                   .unionByName(self.ratings.select(F.col("user_id").cast("bigint").alias("u")))
-                   .unionByName(earlier_users.select(F.col("user_id").alias("u")))
-                   .agg(F.greatest(F.lit(self.start).cast("bigint"),
-                                   F.coalesce(F.max("u") + 1, F.lit(self.start).cast("bigint"))).alias("b")))
-        senders = (requests.join(known.select("external_id"), "external_id", "left_anti")
-                   .groupBy("external_id").agg(F.min("received_at").alias("_first")))
-        fresh_users = dense_index(senders, ["_first", "external_id"], "user_id", start=largest.scalar())
-        self._write(fresh_users.select("external_id", "user_id", F.lit(batch_id).alias("batch")), "users", batch_id)
-        users = known.unionByName(fresh_users.select("external_id", "user_id"))
+        senders = (requests.join(earlier_users.select("external_id"), "external_id", "left_anti")
+                   .groupBy("external_id").agg(F.min("received_at").alias("_first")).checkpoint(eager=True))
+        known = (_buckets_of(senders, "external_id", self.path("known_users"), KNOWN_SCHEMA)
+                 .join(senders, "external_id", "left_semi").select("external_id", "user_id"))
+        next_id = _earlier(spark, self.path("next_id"), NEXT_ID_SCHEMA, batch_id).agg(F.max("next_id")).first()[0]
+        fresh_users = dense_index(senders.join(known, "external_id", "left_anti"), ["_first", "external_id"], "user_id",
+                                  start=next_id).select("external_id", "user_id")
+        self._write(known.unionByName(fresh_users).withColumn("batch", F.lit(batch_id)), "users", batch_id)
+        self._write(fresh_users.agg(F.greatest(F.lit(next_id), F.max("user_id") + 1).alias("next_id"))
+                    .withColumn("batch", F.lit(batch_id)), "next_id", batch_id)
+        users = _earlier(spark, self.path("users"), USERS_SCHEMA, batch_id + 1).select("external_id", "user_id")
 
         earlier_likes = _earlier(spark, self.path("likes"), LIKES_SCHEMA, batch_id)
         likes = (R.likes_from_json(requests).join(users, "external_id")
@@ -91,11 +135,12 @@ class LikesState:
         self._write(likes.withColumn("batch", F.lit(batch_id)), "likes", batch_id)
 
         # Pairs this batch adds to the ratings: new to the stored likes and to earlier batches.
-        # Stored likes are semi-joined with the (small) batch pairs, so they are scanned, not shuffled.
-        pairs = likes.select("user_id", "venue_key", "item").distinct().checkpoint(eager=True)
-        stored = self.encoded.select("user_id", "item").join(pairs, ["user_id", "item"], "left_semi")
+        # Rated pairs are semi-joined with the (small) batch pairs, so that they need no shuffle.
+        pairs = likes.select("user_id", "venue_key").distinct().checkpoint(eager=True)
+        rated = (_buckets_of(pairs, "user_id", self.path("rated"), RATED_SCHEMA)
+                 .join(pairs, ["user_id", "venue_key"], "left_semi").select("user_id", "venue_key"))
         earlier_added = _earlier(spark, self.path("added"), ADDED_SCHEMA, batch_id)
-        added = (pairs.join(stored, ["user_id", "item"], "left_anti").select("user_id", "venue_key")
+        added = (pairs.join(rated, ["user_id", "venue_key"], "left_anti")
                  .join(earlier_added.select("user_id", "venue_key"), ["user_id", "venue_key"], "left_anti"))
         self._write(added.withColumn("batch", F.lit(batch_id)), "added", batch_id)
 
