@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuespark.llm.common import add_columns, packed, whole_text
+from venuespark.llm.common import add_columns, packed, stored, whole_text
 
 BITS_PER_ROW = 16
 MAX_FILTER_BITS = 2**30
@@ -66,11 +66,12 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                                             F.lit(True).alias("kept"))
     maybe = rows.where("maybe")
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "rows")).alias("first")
-    groups = (maybe.groupBy("sha", "id").agg(F.count("*").alias("rows"))
-              .groupBy("sha").agg(first, F.sum("rows").alias("n"))
-              .select("sha", "n", F.col("first.id").alias("keep_id"), (F.col("first.rows") > 1).alias("repeated")))
+    # Read from a table, the groups bring no partitioning along, so the join can divide a text with very many copies.
+    groups = stored(maybe.groupBy("sha", "id").agg(F.count("*").alias("rows"))
+                    .groupBy("sha").agg(first, F.sum("rows").alias("n"))
+                    .select("sha", "n", F.col("first.id").alias("keep_id"), (F.col("first.rows") > 1).alias("repeated")))
     settled = maybe.join(groups, "sha").withColumn("first", F.col("id").eqNullSafe(F.col("keep_id")))
-    # Only rows that repeat the id that stays are ranked; a join without that step can divide a text with very many copies.
+    # Only rows that repeat the id that stays are ranked, as ranking puts all of a text's rows in one task.
     tied = F.col("first") & F.col("repeated")
     ranked = settled.where(tied).withColumn("kept", F.row_number().over(Window.partitionBy("sha").orderBy("n")) == 1)
     settled = settled.where(~tied).withColumn("kept", F.col("first")).unionByName(ranked)
