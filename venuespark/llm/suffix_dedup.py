@@ -2,8 +2,9 @@
 
 A passage counts as repeated when ``length`` bytes of it start anywhere else too. Each window of that many bytes is known
 by its smallest n-gram hash, which equal windows share. Neighbouring windows mostly share it as well and stay together as
-one segment. A filter of fixed size tells which hashes occur once only; those segments end there. The others go to
-shards by their hash, where all places that might repeat each other meet. A passage that many texts hold between different
+one segment. A filter of fixed size tells which hashes occur once only; those segments end there. Of the others, only
+the places are kept at first. Equal segments repeat as a whole; the bytes of distinct ones that share a hash are then cut once
+each and go to shards by that hash, where all that might repeat in part meet. A passage that many texts hold between different
 surroundings would make its shard as large as their number; such shards are divided by more and more of the windows' bytes.
 
 A shard's segments are joined to one text whose suffixes are put in order by induced sorting: only suffixes at local
@@ -21,11 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import _BYTE, _POWERS, mixed, parts, span_hashes
-from venuespark.llm.common import add_columns, has_bit, packed, repeated_bits, saved, small_batches, small_side, stored, text_key, whole_text
+from venuespark.llm.common import add_columns, has_bit, let, packed, repeated_bits, saved, small_batches, small_side, stored, text_key, whole_text
 
 LENGTH = 200
 FILTER_BITS = 2**28
@@ -131,7 +132,27 @@ def spread(segments: DataFrame, length: int) -> DataFrame:
 
 
 def _named(segments: DataFrame) -> DataFrame:
-    return segments.withColumn("segment", F.unhex(F.sha2("bytes", 256)))
+    return segments.withColumn("segment", _short_key(F.col("bytes")))
+
+
+def _short_key(value: Column) -> Column:
+    """Half of a text's key: 16 bytes still tell any number of texts apart, and places carry two of them."""
+    return F.substring(text_key(value), 1, 16)
+
+
+def _with_bytes(texts: DataFrame, alike: DataFrame, length: int) -> DataFrame:
+    """The distinct segments that need comparing, each cut once from one of its places.
+
+    A segment alone in its shard has no other to share a window with. If it has several places, all of it repeats anyway.
+    """
+    shards = alike.groupBy("shard").agg(F.count("*").alias("segments"))
+    wanted = (alike.join(shards, "shard").where("segments > 1 or n = 1")
+              .groupBy(F.col("place.key").alias("key"))
+              .agg(F.collect_list(F.struct("segment", F.col("place.start").alias("at"), "windows", "shard")).alias("wanted")))
+    cut = let(F.col("text").cast("binary"), lambda raw: F.transform("wanted", lambda w: F.struct(
+        w["segment"].alias("key"), F.lit(0).cast("long").alias("start"), w["windows"].alias("windows"), w["shard"].alias("shard"),
+        F.substring(raw, w["at"].cast("int") + 1, w["windows"].cast("int") + length - 1).alias("bytes"), w["segment"].alias("segment"))))
+    return texts.dropDuplicates(["key"]).join(wanted, "key").select(F.inline(cut))
 
 
 class _Queues:
@@ -266,7 +287,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
     """
     small_batches(docs)
     spark = docs.sparkSession
-    texts = docs.select(text_key(whole_text(text_column)).alias("key"), whole_text(text_column).alias("text"))
+    texts = docs.select(_short_key(whole_text(text_column)).alias("key"), whole_text(text_column).alias("text"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -306,16 +327,22 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
         if held:
             yield settle(pd.concat(held))
 
-    segments = spread(stored(_named(texts.mapInArrow(cut, SEGMENTS))), length)
-    places = segments.select("segment", "key", "start", "windows").distinct()
-    alike = places.groupBy("segment").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
+    places = stored(_named(texts.mapInArrow(cut, SEGMENTS)).drop("bytes"))
+    alike = stored(places.groupBy("segment").agg(F.count("*").alias("n"), F.first("windows").alias("windows"), F.first("shard").alias("shard"),
+                                                 F.min(F.struct("key", "start")).alias("place")))
+    segments = spread(stored(_with_bytes(texts, alike, length)), length)
+    inner = segments.groupBy("segment").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     ordered = (segments.select("segment", "shard", "bytes").dropDuplicates(["segment"]).repartition("shard")
                .sortWithinPartitions("shard").mapInPandas(sort, "segment binary, from array<long>, to array<long>"))
-    ranges = alike.join(ordered, "segment").select("segment", F.explode(F.when(F.col("n") > 1, F.array(F.struct(
+    found = inner.join(ordered, "segment").select("segment", F.explode(F.when(F.col("n") > 1, F.array(F.struct(
         F.lit(0).cast("long").alias("from"), F.col("windows").alias("to")))).otherwise(F.arrays_zip("from", "to"))).alias("r"))
+    ranges = (segments.select("segment", "key", "start").join(found, "segment")
+              .select(F.col("key").alias("segment"), (F.col("start") + F.col("r.from")).alias("from"), (F.col("start") + F.col("r.to")).alias("to"))
+              .join(alike.where("n > 1").select("segment"), "segment", "left_anti")
+              .union(alike.where("n > 1").select("segment", F.lit(0).cast("long"), "windows")))
     copies = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size")).where("n > 1")
-    spans = (places.join(ranges, "segment").select("key", (F.col("start") + F.col("r.from")).alias("from"),
-                                                   (F.col("start") + F.col("r.to") + length - 1).alias("to"))
+    spans = (places.join(ranges, "segment").select("key", (F.col("start") + F.col("from")).alias("from"),
+                                                   (F.col("start") + F.col("to") + length - 1).alias("to"))
              .union(copies.where(F.col("size") >= length).select("key", F.lit(0).cast("long"), F.col("size").cast("long"))))
     spans = saved(spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("spans")))
 
@@ -333,6 +360,6 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
                 out.append((len(raw), merged, b"".join(raw[a:b] for a, b in zip(at[::2], at[1::2]))))
             yield pd.DataFrame(out, columns=["n", "removed", "kept"])
 
-    rows = packed(docs, key=text_key(whole_text(text_column)), text=whole_text(text_column)).join(small_side(spans), "key", "left")
+    rows = packed(docs, key=_short_key(whole_text(text_column)), text=whole_text(text_column)).join(small_side(spans), "key", "left")
     rows = rows.select("row", F.pandas_udf(strip, "n long, removed array<array<long>>, kept binary")("text", "spans").alias("m"))
     return add_columns(rows, "row", n_bytes=F.col("m.n"), removed=F.col("m.removed"), kept_bytes=F.col("m.kept"))
