@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from venuespark.plans import catalog, geo, prices, ratings, recommend, searches, streaming, suggestions, text, versions
+from venuespark.plans import catalog, geo, prices, profiles, ratings, recommend, searches, streaming, suggestions, text, versions
 from venuespark.session import build_session
 
 JOBS = {
@@ -33,6 +33,7 @@ JOBS = {
     "nearby_venues": geo.nearby_venues,
     "nearby_walking_times": geo.nearby_walking_times,
     "nearby_counts": geo.nearby_counts,
+    "venues_on_the_way": geo.venues_on_the_way,
     "parsed_prices": prices.parsed_prices,
     "independent_venues": prices.independent_venues,
     "venue_keywords": prices.venue_keywords,
@@ -42,6 +43,9 @@ JOBS = {
     "listing_matches": prices.listing_matches,
     "page_menus": prices.page_menus,
     "new_price_rows": prices.new_price_rows,
+    "refresh_prices": prices.refresh_prices,
+    "venue_profiles": profiles.venue_profiles,
+    "trending_venues": streaming.trending_venues,
     "document_word_counts": text.document_word_counts,
     "name_search": text.name_search,
     "capped_name_search": text.capped_name_search,

@@ -41,13 +41,18 @@ def strip_hyphens(col: Column | str) -> Column:
     return F.translate(_c(col), "-", "")
 
 
+def strip_white_space(col: Column | str) -> Column:
+    """Text without white space at its ends, Unicode's included."""
+    return F.regexp_replace(_c(col), f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$", "")
+
+
 def parse_decimal(col: Column | str) -> Column:
     """Text read as a finite decimal number, white space around it aside; anything else is null (never an error).
 
     The pattern keeps out what only Java reads as a number, such as ``10d`` or ``0x1p3``.
     """
     text = _c(col)
-    bare = F.regexp_replace(text, f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$", "")
+    bare = strip_white_space(text)
     # Nearly all numbers are plain digits, for which no pattern has to be tried.
     plain = F.translate(text, "0123456789.", "") == ""
     value = F.when(plain, text.try_cast("double")).otherwise(F.when(bare.rlike(DECIMAL_PATTERN), bare).try_cast("double"))

@@ -9,6 +9,8 @@ product of the two tables.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +91,21 @@ def shift_datum(points: DataFrame, lat: str = "lat", lon: str = "lon",
     return fence(df.drop(la, lo, *o))
 
 
+def pair_ends(pairs: DataFrame, names: tuple[str, str, str, str], crs: str = "crs") -> DataFrame:
+    """``pairs`` with their ends in WGS84 degrees, as columns ``names`` (lon, lat, lon, lat); null for an unknown ``crs``."""
+    parts = [reproject_pairs(pairs.where(F.col(crs) == system), system, GEO, names) for system in (GEO, "TM", "KATEC")]
+    unknown = pairs.where(F.col(crs).isNull() | ~F.col(crs).isin(GEO, "TM", "KATEC"))
+    unknown = unknown.withColumns({n: F.lit(None).cast("double") for n in names})
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(unknown)
+
+
+def _between(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float) -> Column:
+    """Great-circle km between two places in degrees; null if a coordinate is missing or a latitude impossible."""
+    la1, lo1, la2, lo2 = (F.col(c) for c in (lat1, lon1, lat2, lon2))
+    ok = G.valid_latitude(la1) & G.valid_latitude(la2) & G.valid_number(lo1) & G.valid_number(lo2)
+    return F.when(ok, G.haversine_km(la1, lo1, la2, lo2, radius_km))
+
+
 def pair_distances(pairs: DataFrame, radius_km: float = G.PAIR_EARTH_RADIUS_KM,
                    crs: str = "crs", out: str = "distance_km") -> DataFrame:
     """Great-circle km for point pairs given in GEO degrees or in TM/KATEC metres.
@@ -98,19 +115,8 @@ def pair_distances(pairs: DataFrame, radius_km: float = G.PAIR_EARTH_RADIUS_KM,
     [-90, 90].
     """
     t = G._tmp()
-    ends = (t + "lon1", t + "lat1", t + "lon2", t + "lat2")
-    parts = []
-    for system in (GEO, "TM", "KATEC"):
-        sub = pairs.where(F.col(crs) == system)
-        parts.append(reproject_pairs(sub, system, GEO, ends))
-    known = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    unknown = pairs.where(F.col(crs).isNull() | ~F.col(crs).isin(GEO, "TM", "KATEC"))
-    unknown = unknown.withColumns({e: F.lit(None).cast("double") for e in ends})
-    df = known.unionByName(unknown)
-    lo1, la1, lo2, la2 = (F.col(e) for e in ends)
-    ok = G.valid_latitude(la1) & G.valid_latitude(la2) & G.valid_number(lo1) & G.valid_number(lo2)
-    df = df.withColumn(out, F.when(ok, G.haversine_km(la1, lo1, la2, lo2, radius_km)))
-    return df.drop(*ends)
+    lon1, lat1, lon2, lat2 = ends = (t + "lon1", t + "lat1", t + "lon2", t + "lat2")
+    return pair_ends(pairs, ends, crs).withColumn(out, _between(lat1, lon1, lat2, lon2, radius_km)).drop(*ends)
 
 
 def walking_times(df: DataFrame, distance: str = "distance_km", speed_kmh: float = 4.0,
@@ -173,3 +179,52 @@ def nearby(venues: DataFrame, points: DataFrame, radius_km: float = 2.0,
     return (joined.withColumn(distance, d)
             .where(F.col(distance) < radius_km)
             .drop("_cell", "_plat", "_plon"))
+
+
+def _on_sphere(lat: str, lon: str) -> list[Column]:
+    """The unit vector of a place in degrees."""
+    la, lo = F.radians(lat), F.radians(lon)
+    return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
+
+
+def on_the_way(venues: DataFrame, trips: DataFrame, detour_km: float = 2.0, radius_km: float = G.PAIR_EARTH_RADIUS_KM) -> DataFrame:
+    """``(pair_id, venue_id, direct_km, via_km)``: the venues at which a trip can stop with a detour below ``detour_km``.
+
+    ``trips`` has ``pair_id`` and both ends as ``lon1, lat1, lon2, lat2``, ``venues`` has ``venue_id, lat, lon``, all in WGS84 degrees.
+    Rows without usable coordinates find nothing; a venue with several positions counts with the nearest.
+
+    Such venues lie in an ellipse around the trip. Balls along the trip cover it, and each trip is joined with the cubes that
+    the balls touch. The ellipse of a long trip is wide, so its cubes are larger: their sides double from level to level, and every
+    venue is in one cube of each level. A trip so has a few cubes for each ellipse width of its length.
+    """
+    finite = lambda *names: reduce(Column.__and__, [G.valid_number(F.col(n)) & (F.abs(F.col(n)) < float("inf")) for n in names])
+    extra = detour_km / radius_km
+    levels = range(math.floor(math.log2(1.5 * detour_km)), math.ceil(math.log2(4 * radius_km)) + 1)
+    cube = lambda level, place: F.xxhash64(level, *[F.floor(x / F.pow(F.lit(2.0), level)) for x in place])
+
+    t = trips.where(finite("lon1", "lon2")).withColumn("direct_km", _between("lat1", "lon1", "lat2", "lon2", radius_km))
+    t = fence(t.where(F.col("direct_km").isNotNull()))
+    length = F.col("direct_km") / radius_km + extra
+    start, end = _on_sphere("lat1", "lon1"), _on_sphere("lat2", "lon2")
+    along = sum((a * b for a, b in zip(start, end)), F.lit(0.0))
+    # Half the ellipse's width as an angle. Nearly opposite ends have all venues on their way.
+    width = F.when(length < 3.14, F.acos(F.least(F.lit(1.0), F.cos(length / 2) / F.cos(length / 2 - extra / 2)))).otherwise(math.pi)
+    t = fence(t.select("pair_id", "lat1", "lon1", "lat2", "lon2", "direct_km", length.alias("length"), width.alias("width"), F.array(*start).alias("a"),
+                       F.array(*[b - along * a for a, b in zip(start, end)]).alias("b")))
+    size = F.sqrt(sum((F.col("b")[i] * F.col("b")[i] for i in range(3)), F.lit(0.0)))
+    t = fence(t.withColumns({"size": size, "steps": F.ceil(F.col("length") / F.col("width")),
+                             "ball": F.least(F.lit(2.0 * radius_km), 1.5 * radius_km * F.col("width") + 0.01)}))
+    t = t.withColumn("level", F.ceil(F.log2(2 * F.col("ball"))).cast("int"))
+    angles = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("steps")), lambda i: i * F.col("length") / F.col("steps") - extra / 2)
+    ahead = lambda i: F.when(F.col("size") > 1e-9, F.col("b")[i] / F.col("size")).otherwise(0.0)
+    centres = F.transform(angles, lambda x: F.array(*[radius_km * (F.cos(x) * F.col("a")[i] + F.sin(x) * ahead(i)) for i in range(3)]))
+    cubes = F.transform(centres, lambda c: F.array(*[cube(F.col("level"), [c[i] + side * F.col("ball") for i, side in enumerate(sides)])
+                                                     for sides in product((-1, 1), repeat=3)]))
+    t = t.select("pair_id", "lat1", "lon1", "lat2", "lon2", "direct_km", F.explode(F.array_distinct(F.flatten(cubes))).alias("cube"))
+
+    v = venues.where(G.valid_latitude(F.col("lat")) & finite("lon")).select("venue_id", "lat", "lon").distinct()
+    at = [radius_km * x for x in _on_sphere("lat", "lon")]
+    v = v.select("*", F.explode(F.array(*[cube(F.lit(n), at) for n in levels])).alias("cube"))
+    via = _between("lat1", "lon1", "lat", "lon", radius_km) + _between("lat", "lon", "lat2", "lon2", radius_km)
+    return (t.join(v, "cube").withColumn("via_km", via).where(F.col("via_km") - F.col("direct_km") < detour_km)
+            .groupBy("pair_id", "venue_id").agg(F.min("direct_km").alias("direct_km"), F.min("via_km").alias("via_km")))

@@ -97,6 +97,33 @@ def price_pending_venues(catalog: DataFrame, priced: DataFrame, brands: DataFram
                         price_value(F.col("price_text")).alias("price"))
 
 
+def current_menus(catalog: DataFrame, stored: DataFrame, listings: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(venue_id, menu_name, price_text)``: what the latest page of each venue with ``stored`` prices offers now."""
+    venues = catalog.join(stored.select("venue_id"), "venue_id", "left_semi")
+    matches = matching.best_match(matching.search_keyword(venues), listings).select("venue_id", "candidate_id")
+    menus = matches.join(extract_menu(latest_pages(pages, matches)), "candidate_id")
+    return menus.select("venue_id", T.strip_white_space("menu_name").alias("menu_name"), "price_text")
+
+
+def menu_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """``(venue_id, menu_name, change, old_price, new_price)``: items that were added, removed or repriced.
+
+    Only venues with rows in both tables are compared. Names count without white space at their ends, and an item has the
+    lowest price that its rows give; no readable price differs from any price.
+    """
+    def items(rows: DataFrame, others: DataFrame, new: bool) -> DataFrame:
+        shared = parse_prices(rows).join(others.select("venue_id"), "venue_id", "left_semi")
+        return shared.select("venue_id", T.strip_white_space("menu_name").alias("menu_name"), "price", F.lit(new).alias("new"))
+
+    new = F.col("new")
+    both = (items(stored, current, False).unionByName(items(current, stored, True)).groupBy("venue_id", "menu_name")
+            .agg(F.bool_or(~new).alias("was"), F.bool_or(new).alias("is"), F.min(F.when(~new, F.col("price"))).alias("old_price"),
+                 F.min(F.when(new, F.col("price"))).alias("new_price")))
+    change = (F.when(~F.col("was"), "added").when(~F.col("is"), "removed")
+              .when(~F.col("old_price").eqNullSafe(F.col("new_price")), "repriced"))
+    return both.select("venue_id", "menu_name", change.alias("change"), "old_price", "new_price").where(F.col("change").isNotNull())
+
+
 def build_price_table(spark: SparkSession, catalog: DataFrame, priced: DataFrame, brands: DataFrame,
                       listings: DataFrame, pages: DataFrame, table_path: str) -> DataFrame:
     """Price pending venues and append their items to the CSV price table at ``table_path``.

@@ -181,3 +181,18 @@ NEARBY_COUNTS_SQL = (
     f"count(n.venue_id) FILTER (WHERE n.distance_km < 1.0) AS within_1km, count(n.venue_id) AS within_2km "
     f"FROM query_points p LEFT JOIN ({NEARBY_VENUES_SQL}) n ON p.point_id = n.point_id "
     f"WHERE {_valid_lat('p.lat')} AND {_valid_lon('p.lon')} GROUP BY p.point_id")
+
+
+def venues_on_the_way(spark: SparkSession, tables_dir: str, detour_km: float = 2.0) -> DataFrame:
+    """For each planned trip, the catalogue venues where one can stop with a detour below ``detour_km``."""
+    trips = geo.pair_ends(_pairs(spark, tables_dir), ("lon1", "lat1", "lon2", "lat2"))
+    return geo.on_the_way(catalog(spark, tables_dir, ("venue_id", "lat", "lon")), trips, detour_km)
+
+
+_LEG = lambda a, b: Q.haversine(*a, *b, G.PAIR_EARTH_RADIUS_KM)
+_ENDS = ("lat1", "lon1"), ("lat2", "lon2")
+VENUES_ON_THE_WAY_SQL = (
+    f"SELECT pair_id, venue_id, direct_km, min(via_km) AS via_km FROM (SELECT pair_id, venue_id, {_LEG(*_ENDS)} AS direct_km, "
+    f"{_LEG(_ENDS[0], ('lat', 'lon'))} + {_LEG(('lat', 'lon'), _ENDS[1])} AS via_km FROM ({_ALL_ENDS}) CROSS JOIN ({Q.CATALOG_QUERY}) "
+    f"WHERE {' AND '.join(_valid_lat(c) for c in ('lat1', 'lat2', 'lat'))} AND {' AND '.join(_valid_lon(c) for c in ('lon1', 'lon2', 'lon'))}) "
+    "WHERE via_km - direct_km < 2.0 GROUP BY ALL")

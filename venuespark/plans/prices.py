@@ -9,6 +9,7 @@ from venuespark.operators import geo, matching, prices
 from venuespark.plans.catalog import catalog
 from venuespark.plans.geo import NEARBY_VENUES_SQL
 from venuespark.session import work_path
+from venuespark.sources.ledger import Ledger
 from venuespark.sources.tables import read_table
 from venuespark.plans import sql_fragments as Q
 
@@ -128,3 +129,23 @@ SELECT point_id, menu_name, count(*) AS n_venues, min(price) AS min_price,
 FROM (SELECT DISTINCT point_id, venue_id FROM ({NEARBY_VENUES_SQL})) JOIN
      (SELECT venue_id, menu_name, min(price) AS price FROM ({PARSED_PRICES_SQL}) WHERE price IS NOT NULL GROUP BY ALL) USING (venue_id)
 GROUP BY point_id, menu_name"""
+
+
+def refresh_prices(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Replace the stored menus of venues priced earlier by those of their latest pages, and report what this changed.
+
+    The price table is kept in ``state_dir``, starting from the stored price rows; venues without a new menu keep their rows.
+    Each run goes on from the last one's table, so running again over the same pages reports nothing.
+    """
+    ledger = Ledger(spark, state_dir or work_path(spark, "current_prices"), "changes long")
+    runs, folder = ledger.runs(), ledger.new_folder()
+    stored = ledger.read("prices", runs[-1:])
+    stored = read_table(spark, tables_dir, "price_rows").select(*prices.PRICE_COLUMNS) if stored is None else stored
+    prices.current_menus(catalog(spark, tables_dir, ("venue_id", "name", "address")), stored, read_table(spark, tables_dir, "listings"),
+                         read_table(spark, tables_dir, "menu_pages")).write.parquet(f"{folder}/menus")
+    current = spark.read.parquet(f"{folder}/menus")
+    prices.menu_changes(stored, current).write.parquet(f"{folder}/changes")
+    stored.join(current, "venue_id", "left_anti").unionByName(current).write.parquet(f"{folder}/prices")
+    changes = spark.read.parquet(f"{folder}/changes")
+    ledger.finish(folder, len(runs) + 1, changes=changes.count())
+    return changes

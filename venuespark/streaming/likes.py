@@ -37,6 +37,7 @@ from venuespark.functions.indexing import dense_index
 from venuespark.operators import ratings as R
 from venuespark.operators import recommend as M
 from venuespark.sources.tables import read_if_exists
+from venuespark.streaming.trends import TrendsState
 
 REQUEST_SCHEMA = "request_id bigint, external_id string, body string, received_at timestamp_ntz"
 USERS_SCHEMA = "external_id string, user_id bigint, batch bigint"
@@ -184,7 +185,7 @@ class LikesState:
         return spark.read.parquet(self.path("stats"))
 
 
-def start_likes_stream(spark: SparkSession, requests_dir: str, state: LikesState, checkpoint: str,
+def start_likes_stream(spark: SparkSession, requests_dir: str, state: LikesState | TrendsState, checkpoint: str,
                        file_glob: str = "*.parquet", files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream over request files in ``requests_dir``; returns the running query."""
