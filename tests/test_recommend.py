@@ -105,6 +105,30 @@ def test_saved_model_scores_the_same(spark, model, planted, tmp_path):
     assert items_back.exceptAll(items).count() == 0 and items.exceptAll(items_back).count() == 0
 
 
+def test_user_ids_may_exceed_32_bits(spark, planted, tmp_path):
+    far = 10_000_000_000
+    likes = planted.withColumn("user_id", F.col("user_id") + F.when(F.col("user_id") % 2 == 0, far).otherwise(0)).checkpoint()
+    fitted = M.train(likes, SMALL)
+    users, items = _factors(fitted)
+    assert set(users) == {r.user_id for r in likes.collect()} and max(users) > far
+    venues = spark.createDataFrame([(f"key{i:03d}", i, 30) for i in range(80)], "venue_key string, item int, n_ratings long")
+    M.save_model(fitted, venues, str(tmp_path / "model"), SMALL)
+    loaded, _ = M.load_model(spark, str(tmp_path / "model"))
+    pairs = likes.select("item", "user_id").distinct()
+    for model in (fitted, loaded):
+        found = M.score(model, pairs).collect()
+        assert len(found) == pairs.count()
+        assert [r.score for r in found] == pytest.approx([float(users[r.user_id] @ items[r.item]) for r in found], abs=1e-4)
+    best = M.recommend_top_k(fitted, pairs.select("user_id").distinct(), likes, venues, 3).collect()
+    assert {r.user_id for r in best} == set(users)
+    assert [r.score for r in best] == pytest.approx([float(users[r.user_id] @ items[r.item]) for r in best], abs=1e-4)
+
+
+def test_larger_ids_are_unknown_to_a_model_of_small_ones(spark, model):
+    pairs = spark.createDataFrame([(1000, 0), (10_000_001_000, 0)], "user_id long, item int")
+    assert [(r.user_id, r.item) for r in M.score(model, pairs).collect()] == [(1000, 0)]
+
+
 def test_implicit_preferences_rank_liked_pairs_higher(spark):
     users = spark.range(60).select((F.col("id") + 1000).alias("user_id"))
     items = spark.range(40).select(F.col("id").cast("int").alias("item"))
