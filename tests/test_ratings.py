@@ -108,3 +108,13 @@ def test_register_senders_appends_new_users_once(spark, small_tables, tmp_path):
     assert again.where("is_new").count() == 0
     assert spark.read.parquet(path).count() == stored + len(new)
     assert {(r.external_id, r.user_id) for r in again.collect()} >= new
+
+
+def test_likes_are_encoded_without_sorting_them(spark, capsys):
+    likes = spark.createDataFrame([(i, f"k{i % 3}", 10.0) for i in range(100)], "user_id long, venue_key string, rating double")
+    items = spark.createDataFrame([("k0", 0), ("k1", 1)], "venue_key string, item int")
+    encoded = R.encode_ratings(likes, items)
+    assert {(r.user_id, r.item, r.rating) for r in encoded.collect()} == {(i, i % 3, 10.0) for i in range(100) if i % 3 < 2}
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan

@@ -57,9 +57,13 @@ def distinct_keys(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def encode_ratings(parsed: DataFrame, items: DataFrame) -> DataFrame:
-    """``(user_id, item, rating)`` for parsed likes of catalogue items with a readable rating."""
+    """``(user_id, item, rating)`` for parsed likes of catalogue items with a readable rating.
+
+    A task holds its part of the dictionary and streams the likes past it. Sorting them instead would
+    take memory for all likes of a popular venue at once.
+    """
     return (parsed.where(F.col("rating").isNotNull())
-            .join(items, "venue_key")
+            .join(items.hint("shuffle_hash"), "venue_key")
             .select("user_id", "item", "rating"))
 
 
