@@ -118,6 +118,18 @@ def test_near_duplicates_with_one_shingle_more(spark, width, percent, shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
+def test_only_sets_of_possible_pairs_are_stored(spark, monkeypatch):
+    written, store = [], jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", lambda df: written.append(store(df)) or written[-1])
+    start = "each of these few texts begins with the same dozen words "
+    texts = [start + " ".join(f"w{k}x{i}" for i in range(40)) for k in range(15)]
+    texts += [texts[0] + " more", texts[1] + " more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = jaccard_join.mark_groups(docs, width=4, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(texts, 4, 85)
+    assert sum(df.count() for df in written if "shingles" in df.columns) == 4
+
+
 def test_repeated_windows_with_disk_queues(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "QUEUE_BYTES", 200)
     rng = random.Random(1)

@@ -141,15 +141,17 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
     met = members.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("token")
     members = stored(members.join(met, "token"))
 
-    wanted = stored(members.select("node").distinct())
-    whole = _sets(text, width, lambda rows, sets: pa.RecordBatch.from_arrays(
-        [pa.array([_node(s) for s in sets], pa.int64()), _lists(sets)], ["node", "shingles"]), "node long, shingles array<long>")
-    whole = stored(whole.join(small_side(wanted), "node", "left_semi"))
+    # Whole sets take more room than their texts, so only those that some pair needs are ever stored.
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        whole = _sets(text, width, lambda rows, sets: pa.RecordBatch.from_arrays(
+            [pa.array([_node(s) for s in sets], pa.int64()), _lists(sets)], ["node", "shingles"]), "node long, shingles array<long>")
+        return stored(whole.join(small_side(nodes), "node", "left_semi").dropDuplicates(["node"]))
+
     # Of two sets' common shingles, all but those past the end of one set's regions lie in regions of both.
     past = F.ceil(F.first("n") * percent / 100) - 1
     near_by = stored(members.groupBy("node").agg(F.collect_set("token").alias("tokens"), F.first("n").alias("n"), past.alias("past")))
 
-    known, pivots = None, 1
+    known, whole, pivots = None, None, 1
     members = members.withColumn("component", F.col("node")).withColumn("far", F.lit(None).cast("double"))
     while not members.isEmpty():
         seat = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
@@ -166,8 +168,12 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
         at_most = F.size(F.array_intersect("of_a.tokens", "of_b.tokens")) + F.greatest("of_a.past", "of_b.past")
         pairs = stored(pairs.join(known_of("a"), "a").join(known_of("b"), "b")
                       .where(at_most * (100 + percent) >= (F.col("of_a.n") + F.col("of_b.n")) * percent).select("a", "b"))
+        new = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        new = stored(new if whole is None else new.join(whole.select("node"), "node", "left_anti"))
+        if whole is None or not new.isEmpty():
+            whole = sets_of(new) if whole is None else whole.union(sets_of(new))
         side = lambda c: (whole.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
-                          .join(small_side(pairs.select(c).distinct()), c, "left_semi").dropDuplicates([c]))
+                          .join(small_side(pairs.select(c).distinct()), c, "left_semi"))
         both_have = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - both_have
         compared = stored(small_side(pairs).join(side("a"), "a").join(side("b"), "b").select(
@@ -187,7 +193,7 @@ def find_groups(docs: DataFrame, text_column: str = "text", width: int = 5, perc
                         .where("x < y").select("token"))
         members = stored(rest.join(open_regions, "token").select("token", "node", "n", "at", "component", "far"))
         pivots *= PIVOT_GROWTH
-    return known if known is not None else wanted.select("node", F.col("node").alias("component"))
+    return known if known is not None else members.select("node", "component")
 
 
 def mark_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
