@@ -153,6 +153,16 @@ def test_repeated_passages(docs, no_docs, texts):
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_many_spans_are_not_sent_to_every_task(docs, monkeypatch, capsys):
+    results = []
+    for most in (1_000_000, 10):
+        monkeypatch.setattr(suffix_dedup, "BROADCAST_ROWS", most)
+        found = suffix_dedup.remove_repeats(docs, length=60)
+        found.explain(extended=True)
+        results.append(("strategy=broadcast" in capsys.readouterr().out, sorted((r.doc_id, bytes(r.kept_bytes)) for r in found.collect())))
+    assert [sent for sent, _ in results] == [True, False] and results[0][1] == results[1][1]
+
+
 def test_passage_of_many_texts_is_spread(spark, monkeypatch):
     rng = random.Random(6)
     some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))

@@ -26,11 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.llm.arrays import _BYTE, _POWERS, mixed, parts, span_hashes
-from venuespark.llm.common import add_columns, has_bit, let, packed, repeated_bits, saved, small_batches, small_side, stored, text_key, whole_text
+from venuespark.llm.common import (BROADCAST_ROWS, add_columns, has_bit, let, packed, repeated_bits, saved, small_batches, small_side, stored,
+                                   text_key, whole_text)
 
 LENGTH = 200
 FILTER_BITS = 2**28
 SHARD_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 QUEUE_BYTES = 256 << 20
 _STEP = 1 << 18
 SEGMENTS = "key binary, start long, windows long, shard long, bytes binary"
@@ -310,7 +312,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
                      pa.array(least[use].view(np.int64)), pa.array(found, pa.binary())], ["key", "start", "windows", "shard", "bytes"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Segments come sorted by shard; whole shards are sorted together up to ``SHARD_BYTES``."""
+        """Segments come sorted by shard; whole shards are sorted together up to about ``SORT_BYTES``."""
         held: list[pd.DataFrame] = []
 
         def settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -319,7 +321,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
 
         for batch in batches:
             held.append(batch)
-            if sum(int(x["bytes"].map(len).sum()) for x in held) >= SHARD_BYTES:
+            if sum(int(x["bytes"].map(len).sum()) for x in held) >= SORT_BYTES:
                 rows = pd.concat(held)
                 last = rows["shard"].to_numpy() == rows["shard"].iloc[-1]
                 yield settle(rows[~last])
@@ -344,22 +346,36 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
     spans = (places.join(ranges, "segment").select("key", (F.col("start") + F.col("from")).alias("from"),
                                                    (F.col("start") + F.col("to") + length - 1).alias("to"))
              .union(copies.where(F.col("size") >= length).select("key", F.lit(0).cast("long"), F.col("size").cast("long"))))
-    spans = saved(spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("spans")))
 
-    def strip(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, spans in batches:
+    def merge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for spans in batches:
             out = []
-            for text, found in zip(texts, spans):
-                raw, merged = text.encode(), []
-                for x in found if found is not None else []:
+            for found in spans:
+                merged = []
+                for x in found:
                     if merged and x["from"] <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], x["to"])
                     else:
                         merged.append([x["from"], x["to"]])
-                at = [0, *(i for pair in merged for i in pair), len(raw)]
-                out.append((len(raw), merged, b"".join(raw[a:b] for a, b in zip(at[::2], at[1::2]))))
+                out.append(merged)
+            yield pd.Series(out)
+
+    spans = spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("spans"))
+    spans = saved(spans.select("key", F.pandas_udf(merge, "array<array<long>>")("spans").alias("spans")))
+    # A text may have any number of spans, so their number decides whether they are few enough to send to every task.
+    if (spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0) <= BROADCAST_ROWS:
+        spans = F.broadcast(spans)
+
+    def strip(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, spans in batches:
+            out = []
+            for text, found in zip(texts, spans):
+                raw, removed = text.encode(), [list(x) for x in found] if found is not None else []
+                at = [0, *(i for pair in removed for i in pair), len(raw)]
+                out.append((len(raw), removed, b"".join(raw[a:b] for a, b in zip(at[::2], at[1::2]))))
             yield pd.DataFrame(out, columns=["n", "removed", "kept"])
 
-    rows = packed(docs, key=_short_key(whole_text(text_column)), text=whole_text(text_column)).join(small_side(spans), "key", "left")
-    rows = rows.select("row", F.pandas_udf(strip, "n long, removed array<array<long>>, kept binary")("text", "spans").alias("m"))
+    rows = packed(docs, key=_short_key(whole_text(text_column))).join(spans, "key", "left")
+    text = F.coalesce(F.col("row")[text_column].cast("string"), F.lit(""))
+    rows = rows.select("row", F.pandas_udf(strip, "n long, removed array<array<long>>, kept binary")(text, "spans").alias("m"))
     return add_columns(rows, "row", n_bytes=F.col("m.n"), removed=F.col("m.removed"), kept_bytes=F.col("m.kept"))
