@@ -41,6 +41,19 @@ def test_fuzzy_search_equals_brute_force(spark, small_tables):
     assert got == sorted(want)
 
 
+def test_fuzzy_search_over_names_in_several_parts(spark):
+    # Made-up names and queries: some stand in two provinces, some come twice, some are missing.
+    names = [f"{a}{b}" for a in ("tide", "diet", "edit", "abc", "") for b in ("", "s", "xy", "bar")] + [None]
+    venues = [(f"v{i}", name, f"{region} a b") for i, name in enumerate(names * 2) for region in ("경기도", "강원도")[:1 + i % 2]]
+    queries = [(i, text, region) for i, (text, region) in enumerate(
+        [(t, r) for t in ("tide", "edits", "bar", "") for r in ("경기도", "강원도", "제주도", None)] * 2)]
+    found = matching.fuzzy_search(spark.createDataFrame(venues, CATALOG),
+                                  spark.createDataFrame(queries, "query_id long, query string, region string"), names_per_part=3)
+    want = [(i, venue, name, SIM.score(name, text)) for i, text, region in queries for venue, name, address in venues
+            if region == address.split()[0] and name is not None and SIM.score(name, text) > 40]
+    assert want and sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 def test_best_match_accepts_fifty_and_prefers_lower_position(spark):
     kw = spark.createDataFrame([("v1", "abxy"), ("v2", "zzzz"), ("v3", "same")], "venue_id string, keyword string")
     ls = spark.createDataFrame([

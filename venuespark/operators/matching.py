@@ -3,12 +3,12 @@
 Scores are computed by :mod:`venuespark.functions.similarity`. Candidate pairs
 come from equi-joins (on region or on venue), a native length bound removes
 pairs that cannot reach the threshold before any Python runs, and each
-distinct (stored text, query) pair is scored once.
+distinct (stored text, query) pair is scored once, in a name search once per region.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuespark.functions import similarity as SIM
@@ -16,33 +16,55 @@ from venuespark.functions import text as T
 from venuespark.session import ship_package
 
 
-def _scored_pairs(pairs: DataFrame, stored: str, query: str, threshold: float,
-                  inclusive: bool) -> DataFrame:
-    """Distinct (stored, query) pairs that pass the length bound, with their score."""
+# Names of a region that meet its queries in one task; regions with more are split.
+NAMES_PER_PART = 1000
+
+
+def _can_pass(stored: str, query: str, threshold: float, inclusive: bool) -> Column:
+    """Whether two texts are there and their lengths allow a passing score."""
     bound = SIM.score_bound(F.col(stored), F.col(query))
-    keep = (bound >= threshold) if inclusive else (bound > threshold)
-    distinct = pairs.select(stored, query).where(
-        F.col(stored).isNotNull() & F.col(query).isNotNull() & keep).distinct()
+    return F.col(stored).isNotNull() & F.col(query).isNotNull() & ((bound >= threshold) if inclusive else (bound > threshold))
+
+
+def _passing(pairs: DataFrame, stored: str, query: str, threshold: float, inclusive: bool) -> DataFrame:
+    """The pairs that pass, with their ``score``. Equal queries should follow each other, as a batch keeps a matcher for each."""
     ship_package(pairs.sparkSession)
-    # Grouping equal queries together lets each batch reuse one matcher per query.
-    ordered = distinct.sortWithinPartitions(query)
     passing = SIM.score_passing_udf(threshold, inclusive)
-    return ordered.withColumn("score", passing(F.col(stored), F.col(query))).where(F.col("score").isNotNull())
+    return pairs.withColumn("score", passing(F.col(stored), F.col(query))).where(F.col("score").isNotNull())
 
 
-def fuzzy_search(catalog: DataFrame, queries: DataFrame, threshold: float = 40.0) -> DataFrame:
+def _scored_pairs(pairs: DataFrame, stored: str, query: str, threshold: float,
+                  inclusive: bool) -> DataFrame:
+    """Distinct (stored, query) pairs that pass the length bound, with their score."""
+    distinct = pairs.select(stored, query).where(_can_pass(stored, query, threshold, inclusive)).distinct()
+    return _passing(distinct.sortWithinPartitions(query), stored, query, threshold, inclusive)
+
+
+def fuzzy_search(catalog: DataFrame, queries: DataFrame, threshold: float = 40.0,
+                 names_per_part: int = NAMES_PER_PART) -> DataFrame:
     """``(query_id, venue_id, name, score)``: venues of the query's province scoring above ``threshold``.
 
     The province is the first address token and must equal the query's region
     exactly; the score compares the stored name (first) with the query.
+
+    A province's distinct names are dealt into parts of about ``names_per_part``, and its distinct queries go to each. Pairs
+    are scored as the join makes them: they are never sorted, shuffled or held, so only names and hits take memory.
     """
     venues = catalog.select("venue_id", "name", T.first_token("address").alias("region"))
-    names = venues.select("region", "name").distinct()
     q = queries.select("query_id", "query", "region").where(F.col("region").isNotNull())
-    pairs = names.join(q, "region")
-    scored = _scored_pairs(pairs, "name", "query", threshold, inclusive=False)
-    hits = pairs.join(scored, ["name", "query"]).select("region", "query_id", "name", "score")
-    return hits.join(venues, ["region", "name"]).select("query_id", "venue_id", "name", "score")
+    names = venues.select("region", "name").distinct()
+    sizes = F.broadcast(names.groupBy("region").agg(F.ceil(F.count("*") / names_per_part).cast("int").alias("parts")))  # one row a province
+    dealt = names.join(sizes, "region").select("region", F.pmod(F.xxhash64("name"), "parts").cast("int").alias("part"), "name")
+    asked = q.select("region", "query").distinct().join(sizes, "region").select(
+        "region", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "query")
+    # A fixed number of tasks, as the tables are small for the work that their pairs make.
+    tasks = 4 * catalog.sparkSession.sparkContext.defaultParallelism
+    pairs = (asked.repartition(tasks, "region", "part")
+             .join(dealt.repartition(tasks, "region", "part").hint("shuffle_hash"), ["region", "part"])
+             .where(_can_pass("name", "query", threshold, inclusive=False)).select("region", "name", "query"))
+    hits = _passing(pairs, "name", "query", threshold, inclusive=False)
+    return (hits.join(q.hint("shuffle_hash"), ["region", "query"]).select("region", "query_id", "name", "score")
+            .join(venues.hint("shuffle_hash"), ["region", "name"]).select("query_id", "venue_id", "name", "score"))
 
 
 def search_keyword(catalog: DataFrame) -> DataFrame:
