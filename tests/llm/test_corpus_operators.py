@@ -130,6 +130,14 @@ def test_only_sets_of_possible_pairs_are_stored(spark, monkeypatch):
     assert sum(df.count() for df in written if "shingles" in df.columns) == 4
 
 
+def test_near_duplicates_measure_a_text_once_a_job(docs, monkeypatch):
+    plans, store = [], jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    marked = jaccard_join.mark_groups(docs)
+    plans.append(marked.where("n_shingles > 0")._jdf.queryExecution().executedPlan().toString())
+    assert [plan.count("ArrowEvalPython") for plan in plans if "measure" in plan] == [1, 1]
+
+
 def test_repeated_windows_with_disk_queues(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "QUEUE_BYTES", 200)
     rng = random.Random(1)

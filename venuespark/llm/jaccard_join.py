@@ -214,7 +214,9 @@ def mark_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             yield pd.DataFrame({"n": pd.array([n for n, _ in out], "int64"), "node": pd.array([x for _, x in out], "Int64")})
 
     groups = find_groups(docs, text_column, width, percent)
-    rows = packed(docs, id=F.col(f"`{id_column}`"), m=F.pandas_udf(measure, "n long, node long")(whole_text(text_column)))
+    # Filters on a deterministic function's result would measure each text twice, in two Python workers a task.
+    measured = F.pandas_udf(measure, "n long, node long").asNondeterministic()
+    rows = packed(docs, id=F.col(f"`{id_column}`"), m=measured(whole_text(text_column)))
     rows = rows.select("row", "id", "m.n", "m.node").join(small_side(groups), "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     least = stored(rows.where("node is not null").groupBy("component").agg(F.min("id").alias("least")))
