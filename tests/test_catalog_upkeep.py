@@ -129,6 +129,12 @@ def test_similar_items_with_one_very_active_user_and_one_very_popular_item(spark
     assert similar.similar_items(table.limit(0)).count() == 0
 
 
+def test_pairs_of_similar_items_meet_no_join(spark):
+    likes = spark.createDataFrame([(1, 10), (1, 11), (2, 10)], "user_id long, item int")
+    plan = similar.similar_items(likes)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") > plan.index("collect_list")  # a plan lists later steps first
+
+
 def test_cheapest_venue_nearby(spark):
     near = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (1, "c"), (2, "c")], "point_id long, venue_id string")
     menu = spark.createDataFrame([("a", "라떼", "4500원"), ("a", "라떼", "4000원"), ("b", "라떼", "4,000원"), ("b", "라떼 ", "1원"),
